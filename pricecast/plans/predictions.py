@@ -9,6 +9,7 @@ from pricecast.functions import formatting
 from pricecast.operators import ordering, recent
 from pricecast.operators.feed import kept_predictions
 from pricecast.operators.joins import join_on_keys
+from pricecast.plans import duckdb_sql as duck
 from pricecast.plans.catalog import FEED_NAMES, FEED_ROWS, LISTING_FEATURES, RECENT_ROWS
 from pricecast.sources.messages import ARRIVAL_ORDER
 from pricecast.sources.tables import read_table
@@ -120,3 +121,80 @@ def feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).alias("year_text"),
         formatting.time_of_day(F.col("timestamp")).alias("time_text"),
     )
+
+
+# Reference statements of the jobs above, for DuckDB over the same tables.
+_FEATURES = ["square_footage", "num_bedrooms", "num_bathrooms", "year_built", "lot_size",
+             "garage_size", "neighborhood_quality"]
+_NAMES = ["square_footage", "bedrooms", "bathrooms", "year_built", "lot_size", "garage", "neighborhood"]
+_ZERO = "coalesce(CASE WHEN isnan({x}) THEN NULL ELSE {x} END, 0.0)"
+_STRUCT = "struct_pack(" + ", ".join(
+    f"{n} := " + _ZERO.format(x=duck.number(f)) for f, n in zip(_FEATURES, _NAMES)) + ")"
+
+_KEPT = f"""
+WITH r AS ({duck.records("prediction_messages", "market")}),
+k AS (
+  SELECT partition, "offset", "timestamp", market,
+         {_ZERO.format(x=duck.number("prediction"))} AS price,
+         {_STRUCT} AS features,
+         CAST(floor(epoch_us("timestamp") / 1000) AS BIGINT) AS epoch_ms
+  FROM r WHERE {duck.is_object()})
+"""
+
+PRICE_STATS_SQL = _KEPT + f"""
+SELECT (SELECT count(*) FROM k) AS total,
+       coalesce(avg(price), 0) AS avg_price, coalesce(max(price), 0) AS max_price,
+       coalesce(min(price), 0) AS min_price
+FROM (SELECT price FROM k ORDER BY {duck.NEWEST_FIRST} LIMIT 100)"""
+
+PRICE_STATS_BY_MARKET_SQL = _KEPT + f"""
+SELECT market, any_value(total) AS total, avg(price) AS avg_price, max(price) AS max_price,
+       min(price) AS min_price
+FROM (SELECT market, price, count(*) OVER (PARTITION BY market) AS total FROM k
+      QUALIFY row_number() OVER (PARTITION BY market ORDER BY {duck.NEWEST_FIRST}) <= 100)
+GROUP BY market"""
+
+PREDICTION_FEED_SQL = _KEPT + f"""
+SELECT row_number() OVER (ORDER BY {duck.OLDEST_FIRST}) AS id, price AS prediction, features,
+       epoch_ms AS timestamp
+FROM k"""
+
+LATEST_PREDICTIONS_SQL = _KEPT + f"""
+SELECT CAST(rank AS INTEGER) AS rank, id, prediction, features, timestamp FROM (
+  SELECT row_number() OVER (ORDER BY {duck.NEWEST_FIRST}) AS rank,
+         count(*) OVER () - row_number() OVER (ORDER BY {duck.NEWEST_FIRST}) + 1 AS id,
+         price AS prediction, features, epoch_ms AS timestamp
+  FROM k) WHERE rank <= 50"""
+
+LATEST_PREDICTIONS_BY_MARKET_SQL = _KEPT + f"""
+SELECT market, CAST(rank AS INTEGER) AS rank, seq, prediction, features, timestamp FROM (
+  SELECT market, row_number() OVER (PARTITION BY market ORDER BY {duck.NEWEST_FIRST}) AS rank,
+         row_number() OVER (PARTITION BY market ORDER BY {duck.OLDEST_FIRST}) AS seq,
+         price AS prediction, features, epoch_ms AS timestamp
+  FROM k) WHERE rank <= 50"""
+
+ROLLING_PRICE_STATS_SQL = _KEPT + f"""
+SELECT id, id AS total,
+       avg(price) OVER w AS avg_price, max(price) OVER w AS max_price, min(price) OVER w AS min_price
+FROM (SELECT row_number() OVER (ORDER BY {duck.OLDEST_FIRST}) AS id, price FROM k)
+WINDOW w AS (ORDER BY id ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)"""
+
+ROLLING_PRICE_STATS_BY_MARKET_SQL = _KEPT + f"""
+SELECT market, seq, seq AS total,
+       avg(price) OVER w AS avg_price, max(price) OVER w AS max_price, min(price) OVER w AS min_price
+FROM (SELECT market, row_number() OVER (PARTITION BY market ORDER BY {duck.OLDEST_FIRST}) AS seq,
+             price FROM k)
+WINDOW w AS (PARTITION BY market ORDER BY seq ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)"""
+
+FEED_REPORT_SQL = _KEPT + f"""
+SELECT CAST(rank AS INTEGER) AS rank, id,
+       '$' || format('{{:,}}', CAST(floor(prediction + 0.5) AS BIGINT)) AS price_text,
+       format('{{:,}}', CAST(floor(features.square_footage + 0.5) AS BIGINT)) || ' sq ft' AS area_text,
+       'Built ' || CAST(CAST(floor(features.year_built + 0.5) AS BIGINT) AS VARCHAR) AS year_text,
+       CASE WHEN timestamp IS NULL OR timestamp = 0 THEN 'N/A'
+            ELSE strftime(make_timestamp(timestamp * 1000), '%-I:%M:%S %p') END AS time_text
+FROM (
+  SELECT row_number() OVER (ORDER BY {duck.NEWEST_FIRST}) AS rank,
+         count(*) OVER () - row_number() OVER (ORDER BY {duck.NEWEST_FIRST}) + 1 AS id,
+         price AS prediction, features, epoch_ms AS timestamp
+  FROM k) WHERE rank <= 50"""

@@ -13,6 +13,7 @@ from pricecast.operators.requests import (
     complete,
     validation_reasons,
 )
+from pricecast.plans import duckdb_sql as duck
 from pricecast.plans.catalog import CENSUS_FEATURES, CENSUS_NON_NEGATIVE, LISTING_FEATURES
 from pricecast.sources.messages import ARRIVAL_ORDER, distinct_records, key_text
 from pricecast.sources.tables import read_table
@@ -104,3 +105,63 @@ def rejected_census_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         decoded.select("partition", "offset", reasons.alias("reasons"))
         .filter(F.size("reasons") > 0)
     )
+
+
+# Reference statements of the jobs above, for DuckDB over the same tables.
+_LISTING = ["square_footage", "num_bedrooms", "num_bathrooms", "year_built", "lot_size",
+            "garage_size", "neighborhood_quality"]
+_CENSUS = ["med_inc", "house_age", "ave_rooms", "ave_bedrms", "population", "ave_occup",
+           "latitude", "longitude"]
+
+_LISTING_DECODED = f"""
+WITH r AS ({duck.records("listing_requests", "market")}),
+d AS (SELECT partition, "offset", "timestamp", market, t, {duck.is_object()} AS is_object,
+             {", ".join(duck.number(f) + " AS " + f for f in _LISTING)}
+      FROM r)
+"""
+
+_CENSUS_DECODED = f"""
+WITH r AS ({duck.records("census_requests", "district")}),
+d AS (SELECT partition, "offset", "timestamp", district, t, {duck.is_object()} AS is_object,
+             {duck.integer("id")} AS id,
+             {", ".join(duck.number(f) + " AS " + f for f in _CENSUS)},
+             {duck.number("actual_price")} AS actual_price
+      FROM r)
+"""
+
+DECODE_LISTING_REQUESTS_SQL = _LISTING_DECODED + f"""
+SELECT partition, "offset", "timestamp", market, {", ".join(_LISTING)} FROM d"""
+
+DECODE_CENSUS_REQUESTS_SQL = _CENSUS_DECODED + f"""
+SELECT partition, "offset", district, id, {", ".join(_CENSUS)}, actual_price FROM d"""
+
+MESSAGE_SEQUENCE_SQL = f"""
+SELECT partition, "offset", row_number() OVER (ORDER BY {duck.OLDEST_FIRST}) AS seq
+FROM (SELECT DISTINCT partition, "offset", "timestamp" FROM listing_requests)"""
+
+MESSAGE_SEQUENCE_BY_MARKET_SQL = f"""
+SELECT partition, "offset", market,
+       row_number() OVER (PARTITION BY market ORDER BY {duck.OLDEST_FIRST}) AS seq
+FROM (SELECT DISTINCT partition, "offset", "timestamp", decode(key) AS market FROM listing_requests)"""
+
+HEAD_CENSUS_REQUESTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY {duck.OLDEST_FIRST}) AS position, partition, "offset",
+       "timestamp", value
+FROM (SELECT DISTINCT partition, "offset", "timestamp", decode(value) AS value FROM census_requests)
+ORDER BY position LIMIT 1000"""
+
+_FIRST_MISSING = "CASE WHEN NOT coalesce(is_object, false) THEN 'not_object' " + " ".join(
+    f"WHEN NOT coalesce({duck.finite(f)}, false) THEN 'missing:{f}'" for f in _LISTING) + " END"
+
+SKIPPED_REQUEST_MESSAGES_SQL = _LISTING_DECODED + f"""
+SELECT partition, "offset", "timestamp", {_FIRST_MISSING} AS reason, t AS value
+FROM d WHERE {_FIRST_MISSING} IS NOT NULL"""
+
+_REASONS = "CASE WHEN NOT coalesce(is_object, false) THEN ['not_object'] ELSE list_filter([" + ", ".join(
+    f"CASE WHEN NOT coalesce({duck.finite(f)}, false) THEN 'missing:{f}'"
+    + (f" WHEN {f} < 0 THEN 'negative:{f}'" if i < 6 else "") + " END"
+    for i, f in enumerate(_CENSUS)) + "], lambda x: x IS NOT NULL) END"
+
+REJECTED_CENSUS_REQUESTS_SQL = _CENSUS_DECODED + f"""
+SELECT partition, "offset", reasons FROM (SELECT partition, "offset", {_REASONS} AS reasons FROM d)
+WHERE len(reasons) > 0"""
