@@ -21,6 +21,7 @@ def kept_predictions(
     features: Sequence[str],
     feed_names: Sequence[str],
     prediction: str = "prediction",
+    dedupe: bool = True,
 ) -> DataFrame:
     """One row per record whose value is one JSON object.
 
@@ -34,7 +35,9 @@ def kept_predictions(
         fields,
         keep=["partition", "offset", "timestamp", key_text("key").alias("market")],
     )
-    decoded = distinct_records(decoded).filter(F.col("is_object"))
+    if dedupe:
+        decoded = distinct_records(decoded)
+    decoded = decoded.filter(F.col("is_object"))
     return decoded.select(
         "partition",
         "offset",

@@ -22,8 +22,13 @@ def decode_requests(
     extra: Sequence[tuple[str, str]] = (),
     key_name: str = "market",
     with_text: bool = False,
+    dedupe: bool = True,
 ) -> DataFrame:
-    """One row per record: position, key text, the decoded fields and ``is_object``."""
+    """One row per record: position, key text, the decoded fields and ``is_object``.
+
+    With ``dedupe`` off the caller removes repeated records itself (a stream
+    does it with bounded state).
+    """
     fields = [(f, "double") for f in features] + list(extra)
     decoded = decode_json(
         messages,
@@ -31,7 +36,7 @@ def decode_requests(
         keep=["partition", "offset", "timestamp", key_text("key").alias(key_name)],
         text_col="text" if with_text else None,
     )
-    return distinct_records(decoded)
+    return distinct_records(decoded) if dedupe else decoded
 
 
 def complete(features: Sequence[str]) -> Column:

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricecast.session import is_file
+
 #: Arrival order of records: create time, then partition, then offset.
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 RECORD_KEY = ("partition", "offset")
@@ -97,10 +99,18 @@ def read_messages(
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_per_trigger))
-        return reader.parquet(source)
+        return reader.parquet(_stream_path(spark, source))
     return spark.read.schema(MESSAGE_SCHEMA).parquet(source)
 
 
+def _stream_path(spark: SparkSession, source: str) -> str:
+    """A file stream needs a folder or a pattern; a single file becomes a pattern matching it."""
+    if is_file(spark, source):
+        head, _, name = source.rstrip("/").rpartition("/")
+        return f"{head}/[{name[0]}]{name[1:]}"
+    return source
+
+
 def as_messages(df: DataFrame, value: Column, key: Column | None = None) -> DataFrame:
     """Rows shaped for a topic: a text ``value`` and an optional text ``key``."""
     cols = [value.cast("string").alias("value")]
@@ -109,6 +119,30 @@ def as_messages(df: DataFrame, value: Column, key: Column | None = None) -> Data
     return df.select(*cols)
 
 
+def mirror_layout(
+    messages: DataFrame,
+    topic: str,
+    offset: Column,
+    partition: Column | None = None,
+    timestamp: Column | None = None,
+) -> DataFrame:
+    """``key``/``value`` rows in the layout of a topic record, for a mirror folder.
+
+    A broker assigns positions and create times itself; a mirror takes them
+    from the given columns (the publish time when ``timestamp`` is omitted).
+    """
+    key = F.col("key") if "key" in messages.columns else F.lit(None)
+    return messages.select(
+        key.cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        (partition if partition is not None else F.lit(0)).cast("int").alias("partition"),
+        offset.cast("bigint").alias("offset"),
+        (timestamp if timestamp is not None else F.current_timestamp()).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
 def write_messages(
     messages: DataFrame,
     sink: str,
@@ -116,10 +150,12 @@ def write_messages(
     kafka_servers: str | None = None,
     mode: str = "append",
 ) -> None:
-    """Append ``key``/``value`` rows to a topic, or to a mirror folder as Parquet."""
+    """Append messages to a Kafka topic (``key``/``value``) or to a mirror folder."""
     if kafka_servers:
+        cols = [c for c in ("key", "value") if c in messages.columns]
         (
-            messages.write.format("kafka")
+            messages.select(*[F.col(c).cast("string") for c in cols])
+            .write.format("kafka")
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("topic", sink)
             .save()
