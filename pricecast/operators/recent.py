@@ -65,7 +65,7 @@ def error_summary(
         F.avg(e).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
         F.count(F.lit(1)).cast("bigint").alias("samples"),
-    )
+    ).filter(F.col("samples") > 0)
 
 
 def error_series(
