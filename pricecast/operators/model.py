@@ -64,7 +64,12 @@ def forest(
     seed: int = 42,
     **params,
 ) -> RandomForestRegressor:
-    """A random-forest regressor; unnamed settings keep Spark's defaults."""
+    """A random-forest regressor; unnamed settings keep Spark's defaults.
+
+    Node ids are cached with the data between passes, which leaves the trees
+    unchanged and saves sending every tree to every task on each pass.
+    """
+    params.setdefault("cacheNodeIds", True)
     return RandomForestRegressor(
         featuresCol="features",
         labelCol=label,
@@ -76,6 +81,19 @@ def forest(
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Rows over at least as many partitions as the cluster has task slots.
+
+    Forest fitting makes many passes over its input, one task per partition;
+    an input read from a few large files would keep most cores idle.  Inputs
+    that already have enough partitions are left as they are.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def fit_forest(
     df: DataFrame,
     features: Sequence[str],
@@ -163,7 +181,7 @@ def train(
 
     The training rows are persisted for the many passes the forest makes.
     """
-    cached = train_rows.persist()
+    cached = spread(train_rows).persist()
     try:
         model = fit_forest(cached, features, label, num_trees, max_depth, seed, **params)
     finally:

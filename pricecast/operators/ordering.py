@@ -83,19 +83,27 @@ def latest(
     n: int = 50,
     by: Sequence[str] = (),
     rank: str = "rank",
+    copies_of: Sequence[str] | None = None,
 ) -> DataFrame:
     """The newest ``n`` rows (per ``by`` group), ranked 1 for the newest.
 
-    Without groups this is a top-``n`` that each task reduces before one
-    merge.  With groups, Spark plans a partial per-group limit on each map
-    task, so a hot group sends at most ``n`` rows per task to the shuffle.
+    Each task keeps only its own newest ``n`` rows per group before the
+    shuffle (a partial top-``n``), so a hot group sends at most ``n`` rows per
+    task.  When the input may hold identical copies of a row, ``copies_of``
+    names the columns that identify a row: all copies of the ``n`` newest
+    distinct rows are kept by a dense rank, and only that small result is
+    deduplicated, instead of deduplicating the whole input first.
     """
     by = list(by)
     newest_first = _desc(order_by)
+    w = Window.partitionBy(*by).orderBy(*newest_first)
+    if copies_of:
+        kept = df.withColumn("_dense", F.dense_rank().over(w)).filter(F.col("_dense") <= n)
+        df = kept.drop("_dense").distinct()
+        return df.withColumn(rank, F.row_number().over(w))
     if not by:
         top = df.orderBy(*newest_first).limit(n)
         return top.withColumn(rank, F.row_number().over(Window.orderBy(*newest_first)))
-    w = Window.partitionBy(*by).orderBy(*newest_first)
     return df.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) <= n)
 
 

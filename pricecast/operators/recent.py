@@ -22,15 +22,24 @@ def price_summary(
     price: str = "price",
     n: int = 100,
     by: Sequence[str] = (),
+    copies_of: Sequence[str] | None = None,
 ) -> DataFrame:
     """``total``, and ``avg_price``, ``max_price``, ``min_price`` of the newest ``n``.
 
     Without groups the result is always one row, zeros on no input.  With
-    groups there is one row per group that has records.
+    groups there is one row per group that has records.  When the input may
+    hold identical copies, ``copies_of`` names the columns identifying a
+    record: the count then covers distinct records (a narrow distinct) and
+    the newest ``n`` are taken without deduplicating the whole input.
     """
     by = list(by)
-    totals = kept.groupBy(*by).agg(F.count(F.lit(1)).alias("total"))
-    recent = latest(kept.select(*by, *order_by, price), order_by, n, by=by, rank="_rank")
+    if copies_of:
+        counted = kept.select(*by, *copies_of).distinct()
+    else:
+        counted = kept
+    totals = counted.groupBy(*by).agg(F.count(F.lit(1)).alias("total"))
+    cols = list(dict.fromkeys([*by, *order_by, *(copies_of or []), price]))
+    recent = latest(kept.select(*cols), order_by, n, by=by, rank="_rank", copies_of=copies_of)
     stats = recent.groupBy(*by).agg(
         F.avg(price).alias("avg_price"),
         F.max(price).cast("double").alias("max_price"),
@@ -53,13 +62,16 @@ def error_summary(
     scaled_error: str = "scaled_error",
     n: int = 100,
     by: Sequence[str] = (),
+    copies_of: Sequence[str] | None = None,
 ) -> DataFrame:
     """MAE, RMSE and sample count over the newest ``n`` scaled absolute errors.
 
-    No row (per group) when there is no record.
+    No row (per group) when there is no record.  ``copies_of`` as in
+    :func:`price_summary`.
     """
     by = list(by)
-    recent = latest(valid.select(*by, *order_by, scaled_error), order_by, n, by=by, rank="_rank")
+    cols = list(dict.fromkeys([*by, *order_by, *(copies_of or []), scaled_error]))
+    recent = latest(valid.select(*cols), order_by, n, by=by, rank="_rank", copies_of=copies_of)
     e = F.col(scaled_error)
     return recent.groupBy(*by).agg(
         F.avg(e).alias("mae"),
@@ -73,9 +85,11 @@ def error_series(
     order_by: Sequence[str],
     columns: Sequence[str],
     n: int = 100,
+    copies_of: Sequence[str] | None = None,
 ) -> DataFrame:
     """The newest ``n`` records, oldest first, with a 0-based ``sample_index``."""
-    recent = latest(valid.select(*order_by, *columns), order_by, n, rank="_rank")
+    cols = list(dict.fromkeys([*order_by, *(copies_of or []), *columns]))
+    recent = latest(valid.select(*cols), order_by, n, rank="_rank", copies_of=copies_of)
     total = F.count(F.lit(1)).over(Window.partitionBy())
     return recent.select(
         (total - F.col("_rank")).cast("int").alias("sample_index"),

@@ -11,25 +11,32 @@ from pricecast.operators.feed import kept_predictions
 from pricecast.operators.joins import join_on_keys
 from pricecast.plans import duckdb_sql as duck
 from pricecast.plans.catalog import FEED_NAMES, FEED_ROWS, LISTING_FEATURES, RECENT_ROWS
-from pricecast.sources.messages import ARRIVAL_ORDER
+from pricecast.sources.messages import ARRIVAL_ORDER, RECORD_KEY
 from pricecast.sources.tables import read_table
 
 TOPIC = "prediction_messages"
 
 
-def kept(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept prediction records (one JSON object each) with price and features."""
-    return kept_predictions(read_table(spark, tables_dir, TOPIC), LISTING_FEATURES, FEED_NAMES)
+def kept(spark: SparkSession, tables_dir: str, dedupe: bool = True) -> DataFrame:
+    """Kept prediction records (one JSON object each) with price and features.
+
+    With ``dedupe`` off, mirror copies are left for the caller to handle.
+    """
+    return kept_predictions(read_table(spark, tables_dir, TOPIC), LISTING_FEATURES, FEED_NAMES, dedupe=dedupe)
 
 
 def price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total kept records; average, maximum and minimum of the last 100."""
-    return recent.price_summary(kept(spark, tables_dir), ARRIVAL_ORDER, n=RECENT_ROWS)
+    return recent.price_summary(
+        kept(spark, tables_dir, dedupe=False), ARRIVAL_ORDER, n=RECENT_ROWS, copies_of=RECORD_KEY
+    )
 
 
 def price_stats_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price summary per market key (no key is its own group)."""
-    return recent.price_summary(kept(spark, tables_dir), ARRIVAL_ORDER, n=RECENT_ROWS, by=["market"])
+    return recent.price_summary(
+        kept(spark, tables_dir, dedupe=False), ARRIVAL_ORDER, n=RECENT_ROWS, by=["market"], copies_of=RECORD_KEY
+    )
 
 
 def prediction_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,9 +48,13 @@ def prediction_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def newest_feed(kept_rows: DataFrame, n: int = FEED_ROWS) -> DataFrame:
-    """The newest ``n`` feed records; an id is the total minus the rank, plus one."""
-    totals = kept_rows.groupBy().agg(F.count(F.lit(1)).alias("_total"))
-    top = ordering.latest(kept_rows, ARRIVAL_ORDER, n, rank="rank")
+    """The newest ``n`` feed records; an id is the total minus the rank, plus one.
+
+    ``kept_rows`` may hold mirror copies: the total counts distinct records
+    and the newest ``n`` keep one copy each.
+    """
+    totals = kept_rows.select(*RECORD_KEY).distinct().groupBy().agg(F.count(F.lit(1)).alias("_total"))
+    top = ordering.latest(kept_rows, ARRIVAL_ORDER, n, rank="rank", copies_of=RECORD_KEY)
     top = join_on_keys(top, totals, [], right_rows=1)
     return top.select(
         F.col("rank").cast("int").alias("rank"),
@@ -56,14 +67,14 @@ def newest_feed(kept_rows: DataFrame, n: int = FEED_ROWS) -> DataFrame:
 
 def latest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 newest feed records, rank 1 the newest."""
-    return newest_feed(kept(spark, tables_dir))
+    return newest_feed(kept(spark, tables_dir, dedupe=False))
 
 
 def latest_predictions_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 newest kept records of every market, with their per-market number."""
-    rows = kept(spark, tables_dir)
-    totals = rows.groupBy("market").agg(F.count(F.lit(1)).alias("_total"))
-    top = ordering.latest(rows, ARRIVAL_ORDER, FEED_ROWS, by=["market"], rank="rank")
+    rows = kept(spark, tables_dir, dedupe=False)
+    totals = rows.select("market", *RECORD_KEY).distinct().groupBy("market").agg(F.count(F.lit(1)).alias("_total"))
+    top = ordering.latest(rows, ARRIVAL_ORDER, FEED_ROWS, by=["market"], rank="rank", copies_of=RECORD_KEY)
     top = join_on_keys(top, totals, ["market"])
     return top.select(
         "market",

@@ -47,10 +47,12 @@ def key_text(key: str | Column = "key") -> Column:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record ``(partition, offset)``.
 
-    Apply it after projecting to the needed columns, so the shuffle carries
-    only those.  Copies are identical, so which one is kept does not matter.
+    Copies of a record are identical in every column, so a plain hash
+    ``distinct`` over the projected columns keeps exactly one of each.  Apply
+    it after projecting to the needed columns, so the shuffle carries only
+    those.
     """
-    return df.dropDuplicates(list(RECORD_KEY))
+    return df.distinct()
 
 
 def kafka_options(
