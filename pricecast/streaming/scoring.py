@@ -147,6 +147,8 @@ class ScoringJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             if self.on_invalid == "error":
                 batch.filter(~complete(self.features)).select(
                     F.raise_error(
