@@ -12,7 +12,7 @@ from pricecast.functions.hashing import split_bucket
 from pricecast.operators import model as ml
 from pricecast.operators import ordering
 from pricecast.operators.joins import join_on_keys
-from pricecast.operators.metrics import prediction_errors
+from pricecast.operators.metrics import prediction_errors, regression_metrics
 from pricecast.operators.prepare import usable
 from pricecast.operators.split import keyed_split
 from pricecast.plans.catalog import (
@@ -23,7 +23,7 @@ from pricecast.plans.catalog import (
     SPLIT_SEED,
     TRAIN_BUCKETS,
 )
-from pricecast.plans.models import census_model, streaming_set, train_census
+from pricecast.plans.models import census_model, census_sets, streaming_set, train_census
 from pricecast.session import work_path
 from pricecast.sources import files
 from pricecast.sources.messages import write_messages
@@ -92,6 +92,17 @@ def train_census_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_on_keys(counts, result.metrics.select("rmse", "mae", "r2"), [], right_rows=1)
 
 
+def holdout_metrics_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Census model RMSE, MAE and R-squared per district on its evaluation rows.
+
+    The evaluation rows are the usable training-set rows held out from the
+    fit; R-squared is null for a district whose targets do not vary.
+    """
+    _, _, eval_rows = census_sets(_census(spark, tables_dir))
+    scored = ml.score(census_model(spark, tables_dir), eval_rows, keep=["district", CENSUS_LABEL])
+    return regression_metrics(scored, CENSUS_LABEL, "prediction", by=["district"])
+
+
 def batch_score_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the census streaming set in one batch, as result records."""
     model = census_model(spark, tables_dir)

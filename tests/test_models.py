@@ -80,3 +80,14 @@ def test_batch_scores_depend_only_on_values(spark, tables):
     joined = scored.join(listings_df.select("listing_id", "listed_at", *models.listing_features(listings_df)).dropDuplicates(["listing_id", "listed_at"]), ["listing_id", "listed_at"])
     per_values = joined.groupBy(*models.listing_features(listings_df)).agg(F.countDistinct("prediction").alias("k"))
     assert per_values.filter("k > 1").count() == 0
+
+
+def test_census_metrics_by_district_match_recomputation(spark, tables):
+    per_district = census.holdout_metrics_by_district(spark, tables)
+    _, _, eval_rows = models.census_sets(spark.read.parquet(f"{tables}/census_blocks.parquet"))
+    scored = ml.score(models.census_model(spark, tables), eval_rows, keep=["district", "target"])
+    assert per_district.agg(F.sum("n")).first()[0] == eval_rows.count()
+    e = F.col("prediction") - F.col("target")
+    want = {r.district: r for r in scored.groupBy("district").agg(F.avg(F.abs(e)).alias("mae")).collect()}
+    for r in per_district.collect():
+        assert r.mae == pytest.approx(want[r.district].mae)
