@@ -6,7 +6,9 @@ floored after adding one half, so 2.5 gives 3 and -2.5 gives -2.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -51,3 +53,31 @@ def time_of_day(epoch_millis: Column) -> Column:
 def epoch_millis(ts: Column) -> Column:
     """A timestamp as epoch milliseconds, rounded down."""
     return F.floor(F.unix_micros(ts) / 1000).cast("bigint")
+
+
+def format_report(
+    df: DataFrame,
+    money: Sequence[str] = (),
+    times: Sequence[str] = (),
+    whole: Mapping[str, str] | None = None,
+    decimals: int = 0,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Report text columns next to ``keep``.
+
+    ``money`` columns become ``<name>_text`` dollar amounts (whole dollars, or
+    ``decimals`` places rounded half up), ``times`` columns (epoch
+    milliseconds) become ``<name>_text`` times of day, and ``whole`` maps a
+    column to a suffix for grouped whole numbers such as ``" sq ft"``.
+    """
+    cols = [F.col(c) for c in keep]
+    for c in money:
+        text = dollars(F.col(c)) if decimals == 0 else F.concat(
+            F.lit("$"), F.format_number(F.round(F.col(c), decimals), decimals)
+        )
+        cols.append(text.alias(f"{c}_text"))
+    for c, suffix in (whole or {}).items():
+        cols.append(F.concat(grouped_whole(F.col(c)), F.lit(suffix)).alias(f"{c}_text"))
+    for c in times:
+        cols.append(time_of_day(F.col(c)).alias(f"{c}_text"))
+    return df.select(*cols)

@@ -117,3 +117,23 @@ def input_reasons(inputs: Sequence[str], non_negative: Sequence[str]) -> Column:
             entry = entry.when(parse_number(text) < 0, F.lit(f"negative:{c}"))
         entries.append(entry)
     return F.array_compact(F.array(*entries))
+
+
+def validate_features(
+    df: DataFrame,
+    required: Sequence[str],
+    non_negative: Sequence[str] = (),
+    keep: Sequence[str] = (),
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows of text inputs into accepted rows and rejected rows with reasons.
+
+    Accepted rows carry ``keep`` and the ``required`` inputs parsed as
+    doubles; rejected rows carry ``keep`` and ``reasons`` (one entry per
+    failing input, see :func:`input_reasons`).  Every row lands on exactly
+    one side.
+    """
+    checked = df.withColumn("_reasons", input_reasons(required, non_negative))
+    parsed = parse_inputs(checked, required, keep=[*keep, "_reasons"])
+    accepted = parsed.filter(F.size("_reasons") == 0).drop("_reasons")
+    rejected = parsed.filter(F.size("_reasons") > 0).select(*keep, F.col("_reasons").alias("reasons"))
+    return accepted, rejected

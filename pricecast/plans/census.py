@@ -7,13 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.functions.codec import encode_json
 from pricecast.functions.hashing import split_bucket
 from pricecast.operators import model as ml
-from pricecast.operators import ordering
 from pricecast.operators.joins import join_on_keys
 from pricecast.operators.metrics import prediction_errors, regression_metrics
 from pricecast.operators.prepare import usable
+from pricecast.operators.publish import publish_table
 from pricecast.operators.split import keyed_split
 from pricecast.plans.catalog import (
     CENSUS_FEATURES,
@@ -26,7 +25,7 @@ from pricecast.plans.catalog import (
 from pricecast.plans.models import census_model, census_sets, streaming_set, train_census
 from pricecast.session import work_path
 from pricecast.sources import files
-from pricecast.sources.messages import write_messages
+from pricecast.sources.messages import mirror_layout, write_messages
 from pricecast.sources.tables import read_table
 
 
@@ -58,26 +57,16 @@ def census_request_messages(census: DataFrame) -> DataFrame:
     Rows are numbered from 0 in ``block_id`` order; the target travels as
     ``actual_price``.
     """
-    held_back = streaming_set(census)
-    numbered = ordering.with_sequence(held_back, [CENSUS_ID], name="id", start=0)
-    doubles = [*CENSUS_FEATURES, "actual_price"]
-    shaped = numbered.select(
-        "id",
-        F.col(CENSUS_ID),
-        *[F.col(c).cast("double").alias(c) for c in CENSUS_FEATURES],
-        F.col(CENSUS_LABEL).cast("double").alias("actual_price"),
-    )
-    return shaped.select(
-        "id", CENSUS_ID, encode_json(["id", *CENSUS_FEATURES, "actual_price"], doubles).alias("value")
-    )
+    return publish_table(streaming_set(census), CENSUS_FEATURES, CENSUS_LABEL, [CENSUS_ID])
 
 
 def publish_census_requests(spark: SparkSession, tables_dir: str, sink: str | None = None) -> DataFrame:
     """Publish the census streaming set as request messages to a sink."""
-    messages = census_request_messages(_census(spark, tables_dir)).select("id", "value")
+    messages = census_request_messages(_census(spark, tables_dir))
     target = sink or work_path(spark, "topics", "census-requests", uuid.uuid4().hex)
-    write_messages(messages, target)
-    return spark.read.parquet(target).select("id", "value")
+    write_messages(mirror_layout(messages, "census-requests", offset=F.col("id")), target)
+    published = spark.read.parquet(target)
+    return published.select(F.col("offset").alias("id"), F.col("value").cast("string").alias("value"))
 
 
 def train_census_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.formatting import dollars_cents
 from pricecast.operators import model as ml
-from pricecast.operators.prepare import input_reasons, parse_inputs
+from pricecast.operators.prepare import input_reasons, parse_inputs, validate_features
 from pricecast.plans.catalog import CENSUS_FEATURES, CENSUS_NON_NEGATIVE
 from pricecast.plans.models import census_model
 from pricecast.sources.tables import read_table
@@ -30,22 +30,21 @@ def conform_form_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_inputs(forms, CENSUS_FEATURES, keep=["request_id"])
 
 
+def _validated(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    forms = read_table(spark, tables_dir, "form_requests")
+    return validate_features(
+        forms, CENSUS_FEATURES, CENSUS_NON_NEGATIVE, keep=["request_id", "submitted_at", "channel"]
+    )
+
+
 def validate_form_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests whose inputs are all numbers, the first six not negative."""
-    return (
-        _checked(spark, tables_dir)
-        .filter(F.size("reasons") == 0)
-        .select("request_id", "submitted_at", "channel", *CENSUS_FEATURES)
-    )
+    return _validated(spark, tables_dir)[0]
 
 
 def rejected_form_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests that fail validation, with one reason per failing input."""
-    return (
-        _checked(spark, tables_dir)
-        .filter(F.size("reasons") > 0)
-        .select("request_id", "submitted_at", "reasons")
-    )
+    return _validated(spark, tables_dir)[1].select("request_id", "submitted_at", "reasons")
 
 
 def score_form_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,13 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.functions.codec import encode_json
 from pricecast.functions.hashing import split_bucket
 from pricecast.operators import model as ml
-from pricecast.operators import ordering
 from pricecast.operators.joins import join_on_keys
 from pricecast.operators.metrics import prediction_errors, regression_metrics
 from pricecast.operators.prepare import usable
+from pricecast.operators.publish import publish_table
 from pricecast.operators.split import random_split, split_counts as count_split
 from pricecast.plans.catalog import (
     FOREST_DEPTH,
@@ -28,7 +27,7 @@ from pricecast.plans.catalog import (
 from pricecast.plans.models import listing_features, listing_model, listing_sets, train_listing
 from pricecast.session import work_path
 from pricecast.sources import files
-from pricecast.sources.messages import write_messages
+from pricecast.sources.messages import mirror_layout, write_messages
 from pricecast.sources.tables import read_table
 
 
@@ -84,20 +83,15 @@ def land_listing_csv(spark: SparkSession, tables_dir: str, path: str | None = No
 
 def publish_listing_requests(spark: SparkSession, tables_dir: str, sink: str | None = None) -> DataFrame:
     """Listing rows as labelled request messages in listing-time order, appended to a sink."""
-    listings = _listings(spark, tables_dir)
-    numbered = ordering.with_sequence(listings, ["listed_at", LISTING_ID], name="id", start=0)
-    shaped = numbered.select(
-        "id",
-        *[F.col(f).cast("double").alias(f) for f in LISTING_FEATURES],
-        F.col(LISTING_LABEL).alias("actual_price"),
-    )
-    doubles = [*LISTING_FEATURES, "actual_price"]
-    messages = shaped.select(
-        "id", encode_json(["id", *LISTING_FEATURES, "actual_price"], doubles).alias("value")
+    messages = publish_table(
+        _listings(spark, tables_dir), LISTING_FEATURES, LISTING_LABEL, ["listed_at", LISTING_ID]
     )
     target = sink or work_path(spark, "topics", "listing-requests", uuid.uuid4().hex)
-    write_messages(messages, target)
-    return spark.read.parquet(target).select("id", "value")
+    write_messages(
+        mirror_layout(messages, "listing-requests", offset=F.col("id")), target
+    )
+    published = spark.read.parquet(target)
+    return published.select(F.col("offset").alias("id"), F.col("value").cast("string").alias("value"))
 
 
 def train_listing_model(spark: SparkSession, tables_dir: str) -> DataFrame:

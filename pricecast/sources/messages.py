@@ -166,5 +166,58 @@ def write_messages(
     messages.write.mode(mode).parquet(sink)
 
 
+def write_message_stream(
+    messages: DataFrame,
+    sink: str,
+    checkpoint: str,
+    *,
+    kafka_servers: str | None = None,
+    fmt: str = "parquet",
+    trigger: dict | None = None,
+    query_name: str | None = None,
+):
+    """Append a streaming DataFrame of messages to a topic, a folder or the console.
+
+    The query resumes from ``checkpoint``.  A Kafka sink is at-least-once; a
+    file sink records committed files in its own log, so a restart adds no
+    duplicates.  ``trigger`` takes the keyword of ``DataStreamWriter.trigger``
+    (for example ``{"availableNow": True}`` or ``{"processingTime": "5 seconds"}``).
+    """
+    writer = messages.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if kafka_servers:
+        cols = [c for c in ("key", "value") if c in messages.columns]
+        writer = (
+            messages.select(*[F.col(c).cast("string") for c in cols])
+            .writeStream.outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .format("kafka")
+            .option("kafka.bootstrap.servers", kafka_servers)
+            .option("topic", sink)
+        )
+    elif fmt == "console":
+        writer = writer.format("console").option("truncate", "false")
+    else:
+        writer = writer.format(fmt).option("path", sink)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
+
+
+def run_for(query, seconds: float | None = None) -> bool:
+    """Wait for a streaming query; stop it after ``seconds`` if it is still running.
+
+    Returns whether the query ended by itself.
+    """
+    if seconds is None:
+        query.awaitTermination()
+        return True
+    finished = bool(query.awaitTermination(seconds))
+    if not finished:
+        query.stop()
+    return finished
+
+
 def order_columns(names: Sequence[str] = ARRIVAL_ORDER) -> list[Column]:
     return [F.col(c) for c in names]
