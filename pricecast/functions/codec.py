@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 CORRUPT = "_corrupt_record"
 _TEXT = "_msg_text"
 _PARSED = "_msg_parsed"
+_OBJECT = "_msg_is_object"
+_TOKENS = "_msg_tokens"
 _ANY_MAP = "map<string,string>"
 
 _TYPES = {
@@ -66,12 +68,14 @@ def decode_json(
     Unknown keys are dropped.
     """
     keep = list(keep)
-    staged = df.select(
-        *keep,
-        message_text(value).alias(_TEXT),
-    ).withColumn(
-        _PARSED,
-        F.from_json(F.col(_TEXT), _schema(fields), {"columnNameOfCorruptRecord": CORRUPT}),
+    staged = df.select(*keep, message_text(value).alias(_TEXT))
+    text = F.col(_TEXT)
+    # The parse is produced through a one-element explode.  Filters on the
+    # decoded fields then stay above it: pushed below a plain projection they
+    # would inline the parse once per field reference and parse every text
+    # many times over.
+    staged = _once(
+        staged, _PARSED, F.from_json(text, _schema(fields), {"columnNameOfCorruptRecord": CORRUPT})
     )
     parsed = F.col(_PARSED)
     # A clean parse proves an object.  A reported corruption is either a
@@ -79,26 +83,44 @@ def decode_json(
     # (and, for texts holding NaN tokens, a generic map parse) tells them apart.
     is_object = parsed.isNotNull() & (
         F.col(f"{_PARSED}.{CORRUPT}").isNull()
-        | F.json_object_keys(F.col(_TEXT)).isNotNull()
-        | F.from_json(F.col(_TEXT), _ANY_MAP).isNotNull()
+        | F.json_object_keys(text).isNotNull()
+        | F.from_json(text, _ANY_MAP).isNotNull()
     )
-    out = [F.col(c) for c in staged.columns if c not in (_TEXT, _PARSED)]
+    doubles = [name for name, kind in fields if kind == "double"]
+    special = {n: F.isnan(F.col(f"{_PARSED}.{n}")) | (F.abs(F.col(f"{_PARSED}.{n}")) == float("inf")) for n in doubles}
+    any_special = F.lit(False)
+    for cond in special.values():
+        any_special = any_special | cond
+    # Spark also reads the quoted texts "NaN"/"Infinity" as numbers; only the
+    # bare tokens are numbers.  The raw tokens are parsed only for the rare
+    # rows holding such a value.
+    staged = _once(
+        staged,
+        "_msg_checks",
+        F.struct(is_object.alias("o"), F.when(any_special, F.from_json(text, _ANY_MAP)).alias("t")),
+    )
+    staged = staged.select(
+        "*", F.col("_msg_checks.o").alias(_OBJECT), F.col("_msg_checks.t").alias(_TOKENS)
+    ).drop("_msg_checks")
+    out = [F.col(c) for c in staged.columns if c not in (_TEXT, _PARSED, _OBJECT, _TOKENS)]
     for name, kind in fields:
         raw = F.col(f"{_PARSED}.{name}")
         if kind == "double":
-            special = F.isnan(raw) | (F.abs(raw) == float("inf"))
-            # Spark also reads the quoted texts "NaN"/"Infinity" as numbers;
-            # only the bare tokens are numbers, so look at the raw token.
-            token = F.from_json(F.col(_TEXT), _ANY_MAP)[name]
-            raw = F.when(special & ~token.startswith('"'), F.lit(None).cast("double")).otherwise(raw)
-        out.append(F.when(is_object, raw).alias(name))
+            quoted_special = special[name] & ~F.col(_TOKENS)[name].startswith('"')
+            raw = F.when(quoted_special, F.lit(None).cast("double")).otherwise(raw)
+        out.append(F.when(F.col(_OBJECT), raw).alias(name))
     if object_flag:
-        out.append(is_object.alias(object_flag))
+        out.append(F.col(_OBJECT).alias(object_flag))
     if text_col:
         out.append(F.col(_TEXT).alias(text_col))
     return staged.select(*out)
 
 
+def _once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row and never inlined."""
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def encode_json(columns: Sequence[str], double_columns: Sequence[str] = ()) -> Column:
     """One JSON object text per row holding ``columns``; null fields are omitted.
 

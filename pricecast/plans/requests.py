@@ -84,27 +84,26 @@ def head_census_requests(spark: SparkSession, tables_dir: str, n: int | None = H
 def skipped_request_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing requests that cannot be scored, with the first reason."""
     decoded = decode_requests(
-        read_table(spark, tables_dir, LISTING_TOPIC), LISTING_FEATURES, with_text=True
+        read_table(spark, tables_dir, LISTING_TOPIC), LISTING_FEATURES, with_text=True, dedupe=False
     )
-    return decoded.filter(~complete(LISTING_FEATURES)).select(
+    skipped = decoded.filter(~complete(LISTING_FEATURES)).select(
         "partition",
         "offset",
         "timestamp",
         first_missing_reason(LISTING_FEATURES).alias("reason"),
         F.col("text").alias("value"),
     )
+    return distinct_records(skipped)
 
 
 def rejected_census_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Census requests that fail input validation, one reason per failing input."""
     decoded = decode_requests(
-        read_table(spark, tables_dir, CENSUS_TOPIC), CENSUS_FEATURES, CENSUS_EXTRA, key_name="district"
+        read_table(spark, tables_dir, CENSUS_TOPIC), CENSUS_FEATURES, CENSUS_EXTRA, key_name="district", dedupe=False
     )
     reasons = validation_reasons(CENSUS_FEATURES, CENSUS_NON_NEGATIVE)
-    return (
-        decoded.select("partition", "offset", reasons.alias("reasons"))
-        .filter(F.size("reasons") > 0)
-    )
+    rejected = decoded.select("partition", "offset", reasons.alias("reasons")).filter(F.size("reasons") > 0)
+    return distinct_records(rejected)
 
 
 # Reference statements of the jobs above, for DuckDB over the same tables.

@@ -150,32 +150,36 @@ def result_rows(stream: DataFrame, dedupe: bool = False) -> DataFrame:
     )
 
 
-def price_state(folder: str, by=()) -> RecentState:
-    return RecentState(f"{folder}/state", ["price", "features", "epoch_ms"], n=RECENT_ROWS, by=by)
+def price_state(checkpoint: str, by=()) -> RecentState:
+    """Price and feed monitor state, kept inside the stream's checkpoint folder."""
+    return RecentState(f"{checkpoint}/state", ["price", "features", "epoch_ms"], n=RECENT_ROWS, by=by)
 
 
-def error_state(folder: str, by=()) -> RecentState:
+def error_state(checkpoint: str, by=()) -> RecentState:
+    """Error monitor state, kept inside the stream's checkpoint folder."""
     return RecentState(
-        f"{folder}/state", ["id", "actual_k", "predicted_k", "abs_error_k", "scaled_error"], n=RECENT_ROWS, by=by
+        f"{checkpoint}/state", ["id", "actual_k", "predicted_k", "abs_error_k", "scaled_error"], n=RECENT_ROWS, by=by
     )
 
 
-def _monitor(spark, source, folder, state, prepare) -> RecentState:
-    _await(start_monitor(spark, source, f"{folder}/checkpoint", state, prepare))
+def _monitor(spark, source, folder, make_state, prepare, by=()) -> RecentState:
+    checkpoint = f"{folder}/checkpoint"
+    state = make_state(checkpoint, by)
+    _await(start_monitor(spark, source, checkpoint, state, prepare))
     return state
 
 
 def monitor_price_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the dashboard price summary current over the prediction topic."""
     folder = _run_dir(spark, "monitor-price")
-    state = _monitor(spark, table_path(tables_dir, "prediction_messages"), folder, price_state(folder), prediction_rows)
+    state = _monitor(spark, table_path(tables_dir, "prediction_messages"), folder, price_state, prediction_rows)
     return summaries.price_summary(spark, state)
 
 
 def monitor_price_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the 50 newest feed records current over the prediction topic."""
     folder = _run_dir(spark, "monitor-feed")
-    state = _monitor(spark, table_path(tables_dir, "prediction_messages"), folder, price_state(folder), prediction_rows)
+    state = _monitor(spark, table_path(tables_dir, "prediction_messages"), folder, price_state, prediction_rows)
     return summaries.newest_feed(spark, state, FEED_ROWS)
 
 
@@ -183,7 +187,7 @@ def monitor_price_stream_by_market(spark: SparkSession, tables_dir: str) -> Data
     """Keep each market's count and newest-100 price summary current."""
     folder = _run_dir(spark, "monitor-price-market")
     state = _monitor(
-        spark, table_path(tables_dir, "prediction_messages"), folder, price_state(folder, ["market"]), prediction_rows
+        spark, table_path(tables_dir, "prediction_messages"), folder, price_state, prediction_rows, ["market"]
     )
     return summaries.price_summary(spark, state)
 
@@ -191,14 +195,14 @@ def monitor_price_stream_by_market(spark: SparkSession, tables_dir: str) -> Data
 def monitor_error_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep MAE, RMSE and samples over the newest 100 valid results current."""
     folder = _run_dir(spark, "monitor-error")
-    state = _monitor(spark, table_path(tables_dir, "result_messages"), folder, error_state(folder), result_rows)
+    state = _monitor(spark, table_path(tables_dir, "result_messages"), folder, error_state, result_rows)
     return summaries.error_summary(spark, state)
 
 
 def monitor_error_series_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the error chart data (newest 100 valid results) current."""
     folder = _run_dir(spark, "monitor-error-series")
-    state = _monitor(spark, table_path(tables_dir, "result_messages"), folder, error_state(folder), result_rows)
+    state = _monitor(spark, table_path(tables_dir, "result_messages"), folder, error_state, result_rows)
     return summaries.error_series(spark, state)
 
 
@@ -206,7 +210,7 @@ def monitor_error_stream_by_key(spark: SparkSession, tables_dir: str) -> DataFra
     """Keep each district's error summary current."""
     folder = _run_dir(spark, "monitor-error-key")
     state = _monitor(
-        spark, table_path(tables_dir, "result_messages"), folder, error_state(folder, ["district"]), result_rows
+        spark, table_path(tables_dir, "result_messages"), folder, error_state, result_rows, ["district"]
     )
     return summaries.error_summary(spark, state)
 
@@ -221,7 +225,7 @@ def listing_stream_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = listing_scoring_job(spark, tables_dir, folder)
     _await(job.start(spark, table_path(tables_dir, "listing_requests"), f"{folder}/score-checkpoint"))
     monitor_folder = f"{folder}/monitor"
-    state = _monitor(spark, _sink_glob(job.sink), monitor_folder, price_state(monitor_folder), prediction_rows)
+    state = _monitor(spark, _sink_glob(job.sink), monitor_folder, price_state, prediction_rows)
     return summaries.price_summary(spark, state)
 
 
@@ -232,8 +236,5 @@ def labelled_stream_error_monitor(spark: SparkSession, tables_dir: str) -> DataF
     _await(job.start(spark, table_path(tables_dir, "census_requests"), f"{folder}/score-checkpoint"))
     monitor_folder = f"{folder}/monitor"
 
-    def results_with_error(stream: DataFrame) -> DataFrame:
-        return result_rows(stream)
-
-    state = _monitor(spark, _sink_glob(job.sink), monitor_folder, error_state(monitor_folder), results_with_error)
+    state = _monitor(spark, _sink_glob(job.sink), monitor_folder, error_state, result_rows)
     return summaries.error_summary(spark, state)
