@@ -12,7 +12,6 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricecast.operators import model as ml
 from pricecast.operators.prepare import numeric_features, usable

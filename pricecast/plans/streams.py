@@ -17,7 +17,6 @@ from pricecast.functions.codec import decode_json
 from pricecast.operators.feed import kept_predictions
 from pricecast.operators.results import TO_THOUSANDS, scaled_abs_error, valid_results
 from pricecast.plans.catalog import (
-    CENSUS_FEATURES,
     CENSUS_NON_NEGATIVE,
     FEED_NAMES,
     FEED_ROWS,

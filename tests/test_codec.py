@@ -1,7 +1,6 @@
 import json
 import math
 
-from pyspark.sql import functions as F
 
 from pricecast.functions.codec import decode_json, encode_json
 

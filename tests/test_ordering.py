@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricecast.operators.ordering import head, latest, rolling_stats, with_sequence
 
