@@ -1,15 +1,13 @@
 """The saved listing and census models, shared by the jobs that score with them.
 
 Each model lives in the session's work folder under a name derived from the
-table folder it was trained on.  A job that needs it loads the first saved
+files of the table it was trained on.  A job that needs it loads the first saved
 copy; only when none exists is it trained (once per path, even when jobs run
 concurrently).
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,20 +27,18 @@ from pricecast.plans.catalog import (
     SPLIT_SEED,
     TRAIN_BUCKETS,
 )
-from pricecast.session import digest, work_path
-from pricecast.sources.tables import read_table
-
-
-def _key(tables_dir: str) -> str:
-    return digest(os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir)
+from pricecast.session import content_signature, work_path
+from pricecast.sources.tables import read_table, table_path
 
 
 def listing_model_path(spark: SparkSession, tables_dir: str) -> str:
-    return work_path(spark, "models", f"listing-{_key(tables_dir)}")
+    """Where the listing model trained on this listing table is saved."""
+    return work_path(spark, "models", f"listing-{content_signature(spark, table_path(tables_dir, 'listings'))}")
 
 
 def census_model_path(spark: SparkSession, tables_dir: str) -> str:
-    return work_path(spark, "models", f"census-{_key(tables_dir)}")
+    """Where the census model trained on this census table is saved."""
+    return work_path(spark, "models", f"census-{content_signature(spark, table_path(tables_dir, 'census_blocks'))}")
 
 
 # ---------------------------------------------------------------- listings

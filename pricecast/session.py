@@ -100,3 +100,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def content_signature(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path``: names, sizes and modification times.
+
+    Artefacts derived from a table (such as a model trained on it) are keyed
+    by it, so a changed table never reuses what was built from its old
+    contents.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return digest(path)
+    parts = [fs.makeQualified(root).toString()]
+    it = fs.listFiles(root, True)
+    while it.hasNext():
+        status = it.next()
+        parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return digest(*sorted(parts))
