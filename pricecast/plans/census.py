@@ -105,7 +105,7 @@ def batch_score_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prediction_errors(shaped, keep=[CENSUS_ID])
 
 
-# Reference statements of the jobs above, for DuckDB over the same tables.
+# What the jobs above return, stated in SQL for DuckDB over the same tables.
 _BUCKET = (
     "CAST(CAST(concat('0x', substr(md5(concat('42:', CAST(block_id AS VARCHAR))), 1, 8)) "
     "AS BIGINT) % 100 AS INTEGER)"

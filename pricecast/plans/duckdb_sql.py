@@ -1,6 +1,6 @@
 """SQL fragments for DuckDB that state the message rules independently.
 
-The jobs' reference queries are written for DuckDB over the same tables, so
+The jobs' SQL statements are written for DuckDB over the same tables, so
 that tests can compare each Spark job with a second, plain SQL statement of
 what it returns.  These helpers spell the JSON rules once: a value is a
 message when it is one JSON object, a double field is a JSON number under

@@ -79,7 +79,7 @@ def quote_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted.unionByName(rejected)
 
 
-# Reference statements of the jobs above, for DuckDB over the same tables.
+# What the jobs above return, stated in SQL for DuckDB over the same tables.
 _PATTERN = r"^-?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 

@@ -184,7 +184,7 @@ def fit_group_mean_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference statements of the jobs above, for DuckDB over the same tables.
+# What the jobs above return, stated in SQL for DuckDB over the same tables.
 _USABLE = " AND ".join(
     f"{c} IS NOT NULL AND NOT isnan({c})" for c in [*LISTING_FEATURES, LISTING_LABEL]
 )

@@ -134,7 +134,7 @@ def feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference statements of the jobs above, for DuckDB over the same tables.
+# What the jobs above return, stated in SQL for DuckDB over the same tables.
 _FEATURES = ["square_footage", "num_bedrooms", "num_bathrooms", "year_built", "lot_size",
              "garage_size", "neighborhood_quality"]
 _NAMES = ["square_footage", "bedrooms", "bathrooms", "year_built", "lot_size", "garage", "neighborhood"]

@@ -106,7 +106,7 @@ def rejected_census_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(rejected)
 
 
-# Reference statements of the jobs above, for DuckDB over the same tables.
+# What the jobs above return, stated in SQL for DuckDB over the same tables.
 _LISTING = ["square_footage", "num_bedrooms", "num_bathrooms", "year_built", "lot_size",
             "garage_size", "neighborhood_quality"]
 _CENSUS = ["med_inc", "house_age", "ave_rooms", "ave_bedrms", "population", "ave_occup",
