@@ -103,3 +103,43 @@ def test_scoring_stream_error_mode_fails(spark, tables, scratch):
     q = job.start(spark, f"{tables}/listing_requests.parquet", f"{scratch}/ck")
     with pytest.raises(Exception):
         q.awaitTermination()
+
+
+def test_census_replay_equals_batch_scoring(spark, tables):
+    from pricecast.plans import census
+
+    replay = streams.replay_census_streaming_set(spark, tables)
+    batch = census.batch_score_census(spark, tables)
+
+    def pairs(df):
+        rows = df.select("actual_price", "predicted_price").collect()
+        return sorted(((r.actual_price is None, r.actual_price or 0.0), r.predicted_price) for r in rows)
+
+    assert replay.count() == batch.count()
+    assert pairs(replay) == pairs(batch)
+    assert replay.select("id").distinct().count() == replay.count()
+
+
+def test_labelled_scoring_restart_and_side_output(spark, tables, scratch):
+    names = _split(f"{tables}/census_requests.parquet", f"{scratch}/all", 3)
+    topic = f"{scratch}/topic"
+    job = streams.census_scoring_job(spark, tables, scratch)
+    _stage(names, topic, 1)
+    job.start(spark, topic, f"{scratch}/ck", max_per_trigger=1).awaitTermination()
+    _stage(names, topic, 3)
+    job.start(spark, topic, f"{scratch}/ck", max_per_trigger=1).awaitTermination()
+    out = streams.census_results(read_sink(spark, job.sink))
+    unbroken = streams.score_census_stream(spark, tables)
+    assert out.count() == unbroken.count() == out.select("partition", "offset").distinct().count()
+    rejected = spark.read.parquet(f"{scratch}/rejected/*")
+    assert rejected.count() == results_rejected_count(spark, tables)
+    with_actual = out.filter(F.col("actual_price").isNotNull() & (F.col("actual_price") != 0))
+    assert with_actual.filter(
+        F.abs(F.col("error") - (F.col("predicted_price") - F.col("actual_price"))) > 1e-9
+    ).count() == 0
+
+
+def results_rejected_count(spark, tables):
+    from pricecast.plans import requests
+
+    return requests.rejected_census_requests(spark, tables).count()
