@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions.hashing import split_bucket
 from pricecast.operators import model as ml
+from pricecast.operators import ordering
 from pricecast.operators.joins import join_on_keys
 from pricecast.operators.metrics import prediction_errors, regression_metrics
 from pricecast.operators.prepare import usable
@@ -154,6 +155,36 @@ def batch_score_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.score(model, rows, keep=[LISTING_ID, "listed_at"])
 
 
+def relisting_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price changes of re-listed homes: one row per listing and later listing time.
+
+    Exact copies of a listing row count once.  Listing times are numbered per
+    listing (cut into ranges, so one listing with very many re-listings is
+    spread like any other) and each time is joined to the one before it on
+    ``(listing_id, number)``, an equi-join that spreads evenly.
+    """
+    rows = _listings(spark, tables_dir).select(LISTING_ID, "market", "listed_at", LISTING_LABEL).distinct()
+    numbered = ordering.with_sequence(rows, ["listed_at", LISTING_LABEL, "market"], by=[LISTING_ID], name="n")
+    earlier = numbered.select(
+        LISTING_ID,
+        (F.col("n") + 1).alias("n"),
+        F.col("listed_at").alias("previous_listed_at"),
+        F.col(LISTING_LABEL).alias("previous_price"),
+    )
+    pairs = numbered.join(earlier, [LISTING_ID, "n"])
+    change = F.col(LISTING_LABEL) - F.col("previous_price")
+    return pairs.select(
+        LISTING_ID,
+        "market",
+        "previous_listed_at",
+        "listed_at",
+        "previous_price",
+        F.col(LISTING_LABEL).alias("price"),
+        change.alias("change"),
+        F.when(F.col("previous_price") != 0, change / F.col("previous_price") * 100).alias("change_percentage"),
+    )
+
+
 def fit_group_mean_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A constrained forest whose predictions are training group means.
 
@@ -217,3 +248,14 @@ m AS (SELECT num_bedrooms, num_bathrooms, avg(house_price) AS prediction FROM u
       GROUP BY ALL)
 SELECT listing_id, listed_at, num_bedrooms, num_bathrooms, house_price AS actual_price, m.prediction
 FROM u JOIN m USING (num_bedrooms, num_bathrooms) WHERE b >= 80"""
+
+RELISTING_PRICE_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT listing_id, market, listed_at, house_price FROM listings),
+n AS (SELECT *, lag(listed_at) OVER w AS previous_listed_at, lag(house_price) OVER w AS previous_price,
+             row_number() OVER w AS k
+      FROM r WINDOW w AS (PARTITION BY listing_id ORDER BY listed_at, house_price NULLS FIRST, market))
+SELECT listing_id, market, previous_listed_at, listed_at, previous_price, house_price AS price,
+       house_price - previous_price AS change,
+       CASE WHEN previous_price <> 0 THEN (house_price - previous_price) / previous_price * 100 END
+         AS change_percentage
+FROM n WHERE k > 1"""
