@@ -60,9 +60,14 @@ def census_request_messages(census: DataFrame) -> DataFrame:
     return publish_table(streaming_set(census), CENSUS_FEATURES, CENSUS_LABEL, [CENSUS_ID])
 
 
-def publish_census_requests(spark: SparkSession, tables_dir: str, sink: str | None = None) -> DataFrame:
-    """Publish the census streaming set as request messages to a sink."""
+def publish_census_requests(
+    spark: SparkSession, tables_dir: str, sink: str | None = None, kafka_servers: str | None = None
+) -> DataFrame:
+    """Publish the census streaming set as request messages to a sink or a topic."""
     messages = census_request_messages(_census(spark, tables_dir))
+    if kafka_servers:
+        write_messages(messages.select(F.col("value")), sink or "census-requests", kafka_servers=kafka_servers)
+        return messages
     target = sink or work_path(spark, "topics", "census-requests", uuid.uuid4().hex)
     write_messages(mirror_layout(messages, "census-requests", offset=F.col("id")), target)
     published = spark.read.parquet(target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,9 @@ from pricecast.sources.messages import mirror_layout, write_messages
 from pricecast.sources.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listings")
 
@@ -82,11 +86,21 @@ def land_listing_csv(spark: SparkSession, tables_dir: str, path: str | None = No
     return files.read_landed_csv(spark, target, listings.schema)
 
 
-def publish_listing_requests(spark: SparkSession, tables_dir: str, sink: str | None = None) -> DataFrame:
-    """Listing rows as labelled request messages in listing-time order, appended to a sink."""
+def publish_listing_requests(
+    spark: SparkSession, tables_dir: str, sink: str | None = None, kafka_servers: str | None = None
+) -> DataFrame:
+    """Listing rows as labelled request messages in listing-time order, appended to a sink.
+
+    With ``kafka_servers`` the sink is a topic name and the messages are
+    returned as published; otherwise they go to a mirror folder and are read
+    back from it.
+    """
     messages = publish_table(
         _listings(spark, tables_dir), LISTING_FEATURES, LISTING_LABEL, ["listed_at", LISTING_ID]
     )
+    if kafka_servers:
+        write_messages(messages.select(F.col("value")), sink or "listing-requests", kafka_servers=kafka_servers)
+        return messages
     target = sink or work_path(spark, "topics", "listing-requests", uuid.uuid4().hex)
     write_messages(
         mirror_layout(messages, "listing-requests", offset=F.col("id")), target
@@ -101,6 +115,8 @@ def train_listing_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     The model is saved (overwriting) where the scoring jobs load it from.
     """
     result = train_listing(spark, tables_dir)
+    for pair in result.preview(10).collect():
+        log.info("test row: %s %s, prediction %s", LISTING_LABEL, pair[LISTING_LABEL], pair["prediction"])
     counts = split_counts(spark, tables_dir).select("n_rows", "n_train", "n_test")
     features = F.array(*[F.lit(f) for f in result.features]).alias("features")
     metrics = result.metrics.select("rmse", "mae", "r2")
