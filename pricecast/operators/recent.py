@@ -29,17 +29,18 @@ def price_summary(
     Without groups the result is always one row, zeros on no input.  With
     groups there is one row per group that has records.  When the input may
     hold identical copies, ``copies_of`` names the columns identifying a
-    record: the count then covers distinct records (a narrow distinct) and
-    the newest ``n`` are taken without deduplicating the whole input.
+    record, and copies are removed by one distinct over the narrow columns
+    needed, shared by the count and the newest rows.
     """
     by = list(by)
-    if copies_of:
-        counted = kept.select(*by, *copies_of).distinct()
-    else:
-        counted = kept
-    totals = counted.groupBy(*by).agg(F.count(F.lit(1)).alias("total"))
     cols = list(dict.fromkeys([*by, *order_by, *(copies_of or []), price]))
-    recent = latest(kept.select(*cols), order_by, n, by=by, rank="_rank", copies_of=copies_of)
+    rows = kept.select(*cols)
+    if copies_of:
+        # One narrow distinct feeds both the count and the newest rows; both
+        # branches read the same shuffle, so the input is scanned and decoded once.
+        rows = rows.distinct()
+    totals = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("total"))
+    recent = latest(rows, order_by, n, by=by, rank="_rank")
     stats = recent.groupBy(*by).agg(
         F.avg(price).alias("avg_price"),
         F.max(price).cast("double").alias("max_price"),

@@ -50,11 +50,12 @@ def prediction_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def newest_feed(kept_rows: DataFrame, n: int = FEED_ROWS) -> DataFrame:
     """The newest ``n`` feed records; an id is the total minus the rank, plus one.
 
-    ``kept_rows`` may hold mirror copies: the total counts distinct records
-    and the newest ``n`` keep one copy each.
+    ``kept_rows`` may hold mirror copies; one narrow distinct, read by both
+    the count and the newest rows, removes them.
     """
-    totals = kept_rows.select(*RECORD_KEY).distinct().groupBy().agg(F.count(F.lit(1)).alias("_total"))
-    top = ordering.latest(kept_rows, ARRIVAL_ORDER, n, rank="rank", copies_of=RECORD_KEY)
+    rows = kept_rows.select(*ARRIVAL_ORDER, "price", "features", "epoch_ms").distinct()
+    totals = rows.groupBy().agg(F.count(F.lit(1)).alias("_total"))
+    top = ordering.latest(rows, ARRIVAL_ORDER, n, rank="rank")
     top = join_on_keys(top, totals, [], right_rows=1)
     return top.select(
         F.col("rank").cast("int").alias("rank"),
@@ -72,9 +73,11 @@ def latest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_predictions_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 newest kept records of every market, with their per-market number."""
-    rows = kept(spark, tables_dir, dedupe=False)
-    totals = rows.select("market", *RECORD_KEY).distinct().groupBy("market").agg(F.count(F.lit(1)).alias("_total"))
-    top = ordering.latest(rows, ARRIVAL_ORDER, FEED_ROWS, by=["market"], rank="rank", copies_of=RECORD_KEY)
+    rows = kept(spark, tables_dir, dedupe=False).select(
+        "market", *ARRIVAL_ORDER, "price", "features", "epoch_ms"
+    ).distinct()
+    totals = rows.groupBy("market").agg(F.count(F.lit(1)).alias("_total"))
+    top = ordering.latest(rows, ARRIVAL_ORDER, FEED_ROWS, by=["market"], rank="rank")
     top = join_on_keys(top, totals, ["market"])
     return top.select(
         "market",

@@ -28,7 +28,7 @@ from pricecast.operators.requests import (
     first_missing_reason,
     validation_reasons,
 )
-from pricecast.sources.messages import MESSAGE_SCHEMA, RECORD_KEY, read_messages
+from pricecast.sources.messages import MESSAGE_SCHEMA, RECORD_KEY, distinct_records, read_messages
 from pricecast.streaming.batches import write_batch
 
 #: How far behind the newest record time a repeated record may still arrive.
@@ -89,7 +89,7 @@ class ScoringJob:
         )
         if messages.isStreaming:
             return dedupe_stream(decoded, dedupe_delay)
-        return decoded.dropDuplicates(list(RECORD_KEY))
+        return distinct_records(decoded)
 
     def output_rows(self, decoded: DataFrame) -> DataFrame:
         """Scored rows of the complete records, as flat columns."""
