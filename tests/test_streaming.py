@@ -143,3 +143,34 @@ def results_rejected_count(spark, tables):
     from pricecast.plans import requests
 
     return requests.rejected_census_requests(spark, tables).count()
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 10])
+def test_keyed_monitor_log_and_compaction_equal_batch(spark, tables, scratch, compact_every):
+    from pricecast.streaming.monitors import RecentState
+
+    names = _split(f"{tables}/prediction_messages.parquet", f"{scratch}/all", 5)
+    topic = f"{scratch}/topic"
+    _stage(names, topic, 5)
+    state = RecentState(
+        f"{scratch}/ck/state", ["price", "features", "epoch_ms"], n=100, by=["market"], compact_every=compact_every
+    )
+    start_monitor(spark, topic, f"{scratch}/ck", state, streams.prediction_rows, max_per_trigger=1).awaitTermination()
+    got = {r.market: r for r in price_summary(spark, state).collect()}
+    want = {r.market: r for r in predictions.price_stats_by_market(spark, tables).collect()}
+    assert set(got) == set(want)
+    for k, r in want.items():
+        assert got[k].total == r.total
+        assert got[k].avg_price == pytest.approx(r.avg_price) and got[k].min_price == r.min_price
+
+
+def test_retried_delta_batch_does_not_count_twice(spark, tables, scratch):
+    from pricecast.streaming.monitors import RecentState
+
+    rows = streams.prediction_rows(read_messages(spark, f"{tables}/prediction_messages.parquet"), dedupe=True)
+    first, second = rows.filter(F.col("offset") % 2 == 0), rows.filter(F.col("offset") % 2 == 1)
+    state = RecentState(f"{scratch}/state", ["price", "features", "epoch_ms"], n=100, compact_every=5)
+    state.update(first, 0)
+    state.update(second, 1)
+    state.update(second, 1)
+    assert price_summary(spark, state).first().total == rows.count()
