@@ -198,6 +198,36 @@ class ScoringJob:
         return writer.start()
 
 
+def score_stream(
+    messages: DataFrame,
+    model: PipelineModel,
+    key_name: str = "market",
+    on_invalid: str = "skip",
+    dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
+    topic: str = "predictions",
+) -> DataFrame:
+    """Score a message stream without side outputs: records in, JSON messages out.
+
+    The stateless form of :class:`ScoringJob` for a plain sink such as
+    :func:`pricecast.sources.messages.write_message_stream` (for instance
+    Kafka to Kafka).  ``skip`` drops records that cannot be scored; ``error``
+    fails the query at the first one.
+    """
+    job = ScoringJob(model=model, sink="", key_name=key_name, on_invalid=on_invalid, topic=topic)
+    decoded = job.decode(messages, dedupe_delay)
+    if on_invalid == "error":
+        reason = F.concat(
+            F.lit("record cannot be scored: partition "),
+            F.col("partition").cast("string"),
+            F.lit(" offset "),
+            F.col("offset").cast("string"),
+        )
+        decoded = decoded.withColumn(
+            "_checked", F.when(~complete(job.features), F.raise_error(reason)).otherwise(F.lit(True))
+        ).filter(F.col("_checked")).drop("_checked")
+    return job.messages(job.output_rows(decoded))
+
+
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     """The records a scoring job wrote to a mirror folder, as topic records."""
     from pricecast.streaming.batches import read_batches

@@ -86,3 +86,26 @@ def test_format_report(spark):
     r = format_report(df, money=["p"], times=["t"], whole={"a": " sq ft"}).first()
     assert (r.p_text, r.a_text, r.t_text) == ("$1,235", "2,417 sq ft", "N/A")
     assert format_report(df, money=["p"], decimals=2).first().p_text == "$1,234.50"
+
+
+def test_stateless_stream_scoring_into_a_file_sink(spark, sf001, scratch):
+    import pytest
+
+    from pricecast.plans import streams
+    from pricecast.plans.models import listing_model
+    from pricecast.streaming.scoring import score_stream
+
+    model = listing_model(spark, sf001)
+    stream = read_messages(spark, f"{sf001}/listing_requests.parquet", stream=True)
+    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
+    assert run_for(write_message_stream(score_stream(stream, model), sink, ck, trigger={"availableNow": True}), 300)
+    scored = streams.listing_predictions(spark.read.parquet(sink))
+    assert scored.count() == streams.score_listing_stream(spark, sf001).count()
+    failing = write_message_stream(
+        score_stream(read_messages(spark, f"{sf001}/listing_requests.parquet", stream=True), model, on_invalid="error"),
+        os.path.join(scratch, "sink2"),
+        os.path.join(scratch, "ck2"),
+        trigger={"availableNow": True},
+    )
+    with pytest.raises(Exception):
+        failing.awaitTermination()
