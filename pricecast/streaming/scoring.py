@@ -48,8 +48,14 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def dedupe_stream(df: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Drop repeated records of a stream; ``None`` keeps state for every record."""
+def dedupe_stream(df: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY, enabled: bool = True) -> DataFrame:
+    """Drop repeated records of a stream; ``None`` keeps state for every record.
+
+    A live topic never holds two records at one position, so ``enabled`` can
+    be turned off for it; a mirror that may hold copies needs it on.
+    """
+    if not enabled:
+        return df
     if delay is None:
         return df.dropDuplicates(list(RECORD_KEY))
     return df.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
@@ -83,12 +89,14 @@ class ScoringJob:
 
     # -- plan pieces ------------------------------------------------------
 
-    def decode(self, messages: DataFrame, dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> DataFrame:
+    def decode(
+        self, messages: DataFrame, dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY, dedupe: bool = True
+    ) -> DataFrame:
         decoded = decode_requests(
             messages, self.features, list(self.carry), key_name=self.key_name, with_text=True, dedupe=False
         )
         if messages.isStreaming:
-            return dedupe_stream(decoded, dedupe_delay)
+            return dedupe_stream(decoded, dedupe_delay, dedupe)
         return distinct_records(decoded)
 
     def output_rows(self, decoded: DataFrame) -> DataFrame:
@@ -177,6 +185,7 @@ class ScoringJob:
         available_now: bool = True,
         dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
         query_name: str | None = None,
+        dedupe: bool = True,
     ) -> StreamingQuery:
         """Start the streaming query; it resumes from ``checkpoint`` when one exists."""
         stream = read_messages(
@@ -187,7 +196,7 @@ class ScoringJob:
             starting="earliest",
             max_per_trigger=max_per_trigger,
         )
-        decoded = self.decode(stream, dedupe_delay)
+        decoded = self.decode(stream, dedupe_delay, dedupe)
         writer = decoded.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", checkpoint
         )
