@@ -70,9 +70,16 @@ def with_sequence(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    stats = reliable_checkpoint(stats.drop("_n"))
-    joined = join_on_keys(ranged, stats, ["_range", *by], right_rows=stats.count())
+    stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    if by:
+        # One row per range and group: its size is measured before broadcasting.
+        stats = reliable_checkpoint(stats)
+        rows = stats.count()
+    else:
+        # One row per range: bounded by the range count, recomputed exactly
+        # from the checkpointed positions if lost.
+        rows = n_ranges
+    joined = join_on_keys(ranged, stats, ["_range", *by], right_rows=rows)
     seq = F.col("_pos") - F.col("_first") + F.col("_before") + F.lit(start)
     return joined.withColumn(name, seq.cast("bigint")).drop("_range", "_pos", "_first", "_before")
 
