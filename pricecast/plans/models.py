@@ -1,9 +1,8 @@
 """The saved listing and census models, shared by the jobs that score with them.
 
 Each model lives in the session's work folder under a name derived from the
-files of the table it was trained on.  A job that needs it loads the first saved
-copy; only when none exists is it trained (once per path, even when jobs run
-concurrently).
+files of the table it was trained on.  A job that needs it loads the saved
+copy (once per application); only when none exists is it trained.
 """
 
 from __future__ import annotations
@@ -31,6 +30,25 @@ from pricecast.session import content_signature, work_path
 from pricecast.sources.tables import read_table, table_path
 
 
+_loaded: dict[tuple[str, str], PipelineModel] = {}
+
+
+def _remember(spark: SparkSession, path: str, model: PipelineModel) -> PipelineModel:
+    _loaded[(spark.sparkContext.applicationId, path)] = model
+    return model
+
+
+def _saved(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The model saved at ``path``, loaded once per application."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _loaded:
+        try:
+            _loaded[key] = ml.load_model(spark, path)
+        except FileNotFoundError:
+            return None
+    return _loaded[key]
+
+
 def listing_model_path(spark: SparkSession, tables_dir: str) -> str:
     """Where the listing model trained on this listing table is saved."""
     return work_path(spark, "models", f"listing-{content_signature(spark, table_path(tables_dir, 'listings'))}")
@@ -63,7 +81,7 @@ def train_listing(spark: SparkSession, tables_dir: str) -> ml.TrainingResult:
     train_rows, test_rows, features = listing_sets(listings)
     path = listing_model_path(spark, tables_dir)
     with ml.path_lock(path):
-        return ml.train(
+        result = ml.train(
             train_rows,
             test_rows,
             features,
@@ -73,18 +91,18 @@ def train_listing(spark: SparkSession, tables_dir: str) -> ml.TrainingResult:
             max_depth=FOREST_DEPTH,
             seed=FOREST_SEED,
         )
+        _remember(spark, path, result.model)
+    return result
 
 
 def listing_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved listing model, trained first if none is saved yet."""
     path = listing_model_path(spark, tables_dir)
     with ml.path_lock(path):
-        try:
-            return ml.load_model(spark, path)
-        except FileNotFoundError:
-            pass
-    train_listing(spark, tables_dir)
-    return ml.load_model(spark, path)
+        model = _saved(spark, path)
+    if model is not None:
+        return model
+    return train_listing(spark, tables_dir).model
 
 
 # ------------------------------------------------------------------ census
@@ -119,6 +137,7 @@ def train_census(spark: SparkSession, tables_dir: str) -> tuple[ml.TrainingResul
             max_depth=FOREST_DEPTH,
             seed=FOREST_SEED,
         )
+        _remember(spark, path, result.model)
     return result, rows
 
 
@@ -126,9 +145,7 @@ def census_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved census model, trained first if none is saved yet."""
     path = census_model_path(spark, tables_dir)
     with ml.path_lock(path):
-        try:
-            return ml.load_model(spark, path)
-        except FileNotFoundError:
-            pass
-    train_census(spark, tables_dir)
-    return ml.load_model(spark, path)
+        model = _saved(spark, path)
+    if model is not None:
+        return model
+    return train_census(spark, tables_dir)[0].model
