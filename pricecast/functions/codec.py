@@ -96,12 +96,12 @@ def decode_json(
     # rows holding such a value.
     staged = _once(
         staged,
-        "_msg_checks",
+        "_msg_flags",
         F.struct(is_object.alias("o"), F.when(any_special, F.from_json(text, _ANY_MAP)).alias("t")),
     )
     staged = staged.select(
-        "*", F.col("_msg_checks.o").alias(_OBJECT), F.col("_msg_checks.t").alias(_TOKENS)
-    ).drop("_msg_checks")
+        "*", F.col("_msg_flags.o").alias(_OBJECT), F.col("_msg_flags.t").alias(_TOKENS)
+    ).drop("_msg_flags")
     out = [F.col(c) for c in staged.columns if c not in (_TEXT, _PARSED, _OBJECT, _TOKENS)]
     for name, kind in fields:
         raw = F.col(f"{_PARSED}.{name}")
