@@ -23,10 +23,10 @@ from pricecast.plans.catalog import (
     TRAIN_BUCKETS,
 )
 from pricecast.plans.models import census_model, census_sets, streaming_set, train_census
-from pricecast.session import work_path
+from pricecast.session import content_signature, work_path
 from pricecast.sources import files
 from pricecast.sources.messages import mirror_layout, write_messages
-from pricecast.sources.tables import read_table
+from pricecast.sources.tables import read_table, table_path
 
 
 def _census(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +36,9 @@ def _census(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_census_sets(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Land the training and streaming sets as CSV (overwriting) and count them back."""
     census = _census(spark, tables_dir)
-    target = folder or work_path(spark, "landing", "census")
+    target = folder or work_path(
+        spark, "landing", f"census-{content_signature(spark, table_path(tables_dir, 'census_blocks'))}"
+    )
     training, held_back = keyed_split(census, CENSUS_ID, SPLIT_SEED, TRAIN_BUCKETS)
     out = []
     for name, rows in (("train", training), ("stream", held_back)):

@@ -27,10 +27,10 @@ from pricecast.plans.catalog import (
     TRAIN_BUCKETS,
 )
 from pricecast.plans.models import listing_features, listing_model, listing_sets, train_listing
-from pricecast.session import work_path
+from pricecast.session import content_signature, work_path
 from pricecast.sources import files
 from pricecast.sources.messages import mirror_layout, write_messages
-from pricecast.sources.tables import read_table
+from pricecast.sources.tables import read_table, table_path
 
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,9 @@ def assemble_features(spark: SparkSession, tables_dir: str, on_invalid: str = "s
 def land_listing_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Land the listing table as CSV with a header (overwriting) and read it back."""
     listings = _listings(spark, tables_dir)
-    target = path or work_path(spark, "landing", "listings")
+    target = path or work_path(
+        spark, "landing", f"listings-{content_signature(spark, table_path(tables_dir, 'listings'))}"
+    )
     files.write_csv(listings, target)
     return files.read_landed_csv(spark, target, listings.schema)
 
@@ -102,9 +104,7 @@ def publish_listing_requests(
         write_messages(messages.select(F.col("value")), sink or "listing-requests", kafka_servers=kafka_servers)
         return messages
     target = sink or work_path(spark, "topics", "listing-requests", uuid.uuid4().hex)
-    write_messages(
-        mirror_layout(messages, "listing-requests", offset=F.col("id")), target
-    )
+    write_messages(mirror_layout(messages, "listing-requests", offset=F.col("id")), target)
     published = spark.read.parquet(target)
     return published.select(F.col("offset").alias("id"), F.col("value").cast("string").alias("value"))
 
