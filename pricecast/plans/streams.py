@@ -151,13 +151,13 @@ def result_rows(stream: DataFrame, dedupe: bool = False) -> DataFrame:
 
 def price_state(checkpoint: str, by=()) -> RecentState:
     """Price and feed monitor state, kept inside the stream's checkpoint folder."""
-    return RecentState(f"{checkpoint}/state", ["price", "features", "epoch_ms"], n=RECENT_ROWS, by=by)
+    return RecentState(f"{checkpoint}/monitor", ["price", "features", "epoch_ms"], n=RECENT_ROWS, by=by)
 
 
 def error_state(checkpoint: str, by=()) -> RecentState:
     """Error monitor state, kept inside the stream's checkpoint folder."""
     return RecentState(
-        f"{checkpoint}/state", ["id", "actual_k", "predicted_k", "abs_error_k", "scaled_error"], n=RECENT_ROWS, by=by
+        f"{checkpoint}/monitor", ["id", "actual_k", "predicted_k", "abs_error_k", "scaled_error"], n=RECENT_ROWS, by=by
     )
 
 

@@ -153,7 +153,7 @@ def test_keyed_monitor_log_and_compaction_equal_batch(spark, tables, scratch, co
     topic = f"{scratch}/topic"
     _stage(names, topic, 5)
     state = RecentState(
-        f"{scratch}/ck/state", ["price", "features", "epoch_ms"], n=100, by=["market"], compact_every=compact_every
+        f"{scratch}/ck/monitor", ["price", "features", "epoch_ms"], n=100, by=["market"], compact_every=compact_every
     )
     start_monitor(spark, topic, f"{scratch}/ck", state, streams.prediction_rows, max_per_trigger=1).awaitTermination()
     got = {r.market: r for r in price_summary(spark, state).collect()}
