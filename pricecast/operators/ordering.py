@@ -49,11 +49,13 @@ def with_sequence(
 ) -> DataFrame:
     """Add a gapless number ``name`` in ``order_by`` order, per ``by`` group.
 
-    ``order_by`` must make rows unique within a group.  Rows are range
-    partitioned on ``by + order_by`` and sorted inside each range; the
-    position in the range plus the number of earlier rows of the same group
-    in earlier ranges gives the number.  The positions are checkpointed so
-    that the counts and the numbering see identical rows.
+    Rows that tie on ``order_by`` get consecutive numbers in an unspecified
+    order, so use a unique order when it matters.  Rows are range partitioned
+    on ``by + order_by`` and sorted inside each range; the position in the
+    range plus the number of earlier rows of the same group in earlier
+    ranges gives the number.  The positions are checkpointed so that the
+    counts and the numbering see identical rows; the table of per-range
+    offsets is broadcast within a checked bound.
     """
     by, order = list(by), list(order_by)
     spark = df.sparkSession
