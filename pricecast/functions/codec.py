@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricecast.functions.once import with_column_once
+
 CORRUPT = "_corrupt_record"
 _TEXT = "_msg_text"
 _PARSED = "_msg_parsed"
@@ -74,7 +76,7 @@ def decode_json(
     # decoded fields then stay above it: pushed below a plain projection they
     # would inline the parse once per field reference and parse every text
     # many times over.
-    staged = _once(
+    staged = with_column_once(
         staged, _PARSED, F.from_json(text, _schema(fields), {"columnNameOfCorruptRecord": CORRUPT})
     )
     parsed = F.col(_PARSED)
@@ -94,7 +96,7 @@ def decode_json(
     # Spark also reads the quoted texts "NaN"/"Infinity" as numbers; only the
     # bare tokens are numbers.  The raw tokens are parsed only for the rare
     # rows holding such a value.
-    staged = _once(
+    staged = with_column_once(
         staged,
         "_msg_flags",
         F.struct(is_object.alias("o"), F.when(any_special, F.from_json(text, _ANY_MAP)).alias("t")),
@@ -116,11 +118,6 @@ def decode_json(
     return staged.select(*out)
 
 
-def _once(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add ``expr`` as column ``name``, evaluated once per row and never inlined."""
-    return df.select("*", F.explode(F.array(expr)).alias(name))
-
-
 def encode_json(columns: Sequence[str], double_columns: Sequence[str] = ()) -> Column:
     """One JSON object text per row holding ``columns``; null fields are omitted.
 

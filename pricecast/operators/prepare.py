@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricecast.functions.numbers import is_blank, is_number_text, parse_number
+from pricecast.functions.once import with_column_once
 
 
 class NameCollision(ValueError):
@@ -132,7 +133,7 @@ def validate_features(
     failing input, see :func:`input_reasons`).  Every row lands on exactly
     one side.
     """
-    checked = df.withColumn("_reasons", input_reasons(required, non_negative))
+    checked = with_column_once(df, "_reasons", input_reasons(required, non_negative))
     parsed = parse_inputs(checked, required, keep=[*keep, "_reasons"])
     accepted = parsed.filter(F.size("_reasons") == 0).drop("_reasons")
     rejected = parsed.filter(F.size("_reasons") > 0).select(*keep, F.col("_reasons").alias("reasons"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions.formatting import dollars_cents
+from pricecast.functions.once import with_column_once
 from pricecast.operators import model as ml
 from pricecast.operators.prepare import input_reasons, parse_inputs, validate_features
 from pricecast.plans.catalog import CENSUS_FEATURES, CENSUS_NON_NEGATIVE
@@ -18,7 +19,7 @@ TO_DOLLARS = 100_000.0
 
 def _checked(spark: SparkSession, tables_dir: str) -> DataFrame:
     forms = read_table(spark, tables_dir, "form_requests")
-    with_reasons = forms.withColumn("reasons", input_reasons(CENSUS_FEATURES, CENSUS_NON_NEGATIVE))
+    with_reasons = with_column_once(forms, "reasons", input_reasons(CENSUS_FEATURES, CENSUS_NON_NEGATIVE))
     return parse_inputs(
         with_reasons, CENSUS_FEATURES, keep=["request_id", "submitted_at", "channel", "reasons"]
     )
