@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -38,3 +38,8 @@ def fold(key: Column, folds: int) -> Column:
     """A stable fold 0 .. ``folds`` - 1: the CRC-32 of the key's text; 0 for null."""
     crc = F.crc32(key.cast("string").cast("binary"))
     return F.coalesce(crc % F.lit(folds), F.lit(0)).cast("int")
+
+
+def smallest_by_hash(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """``n`` rows at most, those with the smallest hash of ``key``: a sample that reruns repeat."""
+    return rows.orderBy(F.xxhash64(key), *rows.columns).limit(n)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm.calibration import fit_logistic
-from pricecast.llm.text import ascii_lower, fold
+from pricecast.llm.text import ascii_lower, fold, smallest_by_hash
 from pricecast.sources.tables import read_table
 
 #: Labelled texts that the models are fitted on, at most.
@@ -142,12 +142,8 @@ def _margins(model: ToxicityModel):
 
 def training_sample(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """At most ``rows`` labelled documents with their text, chosen by a hash of the id."""
-    chosen = (
-        labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL")
-        .select("doc_id", "toxic")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
-        .limit(rows)
-    )
+    usable = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
+    chosen = smallest_by_hash(usable, "doc_id", rows)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
