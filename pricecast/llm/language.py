@@ -25,7 +25,8 @@ UNDETERMINED = "und"
 TRAINING_ROWS = 8_000
 #: Code points of the random passage that stands for a training text, at most.
 PASSAGE = 4_000
-EPOCHS = 5
+#: Gradient steps, the same number whatever the sample's size.
+STEPS = 15_000
 LEARNING_RATE = 2.0
 NGRAMS = (1, 2, 3, 4)
 BUCKETS = 1 << 16
@@ -149,22 +150,18 @@ def fit_language(texts: Sequence[str], languages: Sequence[str], seed: int = 1)
 
     held, learned = usable[::5], np.setdiff1d(usable, usable[::5])
     learned = learned if len(learned) else held
-    steps, done = EPOCHS * len(learned), 0
-    for _ in range(EPOCHS):
-        for i in rng.permutation(learned):
-            rate = np.float32(LEARNING_RATE * (1 - done / steps))
-            done += 1
-            counts = np.bincount(passage(i), minlength=BUCKETS)
-            features = np.flatnonzero(counts)
-            if not len(features):
-                continue
-            share = (counts[features] / counts.sum()).astype(np.float32)
-            hidden = share @ embedding[features]
-            error = _softmax((hidden @ output + bias)[None, :])[0]
-            error[target[i]] -= 1
-            embedding[features] -= rate * share[:, None] * (output @ error)[None, :]
-            output -= rate * np.outer(hidden, error)
-            bias -= rate * np.float32(0.1) * error
+    for step, i in enumerate(rng.choice(learned, STEPS)):
+        rate = np.float32(LEARNING_RATE * (1 - step / STEPS))
+        features, counts = np.unique(passage(i), return_counts=True)
+        if not len(features):
+            continue
+        share = (counts / counts.sum()).astype(np.float32)
+        hidden = share @ embedding[features]
+        error = _softmax((hidden @ output + bias)[None, :])[0]
+        error[target[i]] -= 1
+        embedding[features] -= rate * share[:, None] * (output @ error)[None, :]
+        output -= rate * np.outer(hidden, error)
+        bias -= rate * np.float32(0.1) * error
 
     model = LanguageModel(names, embedding @ output, bias)
     scores = []
