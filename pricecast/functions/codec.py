@@ -83,7 +83,12 @@ def decode_json(
     # A clean parse proves an object.  A reported corruption is either a
     # non-object or an object with one badly typed field; the key listing
     # (and, for texts holding NaN tokens, a generic map parse) tells them apart.
-    is_object = parsed.isNotNull() & (
+    # The parser stops at the end of the first value: the text is that one value
+    # only if, put into a list with a 0 after it, it makes a list of two.
+    one_value = F.size(
+        F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
+    ) == 2
+    is_object = parsed.isNotNull() & F.coalesce(one_value, F.lit(False)) & (
         F.col(f"{_PARSED}.{CORRUPT}").isNull()
         | F.json_object_keys(text).isNotNull()
         | F.from_json(text, _ANY_MAP).isNotNull()

@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted number syntax, checked on the trimmed text.
-NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def trim_blanks(text: Column) -> Column:
     """``text`` without surrounding spaces and tabs."""
-    return F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(text, r"^[ \t]+|[ \t]+\z", "")
 
 
 def is_number_text(text: Column) -> Column:

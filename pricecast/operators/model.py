@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from pricecast.operators.metrics import regression_metrics
 from pricecast.session import path_exists
 
-_locks: dict[str, threading.Lock] = {}
+_locks: dict[str, threading.RLock] = {}
 _locks_guard = threading.Lock()
 
 
-def path_lock(path: str) -> threading.Lock:
-    """One lock per model path, so concurrent jobs fit a model once."""
+def path_lock(path: str) -> threading.RLock:
+    """One reentrant lock per model path, so concurrent jobs fit a model once."""
     with _locks_guard:
-        return _locks.setdefault(path, threading.Lock())
+        return _locks.setdefault(path, threading.RLock())
 
 
 def assembler(features: Sequence[str], on_invalid: str = "error", output: str = "features"):
@@ -81,17 +81,18 @@ def forest(
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Rows over at least as many partitions as the cluster has task slots.
+#: Partitions that the training rows are dealt into, whatever the cluster.
+FIT_PARTITIONS = 32
 
-    Forest fitting makes many passes over its input, one task per partition;
-    an input read from a few large files would keep most cores idle.  Inputs
-    that already have enough partitions are left as they are.
+
+def deal_out(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Rows in ``partitions`` parts by their values, in a fixed order within each.
+
+    A forest draws its samples partition by partition, so this makes the
+    fitted model depend on the rows alone, not on the number of cores or on
+    how the input is stored.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+    return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 
 def fit_forest(
@@ -102,14 +103,25 @@ def fit_forest(
     max_depth: int = 10,
     seed: int = 42,
     on_invalid: str = "error",
+    log_label: bool = False,
     **params,
 ) -> PipelineModel:
-    """Fit assembler and forest as one pipeline on rows of ``features`` and ``label``."""
+    """Fit assembler and forest as one pipeline on rows of ``features`` and ``label``.
+
+    With ``log_label`` the forest learns the logarithm of the label plus its
+    median, which keeps a few labels that are far too high from ruling whole
+    leaves.  The saved pipeline turns predictions back into label units.
+    """
     casted = df.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(label).cast("double"))
-    pipeline = Pipeline(
-        stages=[assembler(features, on_invalid), forest(label, num_trees, max_depth, seed, **params)]
-    )
-    return pipeline.fit(casted)
+    if not log_label:
+        stages = [assembler(features, on_invalid), forest(label, num_trees, max_depth, seed, **params)]
+        return Pipeline(stages=stages).fit(casted)
+    shift = float(casted.agg(F.percentile_approx(label, 0.5, 10_000)).first()[0] or 1.0)
+    learner = forest("_log_label", num_trees, max_depth, seed, **params).setPredictionCol("_log_prediction")
+    logged = casted.select(*features, F.log(F.col(label) + shift).alias("_log_label"))
+    fitted = Pipeline(stages=[assembler(features, on_invalid), learner]).fit(logged)
+    undo = SQLTransformer(statement=f"SELECT *, exp(_log_prediction) - {shift!r}D AS prediction FROM __THIS__")
+    return PipelineModel([*fitted.stages, undo])
 
 
 def model_features(model: PipelineModel) -> list[str]:
@@ -179,9 +191,11 @@ def train(
 ) -> TrainingResult:
     """Fit on ``train_rows``, score and evaluate ``test_rows``, save to ``model_path``.
 
-    The training rows are persisted for the many passes the forest makes.
+    Only features and label are read, dealt out in a fixed way and persisted
+    for the many passes the forest makes.
     """
-    cached = spread(train_rows).persist()
+    columns = [F.col(c).cast("double").alias(c) for c in [*features, label]]
+    cached = deal_out(train_rows.select(*columns)).persist()
     try:
         model = fit_forest(cached, features, label, num_trees, max_depth, seed, **params)
     finally:

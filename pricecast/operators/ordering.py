@@ -121,18 +121,24 @@ def head(
     order_by: Sequence[str],
     n: int | None = None,
     position: str = "position",
+    copies: bool = False,
 ) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order with a 1-based ``position``.
 
-    ``n`` of ``None`` or 0 means all rows, numbered without gaps.
+    ``n`` of ``None`` or 0 means all rows, numbered without gaps.  With
+    ``copies``, identical rows count once; they are dropped from the first
+    rows only, so the table itself is not shuffled.
     """
     if not n:
-        return with_sequence(df, order_by, name=position)
-    oldest_first = _asc(order_by)
-    top = df.orderBy(*oldest_first).limit(n)
-    return top.withColumn(
-        position, F.row_number().over(Window.orderBy(*oldest_first)).cast("bigint")
-    )
+        return with_sequence(df.distinct() if copies else df, order_by, name=position)
+    first = Window.orderBy(*_asc(order_by))
+    if copies:
+        top = df.withColumn("_dense", F.dense_rank().over(first)).filter(F.col("_dense") <= n)
+        top = top.drop("_dense").distinct()
+    else:
+        top = df.orderBy(*_asc(order_by)).limit(n)
+    numbered = top.withColumn(position, F.row_number().over(first).cast("bigint"))
+    return numbered.filter(F.col(position) <= n)
 
 
 def rolling_stats(

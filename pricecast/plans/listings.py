@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.hashing import split_bucket
@@ -174,20 +174,19 @@ def batch_score_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def relisting_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price changes of re-listed homes: one row per listing and later listing time.
 
-    Exact copies of a listing row count once.  Listing times are numbered per
-    listing (cut into ranges, so one listing with very many re-listings is
-    spread like any other) and each time is joined to the one before it on
-    ``(listing_id, number)``, an equi-join that spreads evenly.
+    Exact copies of a listing row count once.  A home has few listings, so one
+    window per ``listing_id`` finds the listing before each.
     """
     rows = _listings(spark, tables_dir).select(LISTING_ID, "market", "listed_at", LISTING_LABEL).distinct()
-    numbered = ordering.with_sequence(rows, ["listed_at", LISTING_LABEL, "market"], by=[LISTING_ID], name="n")
-    earlier = numbered.select(
-        LISTING_ID,
-        (F.col("n") + 1).alias("n"),
-        F.col("listed_at").alias("previous_listed_at"),
-        F.col(LISTING_LABEL).alias("previous_price"),
+    order = Window.partitionBy(LISTING_ID).orderBy(
+        *[F.col(c).asc_nulls_first() for c in ("listed_at", LISTING_LABEL, "market")]
     )
-    pairs = numbered.join(earlier, [LISTING_ID, "n"])
+    pairs = rows.select(
+        "*",
+        F.lag("listed_at").over(order).alias("previous_listed_at"),
+        F.lag(LISTING_LABEL).over(order).alias("previous_price"),
+        F.row_number().over(order).alias("n"),
+    ).filter("n > 1")
     change = F.col(LISTING_LABEL) - F.col("previous_price")
     return pairs.select(
         LISTING_ID,

@@ -87,6 +87,7 @@ def train_listing(spark: SparkSession, tables_dir: str) -> ml.TrainingResult:
             features,
             LISTING_LABEL,
             model_path=path,
+            log_label=True,
             num_trees=FOREST_TREES,
             max_depth=FOREST_DEPTH,
             seed=FOREST_SEED,
@@ -99,10 +100,7 @@ def listing_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved listing model, trained first if none is saved yet."""
     path = listing_model_path(spark, tables_dir)
     with ml.path_lock(path):
-        model = _saved(spark, path)
-    if model is not None:
-        return model
-    return train_listing(spark, tables_dir).model
+        return _saved(spark, path) or train_listing(spark, tables_dir).model
 
 
 # ------------------------------------------------------------------ census
@@ -145,7 +143,4 @@ def census_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved census model, trained first if none is saved yet."""
     path = census_model_path(spark, tables_dir)
     with ml.path_lock(path):
-        model = _saved(spark, path)
-    if model is not None:
-        return model
-    return train_census(spark, tables_dir)[0].model
+        return _saved(spark, path) or train_census(spark, tables_dir)[0].model

@@ -41,7 +41,8 @@ def price_stats_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prediction_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every kept record as a feed record with a gapless 1-based id."""
-    numbered = ordering.with_sequence(kept(spark, tables_dir), ARRIVAL_ORDER, name="id")
+    rows = kept(spark, tables_dir, dedupe=False).select(*ARRIVAL_ORDER, "price").distinct()
+    numbered = ordering.with_sequence(rows, ARRIVAL_ORDER, name="id")
     return numbered.select(
         "id", F.col("price").alias("prediction"), "features", F.col("epoch_ms").alias("timestamp")
     )
@@ -91,7 +92,8 @@ def latest_predictions_by_market(spark: SparkSession, tables_dir: str) -> DataFr
 
 def rolling_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary as it stood after each kept record."""
-    numbered = ordering.with_sequence(kept(spark, tables_dir), ARRIVAL_ORDER, name="id")
+    rows = kept(spark, tables_dir, dedupe=False).select(*ARRIVAL_ORDER, "price").distinct()
+    numbered = ordering.with_sequence(rows, ARRIVAL_ORDER, name="id")
     rolled = ordering.rolling_stats(
         numbered.select("id", "price"),
         "id",
@@ -104,9 +106,8 @@ def rolling_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_price_stats_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-market summary as it stood after each of that market's records."""
-    numbered = ordering.with_sequence(
-        kept(spark, tables_dir), ARRIVAL_ORDER, by=["market"], name="seq"
-    )
+    rows = kept(spark, tables_dir, dedupe=False).select("market", *ARRIVAL_ORDER, "price").distinct()
+    numbered = ordering.with_sequence(rows, ARRIVAL_ORDER, by=["market"], name="seq")
     rolled = ordering.rolling_stats(
         numbered.select("market", "seq", "price"),
         "seq",

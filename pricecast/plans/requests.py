@@ -72,12 +72,8 @@ def message_sequence_by_market(spark: SparkSession, tables_dir: str) -> DataFram
 
 def head_census_requests(spark: SparkSession, tables_dir: str, n: int | None = HEAD_ROWS) -> DataFrame:
     """The first ``n`` census request records in arrival order (0 or None: all)."""
-    msgs = distinct_records(
-        read_table(spark, tables_dir, CENSUS_TOPIC).select(
-            *ARRIVAL_ORDER, message_text("value").alias("value")
-        )
-    )
-    first = ordering.head(msgs, ARRIVAL_ORDER, n, position="position")
+    rows = read_table(spark, tables_dir, CENSUS_TOPIC).select(*ARRIVAL_ORDER, message_text("value").alias("value"))
+    first = ordering.head(rows, ARRIVAL_ORDER, n, position="position", copies=True)
     return first.select("position", "partition", "offset", "timestamp", "value")
 
 

@@ -94,6 +94,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run wrote itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file (not a folder or a pattern)."""
     jvm = spark.sparkContext._jvm

@@ -4,8 +4,8 @@ The job reads a topic as a stream, decodes each record against the model's
 input columns, scores every complete record and writes one JSON message per
 scored record; records that cannot be scored are set aside with a reason.
 The model is loaded once, before the query starts.  Mirror copies of a record
-(same partition and offset) are dropped with state bounded by a watermark on
-the record time.
+(same partition and offset) are dropped by the ranges of positions already taken,
+so a record counts however late it arrives.
 """
 
 from __future__ import annotations
@@ -30,12 +30,7 @@ from pricecast.operators.requests import (
 )
 from pricecast.sources.messages import MESSAGE_SCHEMA, RECORD_KEY, distinct_records, read_messages
 from pricecast.streaming.batches import write_batch
-
-#: How far behind the newest record time a repeated record may still arrive.
-#: State for dropping repeats is kept this long; records later than this
-#: behind the newest one seen would be dropped, so it must exceed the
-#: largest lateness of the source.
-DEFAULT_DEDUPE_DELAY = "7 days"
+from pricecast.streaming.positions import TakenPositions
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -48,19 +43,6 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def dedupe_stream(df: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY, enabled: bool = True) -> DataFrame:
-    """Drop repeated records of a stream; ``None`` keeps state for every record.
-
-    A live topic never holds two records at one position, so ``enabled`` can
-    be turned off for it; a mirror that may hold copies needs it on.
-    """
-    if not enabled:
-        return df
-    if delay is None:
-        return df.dropDuplicates(list(RECORD_KEY))
-    return df.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
-
-
 @dataclass
 class ScoringJob:
     """A stream scoring job: what to decode, how to score, where to write.
@@ -89,15 +71,16 @@ class ScoringJob:
 
     # -- plan pieces ------------------------------------------------------
 
-    def decode(
-        self, messages: DataFrame, dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY, dedupe: bool = True
-    ) -> DataFrame:
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """Decoded records; a batch is freed of mirror copies, a stream still holds them.
+
+        Only records that cannot be scored keep their text.
+        """
         decoded = decode_requests(
             messages, self.features, list(self.carry), key_name=self.key_name, with_text=True, dedupe=False
         )
-        if messages.isStreaming:
-            return dedupe_stream(decoded, dedupe_delay, dedupe)
-        return distinct_records(decoded)
+        decoded = decoded.withColumn("text", F.when(~complete(self.features), F.col("text")))
+        return decoded if messages.isStreaming else distinct_records(decoded)
 
     def output_rows(self, decoded: DataFrame) -> DataFrame:
         """Scored rows of the complete records, as flat columns."""
@@ -152,8 +135,9 @@ class ScoringJob:
 
     # -- running ------------------------------------------------------------
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def process_batch(self, batch: DataFrame, batch_id: int, taken: TakenPositions | None = None) -> None:
+        """Write one micro-batch's outputs; with ``taken``, only of records not taken before."""
+        batch = (taken.new_records(batch, batch_id) if taken else batch).persist()
         try:
             if batch.isEmpty():
                 return
@@ -171,6 +155,8 @@ class ScoringJob:
             write_batch(self.messages(self.output_rows(batch)), self.sink, batch_id)
             if self.quarantine:
                 write_batch(self.skipped(batch), self.quarantine, batch_id)
+            if taken:
+                taken.take(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -181,25 +167,32 @@ class ScoringJob:
         checkpoint: str,
         *,
         kafka_servers: str | None = None,
+        starting: str = "earliest",
+        fail_on_data_loss: bool = True,
         max_per_trigger: int | None = None,
         available_now: bool = True,
-        dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
         query_name: str | None = None,
-        dedupe: bool = True,
+        dedupe: bool | None = None,
     ) -> StreamingQuery:
-        """Start the streaming query; it resumes from ``checkpoint`` when one exists."""
+        """Start the streaming query; it resumes from ``checkpoint`` when one exists.
+
+        Copies of a record are dropped for a mirror folder and not for Kafka,
+        where no two records share a position; ``dedupe`` overrules that.
+        """
         stream = read_messages(
             spark,
             source,
             stream=True,
             kafka_servers=kafka_servers,
-            starting="earliest",
+            starting=starting,
             max_per_trigger=max_per_trigger,
+            fail_on_data_loss=fail_on_data_loss,
         )
-        decoded = self.decode(stream, dedupe_delay, dedupe)
-        writer = decoded.writeStream.foreachBatch(self.process_batch).option(
-            "checkpointLocation", checkpoint
-        )
+        dedupe = kafka_servers is None if dedupe is None else dedupe
+        taken = TakenPositions(f"{checkpoint}/positions") if dedupe else None
+        writer = self.decode(stream).writeStream.foreachBatch(
+            lambda batch, batch_id: self.process_batch(batch, batch_id, taken)
+        ).option("checkpointLocation", checkpoint)
         if query_name:
             writer = writer.queryName(query_name)
         if available_now:
@@ -212,18 +205,22 @@ def score_stream(
     model: PipelineModel,
     key_name: str = "market",
     on_invalid: str = "skip",
-    dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
     topic: str = "predictions",
+    carry: Sequence[tuple[str, str]] = (),
+    labelled: bool = False,
 ) -> DataFrame:
-    """Score a message stream without side outputs: records in, JSON messages out.
+    """Score a message stream without state or side outputs: records in, JSON messages out.
 
-    The stateless form of :class:`ScoringJob` for a plain sink such as
-    :func:`pricecast.sources.messages.write_message_stream` (for instance
-    Kafka to Kafka).  ``skip`` drops records that cannot be scored; ``error``
-    fails the query at the first one.
+    For any sink of :func:`pricecast.sources.messages.write_message_stream`,
+    for instance from Kafka to Kafka; a record that the source delivers twice
+    is scored twice.  ``skip`` drops records that cannot be scored; ``error``
+    fails the query at the first one.  ``carry`` and ``labelled`` are those of
+    :class:`ScoringJob`.
     """
-    job = ScoringJob(model=model, sink="", key_name=key_name, on_invalid=on_invalid, topic=topic)
-    decoded = job.decode(messages, dedupe_delay)
+    job = ScoringJob(
+        model=model, sink="", key_name=key_name, on_invalid=on_invalid, topic=topic, carry=carry, labelled=labelled
+    )
+    decoded = job.decode(messages)
     if on_invalid == "error":
         reason = F.concat(
             F.lit("record cannot be scored: partition "),

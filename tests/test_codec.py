@@ -23,6 +23,12 @@ CASES = [
     ("null", False, (None, None, None)),
     ('"text"', False, (None, None, None)),
     ('{"a": 1', False, (None, None, None)),
+    ('{"a": 1} trailing', False, (None, None, None)),
+    ('{"a": 1}{"a": 2}', False, (None, None, None)),
+    ('{"a": 1}]', False, (None, None, None)),
+    ("{'a': 1}", False, (None, None, None)),
+    ('{"a": 1}, {"a": 2}', False, (None, None, None)),
+    (' {"a": 1} ', True, (1.0, None, None)),
     ("oops", False, (None, None, None)),
     ("", False, (None, None, None)),
 ]

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pricecast.plans import predictions, results, streams
 from pricecast.plans.models import listing_model
 from pricecast.sources.messages import read_messages
 from pricecast.streaming.monitors import start_monitor
+from pricecast.streaming.positions import position_ranges
 from pricecast.streaming.scoring import ScoringJob, read_sink
 from pricecast.streaming.summaries import error_summary, price_summary
 
@@ -174,3 +176,59 @@ def test_retried_delta_batch_does_not_count_twice(spark, tables, scratch):
     state.update(second, 1)
     state.update(second, 1)
     assert price_summary(spark, state).first().total == rows.count()
+
+
+def _split_by_partition(table_file, folder):
+    """One file per topic partition, so that records arrive far out of time order."""
+    table = pq.read_table(table_file)
+    os.makedirs(folder, exist_ok=True)
+    names = []
+    for number in sorted(set(table["partition"].to_pylist())):
+        names.append(os.path.join(folder, f"partition-{number:03d}.parquet"))
+        pq.write_table(table.filter(pc.equal(table["partition"], number)), names[-1])
+    return names
+
+
+def test_late_records_and_copies_in_later_batches(spark, tables, scratch):
+    names = _split_by_partition(f"{tables}/prediction_messages.parquet", f"{scratch}/all")
+    # The first partition arrives a second time, as a mirror may land it.
+    again = os.path.join(f"{scratch}/all", "zz-again.parquet")
+    os.link(names[0], again)
+    names.append(again)
+    topic, state = f"{scratch}/topic", streams.price_state(f"{scratch}/ck")
+    for upto in (2, len(names)):
+        _stage(names, topic, upto)
+        start_monitor(spark, topic, f"{scratch}/ck", state, streams.prediction_rows, max_per_trigger=1).awaitTermination()
+    got, want = price_summary(spark, state).first(), predictions.price_stats(spark, tables).first()
+    assert got.total == want.total and got.avg_price == pytest.approx(want.avg_price)
+
+
+def test_scored_and_skipped_records_are_all_records(spark, tables, scratch):
+    names = _split_by_partition(f"{tables}/listing_requests.parquet", f"{scratch}/all")
+    job = ScoringJob(model=listing_model(spark, tables), sink=f"{scratch}/sink", quarantine=f"{scratch}/skipped")
+    for upto in (1, len(names)):
+        _stage(names, f"{scratch}/topic", upto)
+        job.start(spark, f"{scratch}/topic", f"{scratch}/ck", max_per_trigger=1).awaitTermination()
+    records = read_messages(spark, f"{tables}/listing_requests.parquet").select("partition", "offset").distinct()
+    taken = read_sink(spark, job.sink).select("partition", "offset").union(
+        spark.read.parquet(f"{scratch}/skipped/*").select("partition", "offset")
+    )
+    assert taken.count() == records.count() == taken.distinct().count()
+
+
+def test_ranges_hold_exactly_the_positions(spark):
+    rows = [(p, o) for p in (0, 1) for o in range(200) if (o * 7 + p) % 13 and o != 64]
+    rows += [(0, 1 << 20), (0, (1 << 20) - 1)]
+    ranges = position_ranges(spark.createDataFrame(rows + rows[:50], "partition int, offset bigint")).collect()
+    assert sorted((r.partition, o) for r in ranges for o in range(r.first, r.last + 1)) == sorted(rows)
+    assert all(not (a.partition == b.partition and a.last + 1 == b.first) for a in ranges for b in ranges)
+
+
+def test_monitor_state_stays_bounded(spark, tables, scratch):
+    rows = streams.prediction_rows(read_messages(spark, f"{tables}/prediction_messages.parquet"), dedupe=True).persist()
+    state = streams.price_state(f"{scratch}/ck")
+    state.compact_every = 3
+    for batch_id in range(14):
+        state.update(rows.filter(F.col("offset") % 14 == batch_id), batch_id)
+    assert len(os.listdir(state.folder.removeprefix("file:"))) <= 6
+    assert price_summary(spark, state).first().total == rows.count()

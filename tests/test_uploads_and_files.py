@@ -14,6 +14,9 @@ LINES = [
     ("a.csv", 3, '2,,"quoted ""x""",200.5\r'),
     ("a.csv", 4, "3,1e3,plain,300\r"),
     ("a.csv", 5, ""),
+    ("d.csv", 1, "n,note,price"),
+    ("d.csv", 2, '3,"a ""b"", c",7'),
+    ("d.csv", 3, '1,"ends with \\",5'),
     ("b.csv", 1, "Lot.Size,Lot-Size,target"),
     ("b.csv", 2, "1,NA,5"),
     ("c.csv", 1, "831,5,1,2.5,5"),
@@ -42,6 +45,7 @@ def test_type_inference(spark):
     assert types[("a.csv", 4)] == ("double", 0)
     assert types[("b.csv", 2)] == ("string", 0)
     assert types[("c.csv", 1)] == ("bigint", 0)
+    assert [types[("d.csv", i)] for i in (1, 2, 3)] == [("int", 0), ("string", 0), ("int", 0)]
 
 
 def test_label_and_features(spark):
