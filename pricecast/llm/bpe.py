@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 _FIRST = 0x2800
 #: Encoded pre-tokens that a task remembers.
 REMEMBERED = 200_000
+_NONE = np.zeros(0, "<u4")
 
 
 def load_ranks(path: str) -> list[bytes]:
@@ -124,11 +126,14 @@ def with_tokens(documents: DataFrame, pieces: list[bytes], text: str = "text") -
     Other columns stay; one already named ``tokens`` is replaced.
     """
 
-    @F.pandas_udf("array<int>")
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBPE(pieces)
         for texts in batches:
-            yield pd.Series([bpe.encode(t).astype(np.int32) for t in texts], dtype=object)
+            # Text by text from the Arrow buffer, so that a batch is never held as Python objects.
+            ids = [bpe.encode(t.as_py()) for t in texts]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([_NONE, *ids]).view(np.int32)))
 
     return documents.withColumn("tokens", tokens(F.col(text)))
 
