@@ -62,4 +62,5 @@ TABLES = (
     "prediction_messages",
     "census_requests",
     "result_messages",
+    "scoring_progress",
 )

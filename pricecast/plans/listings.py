@@ -171,6 +171,24 @@ def batch_score_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.score(model, rows, keep=[LISTING_ID, "listed_at"])
 
 
+def market_bargains(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` homes of every market priced furthest below what the listing model predicts.
+
+    A home is described by its latest listing, even where that is incomplete.
+    """
+    listings = _listings(spark, tables_dir)
+    features = listing_features(listings)
+    columns = [LISTING_ID, "market", *features, LISTING_LABEL]
+    homes = listings.groupBy(LISTING_ID).agg(F.max_by(F.struct(*columns), "listed_at").alias("home")).select("home.*")
+    offered = homes.filter(usable([*features, LISTING_LABEL]) & (F.col(LISTING_LABEL) > 0))
+    scored = ml.score(listing_model(spark, tables_dir), offered, keep=[LISTING_ID, "market", LISTING_LABEL])
+    priced = scored.filter("prediction > 0").withColumn("discount", 1 - F.col(LISTING_LABEL) / F.col("prediction"))
+    order = Window.partitionBy("market").orderBy(F.desc("discount"), LISTING_ID)
+    return priced.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n).select(
+        "market", "rank", LISTING_ID, LISTING_LABEL, F.col("prediction").alias("predicted_price"), "discount"
+    )
+
+
 def relisting_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price changes of re-listed homes: one row per listing and later listing time.
 
