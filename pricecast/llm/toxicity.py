@@ -8,9 +8,9 @@ into a probability by a logistic fit on labelled texts the models have not seen.
 
 Insults are rare, and the two classes also differ in harmless ways, such as the
 languages and topics they happen to cover.  The discount therefore grows with
-the shared counts: a class keeps mass of its own for an expression only where
-its count exceeds ``excess`` times what the shared counts lead one to expect,
-plus ``discount``.  Everything else backs off to the shared distribution and
+the shared counts: a class keeps mass of its own for a word only as far as the
+word's odds of being in that class are above ``excess`` times those of all words,
+and ``discount`` on top.  Everything else backs off to the shared distribution and
 cancels out of the comparison.
 """
 
@@ -83,7 +83,7 @@ def _distinct_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(list(seen), columns=["before", "word", "toxic"])
 
 
-def fit_toxicity(labelled: DataFrame, discount: float = 0.75, excess: float = 4.0) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, discount: float = 0.75, excess: float = 8.0) -> ToxicityModel:
     """Fit the two models on (``doc_id``, ``text``, ``toxic``) rows of bounded number.
 
     Spark counts the words; only those that a class prefers reach the driver.
@@ -115,10 +115,8 @@ def _fit_pairs(pairs: DataFrame, discount: float, excess: float) -> ToxicityMode
         if not total[0] or not total[1]:
             return ToxicityModel()
         shared = F.col("n0") + F.col("n1")
-        own = [
-            F.greatest(F.col(f"n{k}") - discount - shared * (excess * total[k] / sum(total)), F.lit(0.0))
-            for k in (0, 1)
-        ]
+        usual = [excess * total[k] / (excess * total[k] + total[1 - k]) for k in (0, 1)]
+        own = [F.greatest(F.col(f"n{k}") - discount - shared * usual[k], F.lit(0.0)) for k in (0, 1)]
         kept = words.select(
             "word", (shared / sum(total)).alias("shared"), own[0].alias("e0"), own[1].alias("e1")
         ).filter("e0 > 0 OR e1 > 0").toPandas()
