@@ -100,7 +100,11 @@ def test_stateless_stream_scoring_into_a_file_sink(spark, sf001, scratch):
     sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
     assert run_for(write_message_stream(score_stream(stream, model), sink, ck, trigger={"availableNow": True}), 300)
     scored = streams.listing_predictions(spark.read.parquet(sink))
-    assert scored.count() == streams.score_listing_stream(spark, sf001).count()
+    # Without state a mirror's copies of a record are scored like any record.
+    once = streams.score_listing_stream(spark, sf001)
+    assert scored.distinct().count() == once.count()
+    rows = read_messages(spark, f"{sf001}/listing_requests.parquet").join(once, ["partition", "offset"], "left_semi")
+    assert scored.count() == rows.count()
     failing = write_message_stream(
         score_stream(read_messages(spark, f"{sf001}/listing_requests.parquet", stream=True), model, on_invalid="error"),
         os.path.join(scratch, "sink2"),
