@@ -18,15 +18,15 @@ class NameCollision(ValueError):
 
 def normalize_name(name: str) -> str:
     """Trim, turn every ``.``, space and ``-`` into ``_``, prefix ``f_`` before a digit."""
-    out = name.strip().replace(".", "_").replace(" ", "_").replace("-", "_")
-    if out and out[0].isdigit():
+    out = name.strip(" \t\n\v\f\r").replace(".", "_").replace(" ", "_").replace("-", "_")
+    if out and out[0] in "0123456789":
         out = "f_" + out
     return out
 
 
 def normalize_name_column(raw: Column) -> Column:
     """:func:`normalize_name` as a column expression (for names held as data)."""
-    trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(raw, r"^\s+|\s+\z", "")
     replaced = F.translate(trimmed, ". -", "___")
     return F.when(replaced.rlike("^[0-9]"), F.concat(F.lit("f_"), replaced)).otherwise(replaced)
 

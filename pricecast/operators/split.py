@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from pricecast.functions.hashing import split_bucket
 
 
-def with_bucket(df: DataFrame, key: str, seed: int = 42, name: str = "bucket") -> DataFrame:
-    """Add the key's split bucket (0..99)."""
-    return df.withColumn(name, split_bucket(key, seed))
-
-
 def keyed_split(
     df: DataFrame, key: str, seed: int = 42, train_buckets: int = 80
 ) -> tuple[DataFrame, DataFrame]:

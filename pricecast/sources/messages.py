@@ -113,14 +113,6 @@ def _stream_path(spark: SparkSession, source: str) -> str:
     return source
 
 
-def as_messages(df: DataFrame, value: Column, key: Column | None = None) -> DataFrame:
-    """Rows shaped for a topic: a text ``value`` and an optional text ``key``."""
-    cols = [value.cast("string").alias("value")]
-    if key is not None:
-        cols.insert(0, key.cast("string").alias("key"))
-    return df.select(*cols)
-
-
 def mirror_layout(
     messages: DataFrame,
     topic: str,
@@ -217,7 +209,3 @@ def run_for(query, seconds: float | None = None) -> bool:
     if not finished:
         query.stop()
     return finished
-
-
-def order_columns(names: Sequence[str] = ARRIVAL_ORDER) -> list[Column]:
-    return [F.col(c) for c in names]

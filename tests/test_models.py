@@ -91,3 +91,11 @@ def test_census_metrics_by_district_match_recomputation(spark, tables):
     want = {r.district: r for r in scored.groupBy("district").agg(F.avg(F.abs(e)).alias("mae")).collect()}
     for r in per_district.collect():
         assert r.mae == pytest.approx(want[r.district].mae)
+
+
+def test_listing_quality_holds_on_a_larger_table(spark, data_root):
+    # Some prices there are a hundred times too high and stay in the training rows.
+    errors = listings.holdout_error_records(spark, os.path.join(data_root, "sf0.1"))
+    normal = errors.filter(F.col("actual_price").between(50_000, 2_000_000))
+    found = normal.agg(F.sum(F.col("error") ** 2).alias("sse"), (F.var_pop("actual_price") * F.count("*")).alias("sst")).first()
+    assert 1 - found.sse / found.sst >= 0.9

@@ -3,6 +3,7 @@ import os
 
 from pricecast.plans import listings
 from pricecast.sources import uploads
+from pricecast.sources.files import read_csv
 from tests.compare import spark_rows
 
 # Uploaded file lines made up for the test: a byte-order mark, CRLF endings,
@@ -69,3 +70,11 @@ def test_listing_csv_round_trip_is_exact(spark, data_root, scratch):
     back = listings.land_listing_csv(spark, tables, path)
     assert spark_rows(back, digits=17) == spark_rows(source, digits=17)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) >= 1
+
+
+def test_read_csv_takes_backslashes_and_doubled_quotes_as_text(spark, scratch):
+    path = os.path.join(scratch, "quoted.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('n,note,price\n3,"a ""b"", c",7\n1,"ends with \\",5\n')
+    rows = read_csv(spark, path).collect()
+    assert [tuple(r) for r in rows] == [(3, 'a "b", c', 7), (1, "ends with \\", 5)]
