@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pricecast.functions.hashing import split_bucket
 from pricecast.operators import model as ml
 from pricecast.operators.joins import join_on_keys
 from pricecast.operators.metrics import prediction_errors, regression_metrics
+from pricecast.operators.ordering import with_sequence
 from pricecast.operators.prepare import usable
 from pricecast.operators.publish import publish_table
 from pricecast.operators.split import keyed_split
@@ -19,16 +21,20 @@ from pricecast.plans.catalog import (
     CENSUS_FIT_BUCKETS,
     CENSUS_ID,
     CENSUS_LABEL,
+    FOREST_SEED,
     SPLIT_SEED,
     TRAIN_BUCKETS,
 )
 from pricecast.plans.models import census_model, census_sets, streaming_set, train_census
-from pricecast.session import content_signature, work_path
+from pricecast.session import content_signature, reliable_checkpoint, work_path
 from pricecast.sources import files
 from pricecast.sources.messages import mirror_layout, write_messages
 from pricecast.sources.tables import read_table, table_path
 
 
+log = logging.getLogger(__name__)
+
+
 def _census(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "census_blocks")
 
@@ -99,6 +105,66 @@ def holdout_metrics_by_district(spark: SparkSession, tables_dir: str) -> DataFra
     return regression_metrics(scored, CENSUS_LABEL, "prediction", by=["district"])
 
 
+def census_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the census model's error grows when one input is taken from the next block."""
+    _, _, eval_rows = census_sets(_census(spark, tables_dir))
+    inputs = [F.col(c).cast("double").alias(c) for c in (*CENSUS_FEATURES, CENSUS_LABEL)]
+    rows = reliable_checkpoint(with_sequence(eval_rows.select(CENSUS_ID, *inputs), [CENSUS_ID], name="n"))
+    following = rows.select(
+        F.when(F.col("n") == 1, F.lit(rows.count())).otherwise(F.col("n") - 1).alias("n"),
+        *[F.col(f).alias(f"next_{f}") for f in CENSUS_FEATURES],
+    )
+    # Each row once as it is (no feature named), and once per exchanged input.
+    variants = [
+        F.struct(
+            F.lit(changed).alias("feature"),
+            *[F.col(f"next_{f}" if f == changed else f).alias(f) for f in CENSUS_FEATURES],
+            F.col(CENSUS_LABEL),
+        )
+        for changed in (None, *CENSUS_FEATURES)
+    ]
+    scored = ml.score(
+        census_model(spark, tables_dir), rows.join(following, "n").select(F.inline(F.array(*variants))),
+        keep=["feature", CENSUS_LABEL],
+    )
+    error = F.col("prediction") - F.col(CENSUS_LABEL)
+    rmse = scored.groupBy("feature").agg(F.sqrt(F.avg(error * error)).alias("rmse"))
+    before = rmse.filter("feature IS NULL").select(F.col("rmse").alias("rmse_before"))
+    after = rmse.filter("feature IS NOT NULL").select("feature", F.col("rmse").alias("rmse_after"))
+    return join_on_keys(after, before, [], right_rows=1).select(
+        "feature", "rmse_before", "rmse_after", (F.col("rmse_after") - F.col("rmse_before")).alias("importance")
+    )
+
+
+def tune_census_forest(
+    spark: SparkSession, tables_dir: str, depths: tuple[int, ...] = (5, 10), trees: tuple[int, ...] = (20, 100)
+) -> DataFrame:
+    """Cross-validated error of every depth and number of trees; the best forest is fitted and saved.
+
+    Folds go by the block's bucket, so copies of a block are never on both sides.
+    """
+    _, fit_rows, eval_rows = census_sets(_census(spark, tables_dir))
+    features = list(CENSUS_FEATURES)
+    folded = fit_rows.select(*features, CENSUS_LABEL, (split_bucket(CENSUS_ID, SPLIT_SEED) % 3).alias("fold")).persist()
+    runs = []
+    for depth in depths:
+        for n in trees:
+            errors = []
+            for fold in range(3):
+                learned, measured = folded.filter(F.col("fold") != fold), folded.filter(F.col("fold") == fold)
+                result = ml.train(learned, measured, features, CENSUS_LABEL, None, n, depth, FOREST_SEED)
+                errors.append(result.metrics.first()["rmse"])
+            runs.append((depth, n, sum(errors) / len(errors)))
+    folded.unpersist()
+    best = min(runs, key=lambda r: (r[2], r[0], r[1]))
+    path = work_path(spark, "models", f"census-tuned-{uuid.uuid4().hex}")
+    final = ml.train(fit_rows, eval_rows, features, CENSUS_LABEL, path, best[1], best[0], FOREST_SEED)
+    log.info("tuned census forest %s at %s: %s", best[:2], path, final.metrics.first())
+    return spark.createDataFrame(
+        [(*r, r is best) for r in runs], "max_depth int, num_trees int, rmse double, is_best boolean"
+    )
+
+
 def batch_score_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the census streaming set in one batch, as result records."""
     model = census_model(spark, tables_dir)

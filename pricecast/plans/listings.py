@@ -15,6 +15,7 @@ from pricecast.operators.joins import join_on_keys
 from pricecast.operators.metrics import prediction_errors, regression_metrics
 from pricecast.operators.prepare import usable
 from pricecast.operators.publish import publish_table
+from pricecast.operators.registry import ModelRegistry
 from pricecast.operators.split import random_split, split_counts as count_split
 from pricecast.plans.catalog import (
     FOREST_DEPTH,
@@ -171,6 +172,34 @@ def batch_score_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.score(model, rows, keep=[LISTING_ID, "listed_at"])
 
 
+def model_registry(spark: SparkSession, tables_dir: str, root: str | None = None, first: int = 8) -> DataFrame:
+    """Train the listing model as of the end of every month and keep each run as a numbered version.
+
+    ``first`` is the number of the first version; earlier ones were retired.
+    """
+    registry = ModelRegistry(root or work_path(spark, "registry", uuid.uuid4().hex), first)
+    listings = _listings(spark, tables_dir)
+    month_end = F.date_trunc("month", "listed_at") + F.expr("INTERVAL 1 MONTH")
+    rows = []
+    for (until,) in listings.select(month_end.alias("until")).distinct().orderBy("until").collect():
+        train_rows, test_rows, features = listing_sets(listings.filter(F.col("listed_at") < F.lit(until)))
+        n_train, n_test = train_rows.count(), test_rows.count()
+        if not n_train:
+            continue
+        result = ml.train(
+            train_rows, test_rows, features, LISTING_LABEL, None, FOREST_TREES, FOREST_DEPTH, FOREST_SEED, log_label=True
+        )
+        metrics = result.metrics.select("rmse", "mae", "r2").first().asDict() if n_test else dict.fromkeys(("rmse", "mae", "r2"))
+        version = registry.publish(spark, result.model, metrics)
+        rows.append((version, f"version_{version}", until, n_train, n_test, *metrics.values()))
+    newest = max((r[0] for r in rows), default=None)
+    return spark.createDataFrame(
+        [(*r, r[0] == newest) for r in rows],
+        "version bigint, folder string, trained_until timestamp, n_train bigint, n_test bigint, "
+        "rmse double, mae double, r2 double, is_newest boolean",
+    )
+
+
 def market_bargains(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` homes of every market priced furthest below what the listing model predicts.
 
