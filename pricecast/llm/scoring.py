@@ -29,7 +29,7 @@ from pricecast.sources.tables import read_table
 END_MARK = "\n"
 #: Words that the recurrent model predicts by themselves.
 VOCABULARY = 1_000
-#: Most frequent words whose counts travel to every task.
+#: Most frequent words whose counts travel to every task, at most.
 FREQUENT_WORDS = 100_000
 #: Texts that the recurrent model is trained on, at most, each by a random passage.
 TRAINING_ROWS = 3_000
@@ -54,6 +54,18 @@ def word_counts(texts: DataFrame) -> DataFrame:
     )
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The words above the lowest count that at most ``most`` words exceed, most frequent first.
+
+    Different counts are few, as each needs that many tokens, so they tell the
+    driver where to cut before any word reaches it.
+    """
+    levels = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    inside = levels["n"][levels["count"].cumsum() <= most]
+    above = counts.filter(F.col("n") >= int(inside.min())) if len(inside) else counts.limit(0)
+    return above.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
+
+
 def _score_batches(model: RecurrentModel, frequent: dict[str, tuple[int, float]], other_total: float):
     """Rows of partial sums per document: one for its known parts, one for each rare word.
 
@@ -106,7 +118,7 @@ def score_texts(
     counts = reliable_checkpoint(word_counts(learned))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, different = int(total[0]), int(total[1])
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent_words).toPandas()
+    top = _most_frequent(counts, frequent_words)
 
     # Numbers: the end mark, any other word, then the words the model predicts.
     top["log"] = np.log10(top["n"] + 0.5)

@@ -41,5 +41,12 @@ def fold(key: Column, folds: int) -> Column:
 
 
 def smallest_by_hash(rows: DataFrame, key: str, n: int) -> DataFrame:
-    """``n`` rows at most, those with the smallest hash of ``key``: a sample that reruns repeat."""
-    return rows.orderBy(F.xxhash64(key), *rows.columns).limit(n)
+    """``n`` rows at most, those with the smallest hash of ``key``: a sample that reruns repeat.
+
+    The hash first cuts the rows down to about ``n``, so that no more than that
+    are gathered however many tasks there are.
+    """
+    hashed = rows.withColumn("_hash", F.pmod(F.xxhash64(key), F.lit(1 << 40)))
+    share = min(1.0, 1.1 * (n + 100) / max(rows.count(), 1))
+    near = hashed.filter(F.col("_hash") < int(share * (1 << 40)))
+    return near.orderBy("_hash", *rows.columns).limit(n).drop("_hash")
