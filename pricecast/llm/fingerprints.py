@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ from pricecast.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 COMPONENTS = 64
+#: Ranges of ids that texts are compared in, at most; their bounds are part of the plan.
+MOST_RANGES = 4_096
 _BLOCK = 1 << 13
 
 
@@ -42,6 +45,26 @@ def shingle_weights(text: str | None, size: int = SHINGLE_WORDS) -> tuple[np.nda
     return np.unique(np.array([digest(joined[a:b]) for a, b in zip(starts, ends)], np.uint64), return_counts=True)
 
 
+@dataclass
+class _Draw:
+    """Per component the smallest value, its term and its weight level."""
+
+    value: np.ndarray
+    term: np.ndarray
+    level: np.ndarray
+
+    def least(self, other: _Draw) -> _Draw:
+        own = (self.value < other.value) | ((self.value == other.value) & (self.term < other.term))
+        pairs = ((self.value, other.value), (self.term, other.term), (self.level, other.level))
+        return _Draw(*[np.where(own, x, y) for x, y in pairs])
+
+    def digests(self) -> np.ndarray:
+        drawn = self.term + self.level * np.uint64(0xA0761D6478BD642F)
+        drawn = (drawn ^ (drawn >> np.uint64(31))) * np.uint64(0xE7037ED1A0B428DB)
+        digest = ((drawn >> np.uint64(40)) % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
+        return np.where(np.isinf(self.value), np.uint16(0), digest)
+
+
 class WeightedSampler:
     """Draws fingerprints of weighted terms."""
 
@@ -61,11 +84,10 @@ class WeightedSampler:
             z ^= z >> np.uint64(32)
         return z.view(np.uint16).reshape(len(terms), len(self.seeds), 4)
 
-    def sample(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """One 16-bit digest per component; all 0 for no terms, never 0 otherwise."""
+    def _least(self, terms: np.ndarray, weights: np.ndarray) -> _Draw:
+        """The winning term of each component; ties go to the smaller term."""
         width = len(self.seeds)
-        best = np.full(width, np.inf, np.float32)
-        drawn = np.zeros(width, np.uint64)
+        best = _Draw(np.full(width, np.inf, np.float32), np.zeros(width, np.uint64), np.zeros(width, np.uint64))
         column = np.arange(width)
         for at in range(0, len(terms), _BLOCK):
             part, weight = terms[at : at + _BLOCK], weights[at : at + _BLOCK]
@@ -81,19 +103,26 @@ class WeightedSampler:
                 level = np.floor(np.log(weight[repeated]).astype(np.float32)[:, None] / r + beta)
                 value[repeated] -= r * level
             first = value.argmin(axis=0)
-            low = value[first, column]
             levels = np.zeros(width, np.uint64)
             if len(repeated):
                 where = np.searchsorted(repeated, first)
                 own = (where < len(repeated)) & (repeated[np.minimum(where, len(repeated) - 1)] == first)
                 levels[own] = level[where[own], column[own]].astype(np.uint64)
-            better = low < best
-            best = np.where(better, low, best)
-            drawn = np.where(better, part[first] + levels * np.uint64(0xA0761D6478BD642F), drawn)
-        if not len(terms):
-            return np.zeros(width, np.uint16)
-        drawn = (drawn ^ (drawn >> np.uint64(31))) * np.uint64(0xE7037ED1A0B428DB)
-        return ((drawn >> np.uint64(40)) % np.uint64(65535) + np.uint64(1)).astype(np.uint16)
+            best = best.least(_Draw(value[first, column], part[first], levels))
+        return best
+
+    def sample(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """One 16-bit digest per component; all 0 for no terms, never 0 otherwise."""
+        return self._least(terms, weights).digests()
+
+    def sample_both(self, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]):
+        """The fingerprints of two texts that share terms; those of equal weight are drawn for once."""
+        _, in_a, in_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+        equal = a[1][in_a] == b[1][in_b]
+        in_a, in_b = in_a[equal], in_b[equal]
+        both = self._least(a[0][in_a], a[1][in_a])
+        rest = [self._least(np.delete(t, i), np.delete(w, i)) for (t, w), i in ((a, in_a), (b, in_b))]
+        return tuple(both.least(r).digests() for r in rest)
 
     def fingerprint(self, text: str | None) -> np.ndarray:
         return self.sample(*shingle_weights(text))
@@ -137,28 +166,47 @@ _PROBE_COLUMNS = (
 
 
 def _probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare each row with its successor in the same range; the range's last row is only compared with."""
+    """Compare each row with its successor in the same range; the range's last row is only compared with.
+
+    A row's own fingerprint is drawn together with that of its edited text, once
+    its successor is known, so each result waits for one more row.
+    """
     sampler = WeightedSampler()
-    held = None
+    columns = [c.split()[0] for c in _PROBE_COLUMNS.split(", ")]
+    before: tuple | None = None
+    waiting: tuple | None = None
+    rows: list[tuple] = []
+
+    def finish(following: np.ndarray) -> None:
+        fields, own = waiting
+        rows.append((*fields, likeness(own, following)))
+
     for frame in frames:
-        rows = []
         for cut, last, doc_id, text in zip(frame["cut"], frame["last"], frame["doc_id"], frame["text"]):
             text = text or ""
-            own = sampler.fingerprint(text)
-            if held is not None and held[0] == cut and not held[1]:
-                _, _, before, previous, print_ = held
+            if before is not None and before[0] == cut and not before[1]:
+                _, _, previous_id, previous = before
                 changed = edited(previous, text)
-                of_changed = sampler.fingerprint(changed)
-                rows.append(
-                    (
-                        before, len(previous), hashlib.sha256(changed.encode("utf-8")).hexdigest(), as_text(print_),
-                        as_text(of_changed), likeness(print_, of_changed), likeness(print_, own),
-                    )
-                )
-            held = (cut, last, doc_id, text, own)
-        columns = [c.split()[0] for c in _PROBE_COLUMNS.split(", ")]
-        out = pd.DataFrame(rows, columns=columns)
-        yield out.astype({"doc_id": "Int64", "n_chars": "int64", "near_edited": "float64", "near_next": "float64"})
+                own, of_changed = sampler.sample_both(shingle_weights(previous), shingle_weights(changed))
+                if waiting:
+                    finish(own)
+                digest = hashlib.sha256(changed.encode("utf-8")).hexdigest()
+                fields = (previous_id, len(previous), digest, as_text(own), as_text(of_changed), likeness(own, of_changed))
+                waiting = (fields, own)
+            elif waiting:
+                finish(sampler.fingerprint(before[3]))
+                waiting = None
+            before = (cut, last, doc_id, text)
+        yield _probe_frame(rows, columns)
+        rows = []
+    if waiting:
+        finish(sampler.fingerprint(before[3]))
+        yield _probe_frame(rows, columns)
+
+
+def _probe_frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    kinds = {"doc_id": "Int64", "n_chars": "int64", "near_edited": "float64", "near_next": "float64"}
+    return pd.DataFrame(rows, columns=columns).astype(kinds)
 
 
 def probe_edits(documents: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -170,7 +218,7 @@ def probe_edits(documents: DataFrame, ranges: int | None = None) -> DataFrame:
     also gets the first document of the next one, so that the texts are
     shuffled once and no task orders the whole table.
     """
-    n = ranges or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = ranges or min(4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), MOST_RANGES)
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))
     shares = [k / n for k in range(1, n)] or [0.5]
     bounds = documents.agg(F.percentile_approx(key, shares, 100 * n)).first()[0] or []
