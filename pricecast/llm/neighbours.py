@@ -213,12 +213,14 @@ def nearest_neighbours(
         .groupBy("leaf", "part")
         .cogroup(members.groupBy("leaf", "part"))
         .applyInPandas(_rank_part(k + 1), "vector_key string, ids array<bigint>, scores array<double>")
-        .select("vector_key", F.inline(F.arrays_zip(F.col("ids").alias("vec_id"), F.col("scores").alias("score"))))
-        .toDF("vector_key", "vec_id", "score")
-        .distinct()
     )
-    best = Window.partitionBy("vector_key").orderBy(F.desc("score"), "vec_id")
-    lists = found.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1)
+    # The leaves' lists are merged as arrays; a vector found in several trees counts once.
+    near = F.arrays_zip(F.transform("scores", lambda score: -score), "ids")
+    merged = found.groupBy("vector_key").agg(F.flatten(F.collect_list(near)).alias("near"))
+    best = F.slice(F.array_sort(F.array_distinct("near")), 1, k + 1)
+    lists = merged.select("vector_key", F.inline(best)).toDF("vector_key", "far", "vec_id").select(
+        "vector_key", "vec_id", (-F.col("far")).alias("score")
+    )
     own = usable.filter(is_query).select("vector_key", F.col("vec_id").alias("query_id"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
