@@ -217,7 +217,8 @@ def nearest_neighbours(
     # The leaves' lists are merged as arrays; a vector found in several trees counts once.
     near = F.arrays_zip(F.transform("scores", lambda score: -score), "ids")
     merged = found.groupBy("vector_key").agg(F.flatten(F.collect_list(near)).alias("near"))
-    best = F.slice(F.array_sort(F.array_distinct("near")), 1, k + 1)
+    first = F.slice(F.array_sort("near"), 1, (k + 1) * trees)
+    best = F.slice(F.array_distinct(first), 1, k + 1)
     lists = merged.select("vector_key", F.inline(best)).toDF("vector_key", "far", "vec_id").select(
         "vector_key", "vec_id", (-F.col("far")).alias("score")
     )
