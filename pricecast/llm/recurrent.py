@@ -10,6 +10,7 @@ starts anew with every document.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -26,6 +27,25 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+class _Adam:
+    """Steps against the gradient, scaled by its running mean and size."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
+        self.square = {k: np.zeros_like(v) for k, v in weights.items()}
+        self.steps = 0
+
+    def move(self, weights: dict[str, np.ndarray], gradients: dict[str, np.ndarray], rate: float) -> None:
+        self.steps += 1
+        norm = math.sqrt(sum(float((g * g).sum()) for g in gradients.values()))
+        scale = rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        for k, g in gradients.items():
+            g = g / max(1.0, norm)
+            self.mean[k] += np.float32(0.1) * (g - self.mean[k])
+            self.square[k] += np.float32(0.01) * (g * g - self.square[k])
+            weights[k] -= np.float32(scale) * self.mean[k] / (np.sqrt(self.square[k]) + np.float32(1e-8))
+
+
 class RecurrentModel:
     """Parameters, scoring and training for tokens 0 .. ``vocabulary`` - 1."""
 
@@ -128,19 +148,53 @@ class RecurrentModel:
         flat = np.concatenate([documents[i] for i in rng.permutation(len(documents))])
         at = np.arange(streams) * len(flat) // streams
         state = np.zeros((streams, self.hidden), np.float32)
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        adam = _Adam(self.weights)
         for step in range(1, steps + 1):
             tokens = flat[(at[:, None] + np.arange(window)) % len(flat)]
             at = (at + window) % len(flat)
             gradients, state = self._backpropagate(tokens, state)
-            norm = math.sqrt(sum(float((g * g).sum()) for g in gradients.values()))
-            for k, g in gradients.items():
-                g = g / max(1.0, norm)
-                mean[k] += np.float32(0.1) * (g - mean[k])
-                square[k] += np.float32(0.01) * (g * g - square[k])
-                scale = rate * (1 - step / (steps + 1)) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-                self.weights[k] -= np.float32(scale) * mean[k] / (np.sqrt(square[k]) + np.float32(1e-8))
+            adam.move(self.weights, gradients, rate * (1 - step / (steps + 1)))
+
+    def read_through(self, blocks: Iterable[np.ndarray], streams: int = 256, window: int = 16, rate: float = 2e-3) -> np.ndarray:
+        """Learn from every token of every block once; returns how often each token came.
+
+        A block is cut into running texts of equal length, fewer of them if it is short.
+        """
+        seen = np.zeros(self.classes * self.per_class)
+        adam = _Adam(self.weights)
+        for block in blocks:
+            seen += np.bincount(block, minlength=len(seen))
+            n = min(streams, len(block) // (64 * window) + 1)
+            at = np.arange(n) * len(block) // n
+            state = np.zeros((n, self.hidden), np.float32)
+            for first in range(0, -(-len(block) // n), window):
+                tokens = block[(at[:, None] + np.arange(first, first + window)) % len(block)]
+                gradients, state = self._backpropagate(tokens, state)
+                adam.move(self.weights, gradients, rate)
+        return seen
+
+    def _taught_by(self, seen: np.ndarray) -> dict[str, np.ndarray]:
+        """For each weight, the number of tokens that it learns from."""
+        of_class = seen.reshape(self.classes, self.per_class).sum(axis=1)
+        part = {"input": seen[:, None], "word": of_class[:, None, None], "word_bias": of_class[:, None]}
+        return {k: np.broadcast_to(part.get(k, seen.sum()), w.shape) for k, w in self.weights.items()}
+
+    def as_sum(self, seen: np.ndarray) -> np.ndarray:
+        """The weights times the tokens they learnt from, as numbers that add up over copies."""
+        taught = self._taught_by(seen)
+        return np.concatenate([seen, *((taught[k] * w).reshape(-1) for k, w in self.weights.items())])
+
+    def take_mean(self, total: np.ndarray) -> None:
+        """Set the weights to their mean over the copies whose ``as_sum`` add up to ``total``.
+
+        A copy counts for a weight by the tokens that taught it, so a word that few
+        copies met keeps what they learnt.  Weights that no token taught stay.
+        """
+        seen, rest = np.split(total, [self.classes * self.per_class])
+        for k, taught in self._taught_by(seen).items():
+            part, rest = np.split(rest, [taught.size])
+            mean = part.reshape(taught.shape) / np.maximum(taught, 1)
+            self.weights[k] = np.where(taught > 0, mean, self.weights[k]).astype(np.float32)
 
     def _backpropagate(self, tokens: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         k, before, seen = self.hidden, [], []
@@ -154,16 +208,20 @@ class RecurrentModel:
         back = back.reshape(len(before), len(tokens), k)
         into_state, into_input = np.zeros_like(self.weights["state"]), np.zeros_like(self.weights["input"])
         later = np.zeros_like(state)
+        reads = np.empty((len(before), len(tokens), 3 * k), state.dtype)
         for t in range(len(before) - 1, -1, -1):
             column, (update, reset, new, kept) = tokens[:, t], seen[t]
             later = np.where((column == END)[:, None], np.float32(0), later)
             of_new = later * (1 - update) * (1 - new * new)
             of_update = later * (before[t] - new) * update * (1 - update)
             of_reset = of_new * kept * reset * (1 - reset)
-            read = np.concatenate([of_update, of_reset, of_new], axis=1)
+            reads[t] = np.concatenate([of_update, of_reset, of_new], axis=1)
             through = np.concatenate([of_update, of_reset, of_new * reset], axis=1)
-            np.add.at(into_input, column, read)
             into_state += before[t].T @ through
             later = later * update + through @ self.weights["state"].T + back[t]
+        order = np.argsort(tokens.T.reshape(-1), kind="stable")
+        ordered = tokens.T.reshape(-1)[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        into_input[ordered[starts]] = np.add.reduceat(reads.reshape(-1, 3 * k)[order], starts)
         gradients["state"], gradients["input"] = into_state, into_input
         return gradients, state

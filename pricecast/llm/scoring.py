@@ -6,12 +6,15 @@ it is follows from its smoothed count in the training texts.  So every text has
 probability, however rare its words.  The word counts alone give a base score to
 compare with.
 
-Counts cover all training texts.  A bounded number of the most frequent words travels
+Counts and the recurrent model cover all training texts.  The model starts from a short
+training on a sample; then each partition's copy of it reads all texts there in full, and
+the mean of the copies is the model.  A bounded number of the most frequent words travels
 to every task; the others, each of them rare, are looked up by a join.
 """
 
 from __future__ import annotations
 
+import copy
 from collections import Counter
 from collections.abc import Iterator
 
@@ -31,10 +34,12 @@ END_MARK = "\n"
 VOCABULARY = 1_000
 #: Most frequent words whose counts travel to every task, at most.
 FREQUENT_WORDS = 100_000
-#: Texts that the recurrent model is trained on, at most, each by a random passage.
+#: Texts that give the recurrent model its start, at most, each by a random passage.
 TRAINING_ROWS = 3_000
 PASSAGE = 8_000
 STEPS = 1_500
+#: Tokens that a copy of the model gathers before it reads them.
+BLOCK = 1_000_000
 _OTHER = 1
 
 
@@ -66,6 +71,35 @@ def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
     return above.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
 
 
+def _numbers(text: str | None, number: dict[str, int]) -> np.ndarray:
+    return np.array([*(number.get(w, _OTHER) for w in words(text)), END])
+
+
+def _blocks(frames: Iterator[pd.DataFrame], number: dict[str, int]) -> Iterator[np.ndarray]:
+    held, size = [], 0
+    for frame in frames:
+        for text in frame["text"]:
+            held.append(_numbers(text, number))
+            size += len(held[-1])
+            if size >= BLOCK:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def _learn_from_all(model: RecurrentModel, texts: DataFrame, number: dict[str, int]) -> None:
+    """Let a copy of the model read all texts of each partition, and take the mean of the copies."""
+
+    def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        mine = copy.deepcopy(model)
+        seen = mine.read_through(_blocks(frames, number))
+        yield pd.DataFrame({"learned": [mine.as_sum(seen).tobytes()]})
+
+    copies = texts.select("text").mapInPandas(learn, "learned binary")
+    model.take_mean(copies.rdd.map(lambda row: np.frombuffer(row.learned)).treeReduce(np.add))
+
+
 def _score_batches(model: RecurrentModel, frequent: dict[str, tuple[int, float]], other_total: float):
     """Rows of partial sums per document: one for its known parts, one for each rare word.
 
@@ -135,7 +169,9 @@ def score_texts(
     sample = learned.join(F.broadcast(chosen), "doc_id").select("doc_id", F.substring("text", start, F.lit(PASSAGE)).alias("text"))
     texts = sample.orderBy("doc_id", "text").toPandas()["text"]
     if len(texts):
-        model.train([np.array([*(number.get(w, _OTHER) for w in words(t)), END]) for t in texts], steps)
+        model.train([_numbers(t, number) for t in texts], steps)
+    if tokens:
+        _learn_from_all(model, learned, number)
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     parts = rows.mapInPandas(

@@ -66,3 +66,22 @@ def test_scores_of_all_documents(spark, sf001):
     nothing = scoring.score_texts(documents.limit(1), F.lit(False)).first()
     assert nothing.n_known == 0 and nothing.score < 0
     assert scoring.score_texts(documents.limit(0), F.lit(True)).count() == 0
+
+
+def test_mean_of_copies_keeps_what_only_one_of_them_met():
+    start, texts = RecurrentModel(30, 5), [np.array([3, 4, 3, 4, 0] * 40), np.array([29, 28, 0] * 9)]
+    copies = [RecurrentModel(30, 5) for _ in texts]
+    total = sum(m.as_sum(m.read_through([t])) for m, t in zip(copies, texts))
+    mean = RecurrentModel(30, 5)
+    mean.take_mean(total)
+    for token, taught in ((3, copies[0]), (29, copies[1]), (17, start)):
+        assert mean.weights["input"][token] == pytest.approx(taught.weights["input"][token], abs=1e-6)
+    expected = (200 * copies[0].weights["state"] + 27 * copies[1].weights["state"]) / 227
+    assert mean.weights["state"] == pytest.approx(expected, abs=1e-6)
+
+
+def test_word_order_is_learnt_from_texts_outside_the_first_sample(spark):
+    rows = [(i, "one two three four five six seven eight " * 500) for i in range(120)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    for row in scoring.score_texts(documents, F.lit(True), steps=0).collect():
+        assert row.score > 0.5 * row.base_score
