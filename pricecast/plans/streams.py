@@ -60,6 +60,7 @@ def listing_scoring_job(spark: SparkSession, tables_dir: str, folder: str, on_in
         model=listing_model(spark, tables_dir),
         sink=f"{folder}/sink",
         quarantine=f"{folder}/skipped",
+        progress=f"{folder}/progress",
         key_name="market",
         on_invalid=on_invalid,
         topic="price-predictions",

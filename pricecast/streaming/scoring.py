@@ -30,7 +30,7 @@ from pricecast.operators.requests import (
 )
 from pricecast.sources.messages import MESSAGE_SCHEMA, RECORD_KEY, distinct_records, read_messages
 from pricecast.streaming.batches import write_batch
-from pricecast.streaming.positions import TakenPositions
+from pricecast.streaming.positions import TakenPositions, position_ranges
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -50,12 +50,14 @@ class ScoringJob:
     ``key_name`` names the decoded record key.  ``carry`` lists extra JSON
     fields decoded and written through (for instance an id and a label).
     ``labelled`` adds ``predicted_price``, ``error`` and ``error_percentage``
-    against ``actual_price`` instead of a plain ``prediction``.
+    against ``actual_price`` instead of a plain ``prediction``.  ``progress``
+    is a folder for the log of finished micro-batches.
     """
 
     model: PipelineModel
     sink: str
     quarantine: str | None = None
+    progress: str | None = None
     key_name: str = "market"
     carry: Sequence[tuple[str, str]] = ()
     labelled: bool = False
@@ -133,6 +135,16 @@ class ScoringJob:
             F.col("text").alias("value"),
         )
 
+    def finished(self, decoded: DataFrame, batch_id: int) -> DataFrame:
+        """The ranges of offsets that a micro-batch read, with the present time."""
+        return position_ranges(decoded).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            "partition",
+            F.col("first").alias("first_offset"),
+            F.col("last").alias("last_offset"),
+            F.current_timestamp().alias("processed_at"),
+        )
+
     # -- running ------------------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int, taken: TakenPositions | None = None) -> None:
@@ -157,6 +169,8 @@ class ScoringJob:
                 write_batch(self.skipped(batch), self.quarantine, batch_id)
             if taken:
                 taken.take(batch, batch_id)
+            if self.progress:
+                write_batch(self.finished(batch, batch_id), self.progress, batch_id)
         finally:
             batch.unpersist()
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast.operators.requests import complete, decode_requests
-from pricecast.plans import listings, operations, uploads
+from pricecast.plans import listings, operations, streams, uploads
 from pricecast.plans.catalog import LISTING_FEATURES
 
 
@@ -117,3 +117,14 @@ def test_every_uploaded_line_is_read_with_its_types(spark, uploaded):
     }
     assert json.loads(rows["f.csv", 2].record) == {"Lot_Size_1": 5, "Lot_Size_2": "x"}
     assert rows["f.csv", 2].status == "collision"
+
+
+def test_latency_of_a_run_comes_from_its_own_log(spark, tables, tmp_path):
+    requests = spark.read.parquet(f"{tables}/listing_requests.parquet")
+    requests.repartition(2, "partition").write.parquet(f"{tmp_path}/listing_requests.parquet")
+    job = streams.listing_scoring_job(spark, tables, f"{tmp_path}/job")
+    job.start(spark, f"{tmp_path}/listing_requests.parquet", f"{tmp_path}/ck", max_per_trigger=1).awaitTermination()
+    spark.read.parquet(f"{job.progress}/*").write.parquet(f"{tmp_path}/scoring_progress.parquet")
+    found = operations.stream_latency(spark, str(tmp_path)).collect()
+    assert sum(r.n_read for r in found) == requests.select("partition", "offset").distinct().count()
+    assert sum(r.n_scored for r in found) == spark.read.parquet(f"{job.sink}/*").count()
