@@ -13,8 +13,10 @@ _BLOCKS = frozenset(
 )
 #: Elements whose text is never shown as text of the page.
 _HIDDEN = frozenset(
-    "script style title noscript template textarea select button svg math iframe object canvas audio video".split()
+    "script style title noscript template textarea select button svg iframe object canvas audio video".split()
 )
+#: Hidden elements that hold plain text, so that only their own end tag ends them.
+_PLAIN = frozenset("script style title textarea iframe".split())
 #: A start tag ends an open element of these kinds, up to the given container.
 _ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -73,7 +75,7 @@ class _Builder(HTMLParser):
         if self.hidden:
             if tag == "body":
                 self.hidden.clear()
-            elif tag == self.hidden[-1]:
+            elif tag == self.hidden[-1] or (self.hidden[-1] not in _PLAIN and tag in _BLOCKS | _HIDDEN and tag != "hr"):
                 self.hidden.append(tag)
             return
         if tag in _HIDDEN:
@@ -108,7 +110,17 @@ class _Builder(HTMLParser):
         if self.hidden:
             if tag == self.hidden[-1]:
                 self.hidden.pop()
-        elif tag == "a":
+                return
+            if self.hidden[-1] in _PLAIN:
+                return
+            if tag in self.hidden:
+                while self.hidden.pop() != tag:
+                    pass
+                return
+            if all(tag != name for name, _ in self.open):
+                return
+            self.hidden.clear()  # an element around the hidden one ends, and so do both
+        if tag == "a":
             self.links = 0
         elif tag in _BLOCKS:
             self.end_run()

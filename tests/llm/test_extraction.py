@@ -53,3 +53,13 @@ def test_articles_of_all_pages_are_whole(spark, sf001):
         blocks = [" ".join(html.unescape(re.sub("<[^>]*>", "", b)).split()) for b in re.split("</?(?:p|h1)>", article)]
         assert row.text == "\n".join(b for b in blocks if b)
         assert row.n_chars == len(row.text)
+
+
+@pytest.mark.parametrize("tag", ["button", "select", "object", "canvas", "svg"])
+def test_an_unclosed_hidden_element_ends_with_the_one_around_it(tag):
+    def texts(page):
+        return [n.text for n in parse_page(page) if n.text]
+
+    assert texts(f"<div><{tag}>Menu</div><article>Story</article>") == ["Story"]
+    assert texts(f"<div><{tag}><div>Menu</div>more</{tag}>Story</div>") == ["Story"]
+    assert texts("<p>Let <math><mi>x</mi></math> be") == ["Let x be"]
