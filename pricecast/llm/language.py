@@ -17,12 +17,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm.text import fold, smallest_by_hash
+from pricecast.llm.text import fold
 from pricecast.sources.tables import read_table
 
 UNDETERMINED = "und"
 #: Labelled texts that the model is trained on, at most.
 TRAINING_ROWS = 8_000
+#: Of these, rows that each language gets before the others are dealt out by size, if it has them.
+LEAST_ROWS = 200
 #: Code points of the random passage that stands for a training text, at most.
 PASSAGE = 4_000
 #: Gradient steps, the same number whatever the sample's size.
@@ -178,14 +180,36 @@ def fit_language(texts: Sequence[str], languages: Sequence[str], seed: int = 1)
     return model
 
 
+def _chosen_rows(labelled: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` of (``doc_id``, ``lang``), by size of the language but with some of each.
+
+    Within a language, those with the smallest hash of the id are taken.
+    """
+    sizes = labelled.groupBy("lang").count().toPandas().set_index("lang")["count"]
+    least = sizes.clip(upper=min(LEAST_ROWS, rows // max(2 * len(sizes), 1)))
+    others = sizes - least
+    wanted = least + (others * min(1.0, (rows - least.sum()) / max(others.sum(), 1))).astype(int)
+    wanted = wanted[wanted > 0]
+    # The hash first cuts each language down to about what is wanted of it.
+    below = (np.minimum(1.0, 1.1 * (wanted + 100) / sizes[wanted.index]) * (1 << 40)).astype("int64")
+    limits = labelled.sparkSession.createDataFrame(list(zip(below.index, below.tolist())), "lang string, _below bigint")
+    hashed = labelled.withColumn("_hash", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)))
+    near = hashed.join(F.broadcast(limits), "lang").filter("_hash < _below").select("doc_id", "lang", "_hash").toPandas()
+    near = near.sort_values(["_hash", "doc_id", "lang"])
+    taken = near[near.groupby("lang").cumcount() < near["lang"].map(wanted)]
+    return labelled.sparkSession.createDataFrame(
+        list(zip(taken["doc_id"].tolist(), taken["lang"].tolist())), labelled.schema
+    )
+
+
 def fit_on_documents(documents: DataFrame, rows: int = TRAINING_ROWS, seed: int = 1) -> LanguageModel:
     """Train on at most ``rows`` rows of (``doc_id``, ``text``, ``lang``) with a language.
 
-    The rows are chosen by a hash of the id; each is stood for by a random
+    The rows are chosen by language and a hash of the id; each is stood for by a random
     passage, which bounds what reaches the driver.
     """
     usable = documents.filter("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
-    chosen = smallest_by_hash(usable.select("doc_id", "lang"), "doc_id", rows)
+    chosen = _chosen_rows(usable.select("doc_id", "lang"), rows)
     start = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1)
     sample = (
         usable.select("doc_id", F.substring("text", start.cast("int") + 1, F.lit(PASSAGE)).alias("text"))

@@ -26,3 +26,10 @@ def test_odd_texts(spark):
     nothing = language.fit_language([], [])
     assert nothing.predict(["abc"], language.Subwords())[0] == ["und"]
     assert language.with_language(table.limit(0), model).count() == 0
+
+
+def test_rare_languages_are_in_the_training_rows(spark):
+    labelled = spark.range(60_000).selectExpr("id AS doc_id", "CASE WHEN id % 1000 = 0 THEN 'rare' WHEN id % 3 = 0 THEN 'b' ELSE 'a' END AS lang")
+    found = dict(map(tuple, language._chosen_rows(labelled, 3_000).groupBy("lang").count().collect()))
+    assert found["rare"] == 60 and sum(found.values()) in range(2_990, 3_001) and found["a"] > 1.7 * found["b"]
+    assert language._chosen_rows(labelled.limit(0), 10).count() == 0
