@@ -41,10 +41,18 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates.
 
-    Repeated rows count once; a row without id is dropped only if it repeats another.
+    Repeated rows count once.  Rows are told apart by their contents, so that
+    different ones may share an id or have none; those without come last.
     """
-    copies = simhash.near_duplicate_groups(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
+    names = [F.col(f"`{c}`") for c in docs.columns]
+    row = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64(*names, *[c.isNull() for c in names]).alias("contents"),
+    )
+    groups = simhash.near_duplicate_groups(docs.select(row.alias("doc_id"), "text"))
+    first = groups.select(F.col("component_id").alias("row")).distinct()
+    return _beside(docs, row.alias("row")).join(first, "row", "left_semi").select("document.*").distinct()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,3 +32,11 @@ def test_the_whole_run(spark, sf0001):
     assert corpus.columns == ["doc_id", "lang", "source", "tokens"] and corpus.count() > 100
     toxic = toxicity.score_toxicity(spark, sf0001).filter("predicted = 1").select("doc_id")
     assert corpus.join(toxic, "doc_id").count() == 0
+
+
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    story, other = " ".join(f"word{i}" for i in range(300)), " ".join(f"thing{i * 7}" for i in range(300))
+    rows = [(1, story), (2, story), (2, other), (None, story), (None, "a b c d " * 50), (None, "a b c d  " * 50)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text[:5]) for r in kept) == [(0, "a b c"), (1, "word0"), (2, "thing")]
