@@ -9,6 +9,7 @@ a live topic by starting them without ``available_now``.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ from pricecast.streaming import summaries
 from pricecast.streaming.monitors import RecentState, start_monitor
 from pricecast.streaming.scoring import ScoringJob, read_sink
 
+#: Census requests from this time on are followed as a stream.
+TAKE_OVER_AT = datetime(2026, 5, 1, tzinfo=timezone.utc)
+
 CENSUS_CARRY = (("id", "bigint"), ("actual_price", "double"))
 RESULT_FIELDS = (
     ("id", "bigint"),
@@ -67,7 +71,7 @@ def listing_scoring_job(spark: SparkSession, tables_dir: str, folder: str, on_in
     )
 
 
-def census_scoring_job(spark: SparkSession, tables_dir: str, folder: str) -> ScoringJob:
+def census_scoring_job(spark: SparkSession, tables_dir: str, folder: str, **options) -> ScoringJob:
     return ScoringJob(
         model=census_model(spark, tables_dir),
         sink=f"{folder}/sink",
@@ -77,6 +81,7 @@ def census_scoring_job(spark: SparkSession, tables_dir: str, folder: str) -> Sco
         labelled=True,
         topic="price-results",
         non_negative=CENSUS_NON_NEGATIVE,
+        **options,
     )
 
 
@@ -116,6 +121,19 @@ def score_census_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return census_results(read_sink(spark, job.sink))
 
 
+def take_over_census_topic(spark: SparkSession, tables_dir: str, start: datetime = TAKE_OVER_AT) -> DataFrame:
+    """Score the census topic's backlog in one batch and follow what came since ``start`` as a stream.
+
+    Returns the results of both from their one result topic; ``source`` tells them apart.
+    """
+    folder = _run_dir(spark, "take-over-census")
+    job = census_scoring_job(spark, tables_dir, folder, tell_source=True)
+    _await(job.take_over(spark, table_path(tables_dir, "census_requests"), f"{folder}/checkpoint", start))
+    fields = (("source", "string"), *RESULT_FIELDS)
+    results = decode_json(read_sink(spark, job.sink), fields, keep=["partition", "offset"], object_flag=None)
+    return results.select("partition", "offset", *[name for name, _ in fields])
+
+
 def replay_census_streaming_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the census streaming set to a topic, score it as a stream, collect the results."""
     folder = _run_dir(spark, "replay-census")

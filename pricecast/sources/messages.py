@@ -13,13 +13,16 @@ new offsets and are separate records.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricecast.session import is_file
+from pricecast.sources.offsets import Start, is_reached, kept_offsets, start_offsets
 
 #: Arrival order of records: create time, then partition, then offset.
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -58,17 +61,26 @@ def distinct_records(df: DataFrame) -> DataFrame:
 def kafka_options(
     servers: str,
     topic: str,
-    starting: str = "latest",
+    starting: Start = "latest",
     max_per_trigger: int | None = None,
     fail_on_data_loss: bool = True,
 ) -> dict[str, str]:
-    """Options of Spark's Kafka source for one topic."""
+    """Options of Spark's Kafka source for one topic.
+
+    Offsets have to name every partition that the topic has.
+    """
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
-        "startingOffsets": starting,
         "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
+    if isinstance(starting, datetime):
+        opts["startingTimestamp"] = str(int(starting.timestamp() * 1000))
+        opts["startingOffsetsByTimestampStrategy"] = "latest"
+    elif isinstance(starting, Mapping):
+        opts["startingOffsets"] = json.dumps({topic: {str(p): o for p, o in starting.items()}})
+    else:
+        opts["startingOffsets"] = starting
     if max_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_per_trigger))
     return opts
@@ -80,15 +92,18 @@ def read_messages(
     *,
     stream: bool = False,
     kafka_servers: str | None = None,
-    starting: str = "earliest",
+    starting: Start = "earliest",
     max_per_trigger: int | None = None,
     fail_on_data_loss: bool = True,
+    checkpoint: str | None = None,
 ) -> DataFrame:
-    """Read a topic as a batch or a stream.
+    """Read a topic as a batch or a stream, from ``starting`` on (see :func:`start_offsets`).
 
     With ``kafka_servers`` the ``source`` is a topic name read through Spark's
     Kafka source.  Otherwise ``source`` is a mirror folder (or file) of
-    Parquet records; ``max_per_trigger`` then caps files per micro-batch.
+    Parquet records; ``max_per_trigger`` then caps files per micro-batch, and
+    the offsets that a stream starts at are kept in its ``checkpoint`` folder,
+    so that it starts there again after a stop, whatever has arrived since.
     """
     if kafka_servers:
         opts = kafka_options(kafka_servers, source, starting, max_per_trigger, fail_on_data_loss)
@@ -97,12 +112,18 @@ def read_messages(
             opts.pop("maxOffsetsPerTrigger", None)
             opts["endingOffsets"] = "latest"
         return reader.format("kafka").options(**opts).load()
+    landed = spark.read.schema(MESSAGE_SCHEMA)
+    find = lambda: start_offsets(landed.parquet(source), starting)
+    kept = stream and checkpoint and starting != "earliest"
+    offsets = kept_offsets(spark, f"{checkpoint}/start", find) if kept else find() if starting != "earliest" else {}
     if stream:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_per_trigger))
-        return reader.parquet(_stream_path(spark, source))
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(source)
+        records = reader.parquet(_stream_path(spark, source))
+    else:
+        records = landed.parquet(source)
+    return records.filter(is_reached(offsets)) if offsets else records
 
 
 def _stream_path(spark: SparkSession, source: str) -> str:

@@ -16,11 +16,16 @@ from pricecast.session import list_dir, path_exists
 _PREFIX = "batch="
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{int(batch_id):012d}"
+#: The batch of what a topic held before its stream began.
+BACKLOG = "backlog"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
+def batch_folder(root: str, batch_id: int | str) -> str:
+    """A micro-batch's folder, or that of a batch with a name of its own."""
+    return f"{root.rstrip('/')}/{_PREFIX}{batch_id if isinstance(batch_id, str) else format(int(batch_id), '012d')}"
+
+
+def write_batch(df: DataFrame, root: str, batch_id: int | str, fmt: str = "parquet") -> None:
     """Write one micro-batch's output, replacing an earlier attempt of the same batch."""
     df.write.mode("overwrite").format(fmt).save(batch_folder(root, batch_id))
 

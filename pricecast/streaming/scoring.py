@@ -10,7 +10,7 @@ so a record counts however late it arrives.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -28,8 +28,10 @@ from pricecast.operators.requests import (
     first_missing_reason,
     validation_reasons,
 )
-from pricecast.sources.messages import MESSAGE_SCHEMA, RECORD_KEY, distinct_records, read_messages
-from pricecast.streaming.batches import write_batch
+from pricecast.session import path_exists
+from pricecast.sources.messages import MESSAGE_SCHEMA, distinct_records, read_messages
+from pricecast.sources.offsets import Start, is_reached, kept_offsets, start_offsets
+from pricecast.streaming.batches import BACKLOG, batch_folder, read_batches, write_batch
 from pricecast.streaming.positions import TakenPositions, position_ranges
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -51,7 +53,10 @@ class ScoringJob:
     fields decoded and written through (for instance an id and a label).
     ``labelled`` adds ``predicted_price``, ``error`` and ``error_percentage``
     against ``actual_price`` instead of a plain ``prediction``.  ``progress``
-    is a folder for the log of finished micro-batches.
+    is a folder for the log of finished micro-batches.  ``tell_source`` adds
+    to each message whether the stream or a batch over its backlog wrote it.
+    Every message names the ``partition`` and ``offset`` of its record, so that
+    readers can tell results that were written again.
     """
 
     model: PipelineModel
@@ -64,6 +69,7 @@ class ScoringJob:
     on_invalid: str = "skip"
     topic: str = "predictions"
     non_negative: Sequence[str] | None = None
+    tell_source: bool = False
     features: list[str] = field(init=False)
 
     def __post_init__(self) -> None:
@@ -102,12 +108,11 @@ class ScoringJob:
             error_percentage(actual, predicted).alias("error_percentage"),
         )
 
-    def messages(self, rows: DataFrame) -> DataFrame:
+    def messages(self, rows: DataFrame, source: str = "stream") -> DataFrame:
         """Output rows as topic records: the key, and one JSON value per row."""
-        if self.labelled:
-            fields = [c for c in rows.columns if c not in ("partition", "offset", "timestamp", self.key_name)]
-        else:
-            fields = list(rows.columns)
+        if self.tell_source:
+            rows = rows.withColumn("source", F.lit(source))
+        fields = [c for c in rows.columns if not self.labelled or c not in ("timestamp", self.key_name)]
         doubles = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.DoubleType)]
         return rows.select(
             F.col(self.key_name).cast("binary").alias("key"),
@@ -181,7 +186,7 @@ class ScoringJob:
         checkpoint: str,
         *,
         kafka_servers: str | None = None,
-        starting: str = "earliest",
+        starting: Start = "earliest",
         fail_on_data_loss: bool = True,
         max_per_trigger: int | None = None,
         available_now: bool = True,
@@ -190,6 +195,9 @@ class ScoringJob:
     ) -> StreamingQuery:
         """Start the streaming query; it resumes from ``checkpoint`` when one exists.
 
+        The first time it reads from ``starting`` on: ``earliest``, ``latest``, a
+        time, or an offset for each partition.
+
         Copies of a record are dropped for a mirror folder and not for Kafka,
         where no two records share a position; ``dedupe`` overrules that.
         """
@@ -201,6 +209,7 @@ class ScoringJob:
             starting=starting,
             max_per_trigger=max_per_trigger,
             fail_on_data_loss=fail_on_data_loss,
+            checkpoint=checkpoint,
         )
         dedupe = kafka_servers is None if dedupe is None else dedupe
         taken = TakenPositions(f"{checkpoint}/positions") if dedupe else None
@@ -213,6 +222,42 @@ class ScoringJob:
             writer = writer.trigger(availableNow=True)
         return writer.start()
 
+    def score_backlog(
+        self, spark: SparkSession, source: str, upto: Mapping[int, int], kafka_servers: str | None = None
+    ) -> None:
+        """Score in one batch, into the same sink, what lies before each partition's offset in ``upto``.
+
+        Partitions that aren't named have no backlog.  A backlog that is written is
+        not scored again.
+        """
+        if path_exists(spark, f"{batch_folder(self.sink, BACKLOG)}/_SUCCESS"):
+            return
+        older = read_messages(spark, source, kafka_servers=kafka_servers).filter(~is_reached(upto))
+        decoded = self.decode(older).persist()
+        try:
+            if self.quarantine:
+                write_batch(self.skipped(decoded), self.quarantine, BACKLOG)
+            write_batch(self.messages(self.output_rows(decoded), BACKLOG), self.sink, BACKLOG)
+        finally:
+            decoded.unpersist()
+
+    def take_over(
+        self, spark: SparkSession, source: str, checkpoint: str, start: Start, *, kafka_servers: str | None = None, **options
+    ) -> StreamingQuery:
+        """Follow a topic from ``start`` on as a stream, and score everything before it in one batch.
+
+        Both write to the same sink, and each record belongs to exactly one of them.
+        The stream is started first, so new requests don't wait for the backlog.
+        Called again after a stop, it carries on with what is left of either.
+        ``options`` are those of :meth:`start`.
+        """
+        find = lambda: start_offsets(read_messages(spark, source, kafka_servers=kafka_servers), start)
+        offsets = kept_offsets(spark, f"{checkpoint}/start", find)
+        starting = offsets or "earliest"
+        query = self.start(spark, source, checkpoint, kafka_servers=kafka_servers, starting=starting, **options)
+        self.score_backlog(spark, source, offsets, kafka_servers)
+        return query
+
 
 def score_stream(
     messages: DataFrame,
@@ -250,6 +295,4 @@ def score_stream(
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     """The records a scoring job wrote to a mirror folder, as topic records."""
-    from pricecast.streaming.batches import read_batches
-
     return read_batches(spark, sink, MESSAGE_SCHEMA)
