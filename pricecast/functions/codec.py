@@ -84,10 +84,13 @@ def decode_json(
     # non-object or an object with one badly typed field; the key listing
     # (and, for texts holding NaN tokens, a generic map parse) tells them apart.
     # The parser stops at the end of the first value: the text is that one value
-    # only if, put into a list with a 0 after it, it makes a list of two.
+    # only if, put into a list with a 0 after it, it makes a list of two.  A text that
+    # closes this list itself does not also fit into an object with a field after it.
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"w":0}')), "w int")["w"] == 0
     one_value = F.size(
         F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
     ) == 2
+    one_value &= F.when(text.contains("]"), inside).otherwise(True)
     is_object = parsed.isNotNull() & F.coalesce(one_value, F.lit(False)) & (
         F.col(f"{_PARSED}.{CORRUPT}").isNull()
         | F.json_object_keys(text).isNotNull()

@@ -81,17 +81,18 @@ def forest(
     )
 
 
-#: Partitions that the training rows are dealt into, whatever the cluster.
-FIT_PARTITIONS = 32
+#: Training rows of one partition, and the least number of partitions.
+FIT_ROWS, FIT_PARTITIONS = 50_000, 8
 
 
-def deal_out(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Rows in ``partitions`` parts by their values, in a fixed order within each.
+def deal_out(df: DataFrame, part_rows: int = FIT_ROWS) -> DataFrame:
+    """Rows in parts of about ``part_rows`` by their values, in a fixed order within each.
 
-    A forest draws its samples partition by partition, so this makes the
-    fitted model depend on the rows alone, not on the number of cores or on
-    how the input is stored.
+    A forest draws its samples partition by partition.  The number of parts
+    follows the number of rows, so the fitted model depends on the rows alone,
+    not on the number of cores or on how the input is stored.
     """
+    partitions = max(FIT_PARTITIONS, -(-df.count() // part_rows))
     return df.repartition(partitions, *df.columns).sortWithinPartitions(*df.columns)
 
 

@@ -90,12 +90,12 @@ class ScoringJob:
         decoded = decoded.withColumn("text", F.when(~complete(self.features), F.col("text")))
         return decoded if messages.isStreaming else distinct_records(decoded)
 
-    def output_rows(self, decoded: DataFrame) -> DataFrame:
-        """Scored rows of the complete records, as flat columns."""
+    def output_rows(self, decoded: DataFrame, model: PipelineModel | None = None) -> DataFrame:
+        """Scored rows of the complete records, as flat columns; ``model`` stands in for the job's own."""
         ok = decoded.filter(complete(self.features))
         base = ["partition", "offset", "timestamp", self.key_name]
         carried = [name for name, _ in self.carry]
-        scored = score(self.model, ok, keep=[*base, *self.features, *carried])
+        scored = score(model or self.model, ok, keep=[*base, *self.features, *carried])
         if not self.labelled:
             return scored
         actual, predicted = F.col("actual_price"), F.col("prediction")

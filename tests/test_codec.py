@@ -26,6 +26,10 @@ CASES = [
     ('{"a": 1} trailing', False, (None, None, None)),
     ('{"a": 1}{"a": 2}', False, (None, None, None)),
     ('{"a": 1}]', False, (None, None, None)),
+    ('{"a": 1}, 5]', False, (None, None, None)),
+    ('{"a": 1}, 5], {"b": 2}', False, (None, None, None)),
+    ('{"a": 1}, "w": 0}', False, (None, None, None)),
+    ('{"a": 1, "c": [{"w": 2}, 3]}', True, (1.0, None, None)),
     ("{'a': 1}", False, (None, None, None)),
     ('{"a": 1}, {"a": 2}', False, (None, None, None)),
     (' {"a": 1} ', True, (1.0, None, None)),

@@ -232,3 +232,25 @@ def test_monitor_state_stays_bounded(spark, tables, scratch):
         state.update(rows.filter(F.col("offset") % 14 == batch_id), batch_id)
     assert len(os.listdir(state.folder.removeprefix("file:"))) <= 6
     assert price_summary(spark, state).first().total == rows.count()
+
+
+def test_only_touched_buckets_are_rewritten(spark, scratch):
+    from pricecast.streaming.monitors import RecentState
+
+    state = RecentState(f"{scratch}/state", [], n=2, by=["k"], order_by=["at"], compact_every=3, buckets=8)
+    everyone, one = [f"k{i}" for i in range(40)], ["k7"]
+
+    def update(keys, batch_id):
+        state.update(spark.createDataFrame([(k, batch_id) for k in keys], "k string, at int"), batch_id)
+        return state.parts(spark)
+
+    first = update(everyone, 0)
+    assert sorted(first) == list(range(8)) and set(map(tuple, first.values())) == {(0,)}
+    (touched,) = [b for b, own in update(one, 1).items() if own == [0, 1]]
+    # The third batch merges the bucket that it touches, and no other.
+    assert update(one, 2) == first | {touched: [2]}
+    written = {n for n in os.listdir(f"{scratch}/state/batch={2:012d}/totals") if n.startswith("_bucket")}
+    assert written == {f"_bucket={touched}"}
+    totals, recent = state.current(spark)
+    assert {r.k: r.total for r in totals.collect()} == {k: 3 if k == "k7" else 1 for k in everyone}
+    assert sorted(r["at"] for r in recent.filter("k = 'k7'").collect()) == [1, 2]

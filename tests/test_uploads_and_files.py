@@ -78,3 +78,20 @@ def test_read_csv_takes_backslashes_and_doubled_quotes_as_text(spark, scratch):
         out.write('n,note,price\n3,"a ""b"", c",7\n1,"ends with \\",5\n')
     rows = read_csv(spark, path).collect()
     assert [tuple(r) for r in rows] == [(3, 'a "b", c', 7), (1, "ends with \\", 5)]
+
+
+def test_stored_rows_of_a_file_are_read_alone(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from pricecast.plans.uploads import rows_by_file
+    from pricecast.session import digest
+
+    lines = _lines(spark)
+    parsed = uploads.split_lines(lines, uploads.column_types(lines))
+    stored = rows_by_file(parsed, f"{scratch}/rows")
+    for name in ("a.csv", "c.csv"):
+        own = stored.filter(F.col("file") == digest(name))
+        expected = parsed.filter(F.col("file_name") == name)
+        assert sorted(r.cells for r in own.select("cells").collect()) == sorted(r.cells for r in expected.collect())
+        plan = own._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(file" in plan
