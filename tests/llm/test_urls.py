@@ -18,6 +18,9 @@ PAGES = [
     (13, "https://x.example.com/de/?q", ""),
     (13, "https://x.example.com/de/?q", ""),
     (14, "https://internet/", ""),
+    (15, "https://a.net", ""),  # the same page as the next, but with no path that a rule could fit
+    (16, "https://a.net/", ""),
+    (17, "https://slow.com/", "<meta http-equiv=refresh content='5; url=https://a.net/x'>"),
 ]
 VERDICTS = [
     (None, "net", "", None, "allow"),
@@ -36,6 +39,9 @@ VERDICTS = [
     (13, "x.example.com", "/de/", "example.com/de/", "block"),
     (13, "x.example.com", "/de/", "example.com/de/", "block"),
     (14, "internet", "/", None, "allow"),
+    (15, "a.net", "", None, "allow"),
+    (16, "a.net", "/", "net/", "block"),
+    (17, "slow.com", "/", None, "allow"),
 ]
 
 
@@ -56,3 +62,73 @@ def test_rules_equal_a_plain_search_on_all_pages(spark, sf001):
         host, path = host.lower(), "/" + path
         fits = [h + p for h, p, _ in urls.SITE_RULES if ("." + host).endswith("." + h) and path.startswith(p)]
         assert (row.host, row.path, row.rule) == (host, path, max(fits, key=len, default=None))
+
+
+def test_pages_are_grouped_by_address_and_shared_targets(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [
+        (9, "https://h.com/a/b/c?x=1#top", ""),
+        (8, "HTTPS://H.com/a/b/c?x=1", None),  # the same address
+        (7, "https://h.com/a/b/d", link("c?x=1")),
+        (6, "https://h.com/a/z/e", link("../b/./c?x=1#f")),
+        (5, "https://h.com/a/b/c", link("?x=1")),
+        (20, "http://h.com/a/b/c?x=1", ""),  # another scheme is another address
+        (31, "https://p.com/1", link("https://gone.com/q")),  # both name a page that isn't there
+        (30, "https://q.com/2", "<META CONTENT=\"0;URL='https://gone.com/q'\" HTTP-EQUIV=refresh>"),
+        (40, "https://r.com/", link("mailto:someone") + "<meta http-equiv=refresh content=30>"),
+        (41, "https://r.com/A", "<!-- " + link("/") + " -->"),
+        (42, "https://r.com/a", "<script>" + link("/")),
+        (50, None, link("https://r.com/")),
+        (51, None, None),
+    ]
+    table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    found = {r.page_id: r.group_id for r in urls.alias_groups(table).collect()}
+    assert found == {9: 5, 8: 5, 7: 5, 6: 5, 5: 5, 20: 20, 31: 30, 30: 30, 40: 40, 41: 41, 42: 42, 50: 50, 51: 51}
+    assert urls.alias_groups(table.limit(0)).count() == 0
+
+
+def test_groups_equal_a_plain_search_on_all_linked_pages(spark, sf001):
+    """Targets by Python's own html parser and url resolution, groups by relabelling."""
+    import re
+    from html.parser import HTMLParser
+    from urllib.parse import urldefrag, urljoin, urlsplit
+
+    def address(url):
+        parts = urlsplit(urldefrag(url)[0])
+        return parts._replace(scheme=parts.scheme.lower(), netloc=parts.netloc.lower(), path=parts.path or "/").geturl()
+
+    class Targets(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            said = {k: v or "" for k, v in attrs}
+            if tag == "link" and "canonical" in said.get("rel", "").lower().split():
+                self.found.append(said.get("href", ""))
+            refresh = re.match(r"(?i)\s*0\s*;\s*url=['\"]?([^'\"]+)", said.get("content", ""))
+            if tag == "meta" and said.get("http-equiv", "").lower() == "refresh" and refresh:
+                self.found.append(refresh[1])
+
+    table = spark.read.parquet(f"{sf001}/linked_pages.parquet")
+    near = {}
+    for page in table.collect():
+        parser = Targets()
+        parser.found = []
+        parser.feed(page.html or "")
+        own = near.setdefault(address(page.url), set())
+        own.add(page.page_id)
+        for target in parser.found:
+            own.add(address(urljoin(page.url, target)))
+    root = {}
+
+    def find(x):
+        while root.setdefault(x, x) != x:
+            x = root[x]
+        return x
+
+    for a, others in near.items():
+        for b in others:
+            root[find(a)] = find(b)
+    groups = {}
+    for page in table.select("page_id").collect():
+        groups.setdefault(find(page.page_id), []).append(page.page_id)
+    expected = {p: min(own) for own in groups.values() for p in own}
+    found = {r.page_id: r.group_id for r in urls.group_linked_pages(spark, sf001).collect()}
+    assert found == expected and len(set(found.values())) < len(found)
