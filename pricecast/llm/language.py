@@ -25,8 +25,8 @@ UNDETERMINED = "und"
 TRAINING_ROWS = 8_000
 #: Of these, rows that each language gets before the others are dealt out by size, if it has them.
 LEAST_ROWS = 200
-#: Code points of the random passage that stands for a training text, at most.
-PASSAGE = 4_000
+#: Random pieces that a training text is learned from, at most; each may be the whole text.
+MOST_PIECES = 50
 #: Gradient steps, the same number whatever the sample's size.
 STEPS = 15_000
 LEARNING_RATE = 2.0
@@ -125,19 +125,50 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
+def text_pieces(text: str, n: int, subwords: Subwords, rng: np.random.Generator) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Features of ``n`` random pieces of a text and how often each occurs.
+
+    A piece has from a few letters to the whole text, so that short texts are learned
+    as well.  Pieces without letters are left out.
+    """
+    codes, pieces = subwords.codes(text), []
+    for _ in range(n if len(codes) > 2 else 0):
+        size = int(len(codes) ** rng.uniform(0.4, 1.0)) + 3
+        at = int(rng.integers(0, max(len(codes) - size, 0) + 1))
+        counts = np.zeros(BUCKETS, np.int64)
+        # A long piece is counted part by part, which keeps memory within bounds.
+        for first in range(at, min(at + size, len(codes)), _CHUNK):
+            part = codes[max(first - max(NGRAMS) + 1, at) : min(first + _CHUNK, at + size)]
+            counts += np.bincount(subwords.buckets(part), minlength=BUCKETS)
+        features = np.flatnonzero(counts)
+        if len(features):
+            pieces.append((features.astype(np.uint16), counts[features].astype(np.uint32)))
+    return pieces
+
+
+def pieces_each(texts: int) -> int:
+    """Pieces of every text, so that all of them together are about one for each gradient step."""
+    return min(MOST_PIECES, -(-STEPS // max(texts, 1)) + 1)
+
+
 def fit_language(texts: Sequence[str], languages: Sequence[str], seed: int = 1) -> LanguageModel:
-    """Train on labelled texts; one in five is kept for the calibration.
+    """Train on labelled texts; see :func:`fit_pieces`."""
+    subwords, rng = Subwords(), np.random.default_rng(seed)
+    return fit_pieces([text_pieces(t, pieces_each(len(texts)), subwords, rng) for t in texts], languages, seed)
+
 
-    Every step takes a random piece of one text, from a few words to all of it,
-    so that short texts are learned as well.  Texts without letters teach
-    nothing; without any labelled text, every later text is undetermined.
+def fit_pieces(
+    texts: Sequence[list[tuple[np.ndarray, np.ndarray]]], languages: Sequence[str], seed: int = 1
+) -> LanguageModel:
+    """Train on the pieces of labelled texts; one text in five is kept for the calibration.
+
+    Texts without letters teach nothing; without any labelled text, every later text
+    is undetermined.
     """
     rng = np.random.default_rng(seed)
-    subwords = Subwords()
     names = sorted(set(languages))
     target = np.array([names.index(x) for x in languages], dtype=int)
-    codes = [subwords.codes(t) for t in texts]
-    usable = np.array([i for i, c in enumerate(codes) if len(c) > 2], dtype=int)
+    usable = np.array([i for i, pieces in enumerate(texts) if pieces], dtype=int)
     if not len(usable):
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
 
@@ -145,18 +176,11 @@ def fit_language(texts: Sequence[str], languages: Sequence[str], seed: int = 1)
     output = np.zeros((DIMENSIONS, len(names)), np.float32)
     bias = np.zeros(len(names), np.float32)
 
-    def passage(i: int) -> np.ndarray:
-        size = int(len(codes[i]) ** rng.uniform(0.4, 1.0)) + 3
-        at = int(rng.integers(0, max(len(codes[i]) - size, 0) + 1))
-        return subwords.buckets(codes[i][at : at + size])
-
     held, learned = usable[::5], np.setdiff1d(usable, usable[::5])
     learned = learned if len(learned) else held
     for step, i in enumerate(rng.choice(learned, STEPS)):
         rate = np.float32(LEARNING_RATE * (1 - step / STEPS))
-        features, counts = np.unique(passage(i), return_counts=True)
-        if not len(features):
-            continue
+        features, counts = texts[i][rng.integers(len(texts[i]))]
         share = (counts / counts.sum()).astype(np.float32)
         hidden = share @ embedding[features]
         error = _softmax((hidden @ output + bias)[None, :])[0]
@@ -168,8 +192,8 @@ def fit_language(texts: Sequence[str], languages: Sequence[str], seed: int = 1)
     model = LanguageModel(names, embedding @ output, bias)
     scores = []
     for i in held:
-        features = passage(i)
-        scores.append(model.bucket_scores[features].mean(axis=0) + bias if len(features) else bias)
+        features, counts = texts[i][0]
+        scores.append(counts @ model.bucket_scores[features] / counts.sum() + bias)
     scores, right = np.array(scores, dtype=float), target[held]
     grid = np.geomspace(0.05, 20, 60)
     loss = [-np.log(_softmax(scores / t)[np.arange(len(right)), right] + 1e-12).mean() for t in grid]
@@ -205,19 +229,31 @@ def _chosen_rows(labelled: DataFrame, rows: int) -> DataFrame:
 def fit_on_documents(documents: DataFrame, rows: int = TRAINING_ROWS, seed: int = 1) -> LanguageModel:
     """Train on at most ``rows`` rows of (``doc_id``, ``text``, ``lang``) with a language.
 
-    The rows are chosen by language and a hash of the id; each is stood for by a random
-    passage, which bounds what reaches the driver.
+    The rows are chosen by language and a hash of the id.  Their whole texts are cut
+    into random pieces and counted by tasks; only these counts reach the driver.
     """
     usable = documents.filter("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
     chosen = _chosen_rows(usable.select("doc_id", "lang"), rows)
-    start = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1)
-    sample = (
-        usable.select("doc_id", F.substring("text", start.cast("int") + 1, F.lit(PASSAGE)).alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .orderBy("doc_id", "lang", "text")
-        .toPandas()
-    )
-    return fit_language(sample["text"].tolist(), sample["lang"].tolist(), seed)
+    n = pieces_each(chosen.count())
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        subwords = Subwords()
+        for frame in frames:
+            found = []
+            for doc_id, lang, text in zip(frame["doc_id"], frame["lang"], frame["text"]):
+                rng = np.random.default_rng([seed, abs(int(doc_id))])
+                pieces = text_pieces(text, n, subwords, rng)
+                found.append((doc_id, lang, [f.tobytes() for f, _ in pieces], [c.tobytes() for _, c in pieces]))
+            yield pd.DataFrame(found, columns=["doc_id", "lang", "features", "counts"])
+
+    labelled = usable.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
+    counted = labelled.mapInPandas(count, "doc_id bigint, lang string, features array<binary>, counts array<binary>").toPandas()
+    counted = counted.sort_values(["doc_id", "lang"], kind="stable")
+    texts = [
+        [(np.frombuffer(f, np.uint16), np.frombuffer(c, np.uint32)) for f, c in zip(features, counts)]
+        for features, counts in zip(counted["features"], counted["counts"])
+    ]
+    return fit_pieces(texts, counted["lang"].tolist(), seed)
 
 
 def with_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -33,3 +33,25 @@ def test_rare_languages_are_in_the_training_rows(spark):
     found = dict(map(tuple, language._chosen_rows(labelled, 3_000).groupBy("lang").count().collect()))
     assert found["rare"] == 60 and sum(found.values()) in range(2_990, 3_001) and found["a"] > 1.7 * found["b"]
     assert language._chosen_rows(labelled.limit(0), 10).count() == 0
+
+
+def test_all_of_a_long_text_is_learned(spark):
+    """The telling letters come last, after a long beginning that both languages share."""
+    same = "0 1 2 lorem ipsum " * 1_000
+    rows = [(i, same + ("qu xo " if i % 2 else "fi ge ") * 3_000, "ab"[i % 2]) for i in range(40)]
+    model = language.fit_on_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert model.predict(["qu xo qu", "fi ge fi"], language.Subwords())[0] == ["b", "a"]
+
+
+def test_counts_of_a_piece_equal_plain_counting():
+    from collections import Counter
+
+    import numpy as np
+
+    subwords, text = language.Subwords(), "Ab, ba! ÄB ab"
+    whole = language.text_pieces(text, 40, subwords, np.random.default_rng(0))
+    features, counts = max(whole, key=lambda piece: piece[1].sum())
+    words = ["ab", "ba", "äb", "ab"]
+    expected = Counter(f" {w} "[i : i + n] for w in words for n in (1, 2, 3, 4) for i in range(len(w) + 3 - n))
+    del expected[" "]
+    assert counts.sum() == sum(expected.values()) and len(features) == len(expected)
