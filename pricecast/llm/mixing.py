@@ -136,7 +136,7 @@ def with_copies(documents: DataFrame, plan: DataFrame, seed: int = 1) -> DataFra
     """
     added = ["whole", "share", "last_rank", "last_id", "closing_id", "source_size", "target", "rank", "copies"]
     placed = _of_source(documents.drop(*added), plan).withColumn("rank", _rank(seed))
-    extra = F.col("rank").isNotNull() & (_up_to_last() | F.col("doc_id").eqNullSafe(F.col("closing_id")))
+    extra = F.col("rank").isNotNull() & (_up_to_last() | F.coalesce(F.col("doc_id") == F.col("closing_id"), F.lit(False)))
     copies = F.when(F.col("size") > 0, F.coalesce("whole", F.lit(0)) + extra.cast("int")).otherwise(0)
     return placed.withColumn("copies", copies).drop(*[c for c in added if c not in ("source_size", "target", "copies")])
 

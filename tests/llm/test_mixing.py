@@ -69,3 +69,13 @@ def test_empty_tables_and_unknown_sources(spark):
     plan = mixing.mixing_plan(documents, weights)
     assert {r.doc_id: r.copies for r in mixing.with_copies(documents, plan).collect()} == {1: 1, 2: 0}
     assert mixing.with_copies(documents.limit(0), mixing.mixing_plan(documents.limit(0), weights)).count() == 0
+
+
+def test_rows_without_an_id_are_not_taken_for_a_missing_closing_document(spark):
+    plan = spark.createDataFrame(
+        [("a", 1, 0.5, -1.0, None, None, 20, 10.0)],
+        "source string, whole int, share double, last_rank double, last_id bigint, closing_id bigint, "
+        "source_size bigint, target double",
+    )
+    documents = spark.createDataFrame([(None, "a", 10), (1, "a", 10)], "doc_id bigint, source string, size bigint")
+    assert [r["copies"] for r in mixing.with_copies(documents, plan).collect()] == [1, 1]
