@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricecast.llm import bpe, language, mixing, simhash, toxicity
 from pricecast.llm.text import word_count
-from pricecast.session import reliable_checkpoint, work_path
+from pricecast.session import delete_folder, reliable_checkpoint, work_path
 from pricecast.sources.tables import read_table
 
 
@@ -83,7 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the tokenised corpus."""
     docs = read_table(spark, sf_dir, "documents")
     folder = work_path(spark, "corpus", uuid.uuid4().hex)
+    before = None
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if before:
+            delete_folder(spark, f"{folder}/{before}")
+        before = name
     return docs
