@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm.text import words
+from pricecast.llm.text import joined_words, shingle_bounds
 from pricecast.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -34,15 +34,10 @@ def shingle_weights(text: str | None, size: int = SHINGLE_WORDS) -> tuple[np.nda
 
     A text with fewer words is one shingle; one without words has none.
     """
-    found = words(text)
-    if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    joined = " ".join(found).encode("utf-8")
-    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
-    starts = [0, *(spaces + 1).tolist()]
-    ends = [*spaces.tolist(), len(joined)][min(size, len(found)) - 1 :]
+    joined = joined_words(text)
     digest = xxhash.xxh3_64_intdigest
-    return np.unique(np.array([digest(joined[a:b]) for a, b in zip(starts, ends)], np.uint64), return_counts=True)
+    hashes = [digest(joined[a:b]) for a, b in zip(*shingle_bounds(joined, size))]
+    return np.unique(np.array(hashes, np.uint64), return_counts=True)
 
 
 @dataclass
@@ -65,6 +60,11 @@ class _Draw:
         return np.where(np.isinf(self.value), np.uint16(0), digest)
 
 
+#: Terms and how often each occurs; terms drawn for and what they gave.
+Weights = tuple[np.ndarray, np.ndarray]
+Head = tuple[np.ndarray, _Draw]
+
+
 class WeightedSampler:
     """Draws fingerprints of weighted terms."""
 
@@ -115,14 +115,38 @@ class WeightedSampler:
         """One 16-bit digest per component; all 0 for no terms, never 0 otherwise."""
         return self._least(terms, weights).digests()
 
-    def sample_both(self, a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]):
-        """The fingerprints of two texts that share terms; those of equal weight are drawn for once."""
-        _, in_a, in_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-        equal = a[1][in_a] == b[1][in_b]
-        in_a, in_b = in_a[equal], in_b[equal]
-        both = self._least(a[0][in_a], a[1][in_a])
-        rest = [self._least(np.delete(t, i), np.delete(w, i)) for (t, w), i in ((a, in_a), (b, in_b))]
-        return tuple(both.least(r).digests() for r in rest)
+    def nothing(self) -> _Draw:
+        """The draw from no terms."""
+        return self._least(np.zeros(0, np.uint64), np.zeros(0, np.int64))
+
+    def sample_edit(self, own: Weights, changed: Weights, following: Weights, head: Head) -> tuple[np.ndarray, np.ndarray, Head]:
+        """The fingerprints of a text and of its edited copy, whose new ending comes from the ``following`` text.
+
+        Terms that several of the texts have at equal weight are drawn for once.
+        ``head`` is what was drawn before for terms at the text's beginning; the same
+        is returned for the following text.
+        """
+        _, in_own, in_changed = np.intersect1d(own[0], changed[0], assume_unique=True, return_indices=True)
+        equal = own[1][in_own] == changed[1][in_changed]
+        kept, new = np.zeros(len(own[0]), bool), np.ones(len(changed[0]), bool)
+        kept[in_own[equal]], new[in_changed[equal]] = True, False
+        drawn = np.isin(own[0], head[0], assume_unique=True)
+
+        def least(weights: Weights, chosen: np.ndarray) -> _Draw:
+            return self._least(weights[0][chosen], weights[1][chosen])
+
+        both = least(own, kept & ~drawn)
+        print_own = both.least(head[1]).least(least(own, ~kept & ~drawn))
+        # A term that the edit took away only matters where it had been drawn.
+        lost = own[0][drawn & ~kept]
+        still = least(own, kept & drawn) if np.isin(head[1].term, lost).any() else head[1]
+        fresh = changed[0][new], changed[1][new]
+        _, in_fresh, in_following = np.intersect1d(fresh[0], following[0], assume_unique=True, return_indices=True)
+        again = np.zeros(len(fresh[0]), bool)
+        again[in_fresh[fresh[1][in_fresh] == following[1][in_following]]] = True
+        next_head = fresh[0][again], least(fresh, again)
+        print_changed = both.least(still).least(next_head[1]).least(least(fresh, ~again))
+        return print_own.digests(), print_changed.digests(), next_head
 
     def fingerprint(self, text: str | None) -> np.ndarray:
         return self.sample(*shingle_weights(text))
@@ -173,8 +197,10 @@ def _probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """
     sampler = WeightedSampler()
     columns = [c.split()[0] for c in _PROBE_COLUMNS.split(", ")]
+    none = np.zeros(0, np.uint64), sampler.nothing()
     before: tuple | None = None
     waiting: tuple | None = None
+    head: Head = none
     rows: list[tuple] = []
 
     def finish(following: np.ndarray) -> None:
@@ -184,23 +210,25 @@ def _probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for cut, last, doc_id, text in zip(frame["cut"], frame["last"], frame["doc_id"], frame["text"]):
             text = text or ""
+            weights = shingle_weights(text)
             if before is not None and before[0] == cut and not before[1]:
-                _, _, previous_id, previous = before
+                _, _, previous_id, previous, known = before
                 changed = edited(previous, text)
-                own, of_changed = sampler.sample_both(shingle_weights(previous), shingle_weights(changed))
+                own, of_changed, head = sampler.sample_edit(known, shingle_weights(changed), weights, head)
                 if waiting:
                     finish(own)
                 digest = hashlib.sha256(changed.encode("utf-8")).hexdigest()
                 fields = (previous_id, len(previous), digest, as_text(own), as_text(of_changed), likeness(own, of_changed))
                 waiting = (fields, own)
-            elif waiting:
-                finish(sampler.fingerprint(before[3]))
-                waiting = None
-            before = (cut, last, doc_id, text)
+            else:
+                if waiting:
+                    finish(sampler.sample(*before[4]))
+                waiting, head = None, none
+            before = (cut, last, doc_id, text, weights)
         yield _probe_frame(rows, columns)
         rows = []
     if waiting:
-        finish(sampler.fingerprint(before[3]))
+        finish(sampler.sample(*before[4]))
         yield _probe_frame(rows, columns)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm.components import connected_components
-from pricecast.llm.text import words
+from pricecast.llm.text import joined_words, shingle_bounds
 from pricecast.operators.joins import join_on_keys
 from pricecast.session import reliable_checkpoint
 from pricecast.sources.tables import read_table
@@ -40,15 +40,11 @@ LEAF = 64
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """The SimHash of a text as a signed 64-bit integer; 0 for a text without words."""
-    found = words(text)
-    if not found:
+    joined = joined_words(text)
+    if not joined:
         return 0
-    joined = " ".join(found).encode("utf-8")
-    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
-    starts = [0, *(spaces + 1).tolist()]
-    ends = [*spaces.tolist(), len(joined)][min(shingle_words, len(found)) - 1 :]
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts, ends)], dtype=np.uint64)
+    hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(*shingle_bounds(joined, shingle_words))], np.uint64)
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
     return int(np.packbits(majority, bitorder="little").view(np.int64)[0])

@@ -9,19 +9,22 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 find_words = re.compile(WORD_PATTERN).findall
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LOWER_TABLE = str.maketrans(_UPPER, _UPPER.lower())
+
+def _lower_bytes(text: str) -> bytes:
+    # Bytes know only A-Z as upper case.
+    return text.encode("utf-8", "surrogatepass").lower()
 
 
 def ascii_lower(text: str) -> str:
     """``text`` with A-Z lower-cased and everything else unchanged."""
-    return text.lower() if text.isascii() else text.translate(_LOWER_TABLE)
+    return text.lower() if text.isascii() else _lower_bytes(text).decode("utf-8", "surrogatepass")
 
 
 def words(text: str | None) -> list[str]:
@@ -29,6 +32,20 @@ def words(text: str | None) -> list[str]:
     return find_words(ascii_lower(text)) if text else []
 
 
+def joined_words(text: str | None) -> bytes:
+    """The lower-cased words of a text in UTF-8, parted by single spaces."""
+    return b" ".join(_lower_bytes(text).split()) if text else b""
+
+
+def shingle_bounds(joined: bytes, size: int) -> tuple[list[int], list[int]]:
+    """Where every run of ``size`` words begins and ends; fewer words are one run, none are none."""
+    if not joined:
+        return [], []
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    ends = [*spaces.tolist(), len(joined)]
+    return [0, *(spaces + 1).tolist()], ends[min(size, len(ends)) - 1 :]
+
+
 def word_count(text: Column) -> Column:
     """The number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")

@@ -52,3 +52,17 @@ def test_repeated_null_and_missing_rows(spark):
     assert fp.probe_edits(documents.limit(1)).first().near_next == 1.0
     same = fp.with_fingerprint(documents).collect()
     assert same[0].fingerprint == same[1].fingerprint != same[2].fingerprint
+
+
+def test_draws_shared_along_a_chain_of_edits_change_nothing():
+    """Few different words, so that edits often take away or repeat what was drawn before."""
+    rng = np.random.default_rng(2)
+    words = np.array(["ab", "c", "def", "gh"])
+    texts = [" ".join(words[rng.integers(0, len(words), n)]) for n in rng.integers(0, 60, 300)]
+    sampler = fp.WeightedSampler()
+    head = np.zeros(0, np.uint64), sampler.nothing()
+    for text, following in zip(texts, texts[1:]):
+        changed = fp.edited(text, following)
+        own, of_changed, head = sampler.sample_edit(*map(fp.shingle_weights, (text, changed, following)), head)
+        assert (own == sampler.fingerprint(text)).all()
+        assert (of_changed == sampler.fingerprint(changed)).all()
