@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from pricecast.operators.metrics import prediction_errors, regression_metrics
 from pricecast.operators.prepare import usable
 from pricecast.operators.publish import publish_table
 from pricecast.operators.registry import ModelRegistry
+from pricecast.operators.requests import is_finite
+from pricecast.operators.similar import most_similar
 from pricecast.operators.split import random_split, split_counts as count_split
 from pricecast.plans.catalog import (
     FOREST_DEPTH,
@@ -28,7 +32,7 @@ from pricecast.plans.catalog import (
     TRAIN_BUCKETS,
 )
 from pricecast.plans.models import listing_features, listing_model, listing_sets, train_listing
-from pricecast.session import content_signature, work_path
+from pricecast.session import content_signature, reliable_checkpoint, work_path
 from pricecast.sources import files
 from pricecast.sources.messages import mirror_layout, write_messages
 from pricecast.sources.tables import read_table, table_path
@@ -200,6 +204,12 @@ def model_registry(spark: SparkSession, tables_dir: str, root: str | None = None
     )
 
 
+def latest_listings(listings: DataFrame, features: list[str]) -> DataFrame:
+    """One row per home: its id, market, ``features`` and price as of its latest listing."""
+    columns = [LISTING_ID, "market", *features, LISTING_LABEL]
+    return listings.groupBy(LISTING_ID).agg(F.max_by(F.struct(*columns), "listed_at").alias("home")).select("home.*")
+
+
 def market_bargains(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` homes of every market priced furthest below what the listing model predicts.
 
@@ -207,9 +217,7 @@ def market_bargains(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
     """
     listings = _listings(spark, tables_dir)
     features = listing_features(listings)
-    columns = [LISTING_ID, "market", *features, LISTING_LABEL]
-    homes = listings.groupBy(LISTING_ID).agg(F.max_by(F.struct(*columns), "listed_at").alias("home")).select("home.*")
-    offered = homes.filter(usable([*features, LISTING_LABEL]) & (F.col(LISTING_LABEL) > 0))
+    offered = latest_listings(listings, features).filter(usable([*features, LISTING_LABEL]) & (F.col(LISTING_LABEL) > 0))
     scored = ml.score(listing_model(spark, tables_dir), offered, keep=[LISTING_ID, "market", LISTING_LABEL])
     priced = scored.filter("prediction > 0").withColumn("discount", 1 - F.col(LISTING_LABEL) / F.col("prediction"))
     order = Window.partitionBy("market").orderBy(F.desc("discount"), LISTING_ID)
@@ -218,6 +226,40 @@ def market_bargains(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
     )
 
 
+def comparable_homes(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """For every home without a price, the ``n`` most similar priced homes of its market.
+
+    A home is described by its latest listing; it takes part when its features are
+    finite.  Differences are measured in standard deviations of the priced homes.
+    """
+    listings = _listings(spark, tables_dir)
+    features = list(LISTING_FEATURES)
+    homes = latest_listings(listings, features).select(
+        LISTING_ID, "market", *[F.col(c).cast("double").alias(c) for c in [*features, LISTING_LABEL]]
+    )
+    homes = reliable_checkpoint(homes.filter(reduce(and_, [is_finite(F.col(f)) for f in features])))
+    has_price = is_finite(F.col(LISTING_LABEL)) & (F.col(LISTING_LABEL) > 0)
+    priced = homes.filter(has_price)
+    spread = priced.agg(*[F.struct(F.stddev_pop(f), F.avg(f)).alias(f) for f in features]).first().asDict()
+    told_apart = [f for f in features if spread[f][0]]
+    found = most_similar(
+        homes.filter(~has_price),
+        priced,
+        "market",
+        LISTING_ID,
+        scales={f: spread[f][0] for f in told_apart},
+        centres={f: spread[f][1] for f in told_apart},
+        n=n,
+    )
+    return found.select(
+        LISTING_ID,
+        "rank",
+        F.col(f"match.{LISTING_ID}").alias("comparable_id"),
+        F.col(f"match.{LISTING_LABEL}").alias("comparable_price"),
+        "distance",
+    )
+
+
 def relisting_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price changes of re-listed homes: one row per listing and later listing time.
 
@@ -321,3 +363,20 @@ SELECT listing_id, market, previous_listed_at, listed_at, previous_price, house_
        CASE WHEN previous_price <> 0 THEN (house_price - previous_price) / previous_price * 100 END
          AS change_percentage
 FROM n WHERE k > 1"""
+
+
+_FINITE = " AND ".join(f"coalesce(isfinite(CAST({c} AS DOUBLE)), false)" for c in LISTING_FEATURES)
+_SPREADS = ", ".join(f"stddev_pop({c}) AS {c}" for c in LISTING_FEATURES)
+_DISTANCE = " + ".join(f"coalesce(abs(q.{c} - p.{c}) / nullif(s.{c}, 0), 0)" for c in LISTING_FEATURES)
+
+COMPARABLE_HOMES_SQL = f"""
+WITH h AS (SELECT *, coalesce(isfinite(house_price) AND house_price > 0, false) AS priced
+           FROM (SELECT * FROM listings
+                 QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY listed_at DESC) = 1)
+           WHERE {_FINITE}),
+s AS (SELECT {_SPREADS} FROM h WHERE priced),
+d AS (SELECT q.listing_id, p.listing_id AS comparable_id, p.house_price AS comparable_price, {_DISTANCE} AS distance
+      FROM h q JOIN h p ON q.market = p.market AND p.priced AND NOT q.priced CROSS JOIN s)
+SELECT listing_id, row_number() OVER (PARTITION BY listing_id ORDER BY distance, comparable_id) AS rank,
+       comparable_id, comparable_price, distance
+FROM d QUALIFY rank <= 5"""
