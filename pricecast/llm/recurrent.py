@@ -19,12 +19,26 @@ END = 0
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1.0 / (1.0 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _chosen_log_softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log-probability of the chosen row in each column; ``x`` becomes the unscaled probabilities, with their sums.
+
+    Choices lie along the first axis, so that sums run over whole rows at a time.
+    """
+    x -= x.max(axis=0)
+    found = x[chosen, np.arange(x.shape[1])]
+    np.exp(x, out=x)
+    total = x.sum(axis=0)
+    return found - np.log(total), x, total
+
+
+def _softmax_error(x: np.ndarray, total: np.ndarray, chosen: np.ndarray, n: int) -> np.ndarray:
+    x /= total
+    x[chosen, np.arange(x.shape[1])] -= 1
+    x /= n
+    return x
 
 
 class _Adam:
@@ -83,34 +97,27 @@ class RecurrentModel:
         """Natural log-probability of each token after each state; adds gradients of the mean if asked."""
         w = self.weights
         of_class, place = np.divmod(tokens, self.per_class)
-        log_class = _log_softmax(states @ w["class"] + w["class_bias"])
-        rows = np.arange(len(tokens))
-        out = log_class[rows, of_class].astype(np.float64)
+        found, x, total = _chosen_log_softmax(w["class"].T @ states.T + w["class_bias"][:, None], of_class)
+        # Tokens of one class lie together from here on.
         order = np.argsort(of_class, kind="stable")
-        sorted_class = of_class[order]
-        cuts = np.flatnonzero(np.diff(sorted_class)) + 1
-        back = None
+        ordered, place, of_class_ordered = states[order], place[order], of_class[order]
+        out, back = found.astype(np.float64)[order], None
         if gradients is not None:
-            error = np.exp(log_class)
-            error[rows, of_class] -= 1
-            error /= len(tokens)
-            gradients["class"] = states.T @ error
-            gradients["class_bias"] = error.sum(axis=0)
+            error = _softmax_error(x, total, of_class, len(tokens))
+            gradients["class"], gradients["class_bias"] = (error @ states).T, error.sum(axis=1)
             gradients["word"], gradients["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-            back = error @ w["class"].T
-        for group in np.split(order, cuts) if len(order) else []:
-            c = of_class[group[0]]
-            log_word = _log_softmax(states[group] @ w["word"][c] + w["word_bias"][c])
-            inside = np.arange(len(group))
-            out[group] += log_word[inside, place[group]]
+            back = (error.T @ w["class"].T)[order]
+        starts = np.flatnonzero(np.diff(of_class_ordered, prepend=-1)).tolist()
+        for a, b in zip(starts, [*starts[1:], len(order)]):
+            c, own, chosen = of_class_ordered[a], ordered[a:b], place[a:b]
+            found, x, total = _chosen_log_softmax(w["word"][c].T @ own.T + w["word_bias"][c][:, None], chosen)
+            out[a:b] += found
             if gradients is not None:
-                error = np.exp(log_word)
-                error[inside, place[group]] -= 1
-                error /= len(tokens)
-                gradients["word"][c] = states[group].T @ error
-                gradients["word_bias"][c] = error.sum(axis=0)
-                back[group] += error @ w["word"][c].T
-        return out, back
+                error = _softmax_error(x, total, chosen, len(tokens))
+                gradients["word"][c], gradients["word_bias"][c] = (error @ own).T, error.sum(axis=1)
+                back[a:b] += error.T @ w["word"][c].T
+        as_given = np.argsort(order)
+        return out[as_given], None if back is None else back[as_given]
 
     def score(self, documents: list[np.ndarray], window: int = 16) -> np.ndarray:
         """Natural log-probability of each token sequence as a whole.
@@ -206,22 +213,27 @@ class RecurrentModel:
         gradients: dict[str, np.ndarray] = {}
         _, back = self._log_probability(np.concatenate(before), tokens.T.reshape(-1), gradients)
         back = back.reshape(len(before), len(tokens), k)
-        into_state, into_input = np.zeros_like(self.weights["state"]), np.zeros_like(self.weights["input"])
-        later = np.zeros_like(state)
-        reads = np.empty((len(before), len(tokens), 3 * k), state.dtype)
+        update, reset, new, kept = (np.stack(part) for part in zip(*seen))
+        # What a change of the next state does to each gate's input, for all steps at once.
+        by_new = (1 - update) * (1 - new * new)
+        by_update = (np.stack(before) - new) * update * (1 - update)
+        by_reset = kept * reset * (1 - reset)
+        through = np.empty((*new.shape[:2], 3 * k), new.dtype)
+        of_new = np.empty_like(new)
+        later, to_state = np.zeros_like(state), self.weights["state"].T
         for t in range(len(before) - 1, -1, -1):
-            column, (update, reset, new, kept) = tokens[:, t], seen[t]
-            later = np.where((column == END)[:, None], np.float32(0), later)
-            of_new = later * (1 - update) * (1 - new * new)
-            of_update = later * (before[t] - new) * update * (1 - update)
-            of_reset = of_new * kept * reset * (1 - reset)
-            reads[t] = np.concatenate([of_update, of_reset, of_new], axis=1)
-            through = np.concatenate([of_update, of_reset, of_new * reset], axis=1)
-            into_state += before[t].T @ through
-            later = later * update + through @ self.weights["state"].T + back[t]
-        order = np.argsort(tokens.T.reshape(-1), kind="stable")
-        ordered = tokens.T.reshape(-1)[order]
+            later[tokens[:, t] == END] = 0
+            np.multiply(later, by_new[t], out=of_new[t])
+            np.multiply(later, by_update[t], out=through[t, :, :k])
+            np.multiply(of_new[t], by_reset[t], out=through[t, :, k : 2 * k])
+            np.multiply(of_new[t], reset[t], out=through[t, :, 2 * k :])
+            later = later * update[t] + through[t] @ to_state + back[t]
+        gradients["state"] = np.concatenate(before).T @ through.reshape(-1, 3 * k)
+        through[:, :, 2 * k :] = of_new
+        read = tokens.T.reshape(-1)
+        order = np.argsort(read, kind="stable")
+        ordered = read[order]
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
-        into_input[ordered[starts]] = np.add.reduceat(reads.reshape(-1, 3 * k)[order], starts)
-        gradients["state"], gradients["input"] = into_state, into_input
+        gradients["input"] = np.zeros_like(self.weights["input"])
+        gradients["input"][ordered[starts]] = np.add.reduceat(through.reshape(-1, 3 * k)[order], starts)
         return gradients, state

@@ -17,6 +17,7 @@ from __future__ import annotations
 import copy
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -24,14 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm.recurrent import END, RecurrentModel
-from pricecast.llm.text import fold, smallest_by_hash, words
+from pricecast.llm.text import byte_words, fold, smallest_by_hash
 from pricecast.session import reliable_checkpoint
 from pricecast.sources.tables import read_table
 
 #: The end mark; no word holds white space.
 END_MARK = "\n"
 #: Words that the recurrent model predicts by themselves.
-VOCABULARY = 1_000
+VOCABULARY = 3_000
 #: Most frequent words whose counts travel to every task, at most.
 FREQUENT_WORDS = 100_000
 #: Texts that give the recurrent model its start, at most, each by a random passage.
@@ -45,11 +46,11 @@ _OTHER = 1
 
 def _count_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        counts: Counter[str] = Counter()
+        counts: Counter[bytes] = Counter()
         for text in frame["text"]:
-            counts.update(words(text))
-        counts[END_MARK] = len(frame)
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+            counts.update(byte_words(text))
+        counts[END_MARK.encode()] = len(frame)
+        yield pd.DataFrame({"word": [w.decode() for w in counts], "n": list(counts.values())})
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -71,11 +72,14 @@ def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
     return above.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
 
 
-def _numbers(text: str | None, number: dict[str, int]) -> np.ndarray:
-    return np.array([*(number.get(w, _OTHER) for w in words(text)), END])
+def _numbers(text: str | None, number: dict[bytes, int]) -> np.ndarray:
+    found = byte_words(text)
+    numbers = np.full(len(found) + 1, END)
+    numbers[:-1] = np.fromiter(map(number.get, found, repeat(_OTHER)), np.int64, len(found))
+    return numbers
 
 
-def _blocks(frames: Iterator[pd.DataFrame], number: dict[str, int]) -> Iterator[np.ndarray]:
+def _blocks(frames: Iterator[pd.DataFrame], number: dict[bytes, int]) -> Iterator[np.ndarray]:
     held, size = [], 0
     for frame in frames:
         for text in frame["text"]:
@@ -88,7 +92,7 @@ def _blocks(frames: Iterator[pd.DataFrame], number: dict[str, int]) -> Iterator[
         yield np.concatenate(held)
 
 
-def _learn_from_all(model: RecurrentModel, texts: DataFrame, number: dict[str, int]) -> None:
+def _learn_from_all(model: RecurrentModel, texts: DataFrame, number: dict[bytes, int]) -> None:
     """Let a copy of the model read all texts of each partition, and take the mean of the copies."""
 
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,37 +104,43 @@ def _learn_from_all(model: RecurrentModel, texts: DataFrame, number: dict[str, i
     model.take_mean(copies.rdd.map(lambda row: np.frombuffer(row.learned)).treeReduce(np.add))
 
 
-def _score_batches(model: RecurrentModel, frequent: dict[str, tuple[int, float]], other_total: float):
-    """Rows of partial sums per document: one for its known parts, one for each rare word.
+def _score_batches(model: RecurrentModel, frequent: dict[bytes, int], numbers: np.ndarray, logs: np.ndarray, other_total: float):
+    """Rows of partial sums per document: one for its known parts, one for each different rare word.
 
-    The first row's word starts with a space, so it meets no word in the join.
+    ``frequent`` gives a word's place in ``numbers`` and ``logs``, whose last entry is for all
+    rare words.  The first row's word starts with a space, so it meets no word in the join.
     """
+    end = frequent.get(END_MARK.encode(), -1)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unseen = (_OTHER, 0.0)
         for frame in frames:
-            sequences, first, rare_words, rare_rows = [], [], [], []
+            sequences, first, rare_words, rare_counts, rare_rows = [], [], [], [], []
             for row, text in zip(frame["row"], frame["text"]):
-                found = [*words(text), END_MARK]
-                known = [frequent.get(w, unseen) for w in found]
-                rare = [w for w, k in zip(found, known) if k is unseen]
-                numbers = np.array([k[0] for k in known], dtype=np.int64)
-                logs = np.array([k[1] for k in known])
-                others = numbers == _OTHER
-                sequences.append(numbers)
-                first.append((len(found), len(found) - len(rare), logs.sum(), logs[others].sum() - others.sum() * other_total))
+                found = [*byte_words(text), END_MARK.encode()]
+                places = np.fromiter(map(frequent.get, found, repeat(-1)), np.int64, len(found))
+                places[-1] = end
+                rare = Counter([found[i] for i in np.flatnonzero(places < 0).tolist()])
+                sequence, log = numbers[places], logs[places]
+                others = sequence == _OTHER
+                sequences.append(sequence)
+                first.append((len(found), len(found) - rare.total(), log.sum(), log[others].sum() - others.sum() * other_total))
                 rare_words += rare
+                rare_counts += rare.values()
                 rare_rows += [row] * len(rare)
             n_tokens, n_known, base, score = np.array(first, dtype=float).reshape(-1, 4).T
             yield pd.DataFrame(
                 {
-                    "row": frame["row"], "word": " " + frame["row"].astype(str), "doc_id": frame["doc_id"].astype("Int64"),
+                    "row": frame["row"], "word": " " + frame["row"].astype(str), "n_here": 0,
+                    "doc_id": frame["doc_id"].astype("Int64"),
                     "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64), "base": base,
                     "score": score + model.score(sequences) / np.log(10),
                 }
             )
             for at in range(0, len(rare_rows), 100_000):
-                part = pd.DataFrame({"row": rare_rows[at : at + 100_000], "word": rare_words[at : at + 100_000]})
+                here = slice(at, at + 100_000)
+                part = pd.DataFrame(
+                    {"row": rare_rows[here], "word": [w.decode() for w in rare_words[here]], "n_here": rare_counts[here]}
+                )
                 yield part.assign(doc_id=pd.array([None] * len(part), "Int64"), n_tokens=0, n_known=0, base=0.0, score=0.0)
 
     return score
@@ -158,8 +168,11 @@ def score_texts(
     top["log"] = np.log10(top["n"] + 0.5)
     predicted = [w for w in top["word"].head(vocabulary + 1) if w != END_MARK][:vocabulary]
     number = {w: i + 2 for i, w in enumerate(predicted)} | {END_MARK: END}
-    frequent = {w: (number.get(w, _OTHER), x) for w, x in zip(top["word"], top["log"])}
+    frequent = {w.encode(): place for place, w in enumerate(top["word"])}
+    numbers = np.array([*(number.get(w, _OTHER) for w in top["word"]), _OTHER])
+    logs = np.append(top["log"].to_numpy(dtype=float), 0.0)
     inside = top[top["word"].isin(list(number))]
+    number = {w.encode(): i for w, i in number.items()}
     other_total = float(np.log10(tokens - inside["n"].sum() + 0.5 * (different - len(inside) + 1)))
     base_total = float(np.log10(tokens + 0.5 * (different + 1)))
 
@@ -175,20 +188,19 @@ def score_texts(
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     parts = rows.mapInPandas(
-        _score_batches(model, frequent, other_total),
-        "row bigint, word string, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double",
+        _score_batches(model, frequent, numbers, logs, other_total),
+        "row bigint, word string, n_here bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double",
     )
     rare = counts.join(F.broadcast(counts.sparkSession.createDataFrame(top[["word"]])), "word", "left_anti") if len(top) else counts
     seen = F.col("n").isNotNull()
-    is_word = ~F.col("word").startswith(" ")
-    log_count = F.when(is_word, F.log10(F.coalesce("n", F.lit(0)) + 0.5)).otherwise(0.0)
+    log_count = F.col("n_here") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)
     summed = (
         parts.join(rare, "word", "left")
         .groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.sum("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") + F.count(F.when(seen, 1))).alias("n_known"),
+            (F.sum("n_known") + F.sum(F.when(seen, F.col("n_here")).otherwise(0))).alias("n_known"),
             F.sum(F.col("base") + log_count).alias("base"),
             F.sum(F.col("score") + log_count).alias("score"),
         )

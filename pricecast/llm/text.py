@@ -32,9 +32,14 @@ def words(text: str | None) -> list[str]:
     return find_words(ascii_lower(text)) if text else []
 
 
+def byte_words(text: str | None) -> list[bytes]:
+    """The lower-cased words of a text in UTF-8, found faster than :func:`words`."""
+    return _lower_bytes(text).split() if text else []
+
+
 def joined_words(text: str | None) -> bytes:
     """The lower-cased words of a text in UTF-8, parted by single spaces."""
-    return b" ".join(_lower_bytes(text).split()) if text else b""
+    return b" ".join(byte_words(text))
 
 
 def shingle_bounds(joined: bytes, size: int) -> tuple[list[int], list[int]]:
