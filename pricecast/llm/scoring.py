@@ -15,6 +15,7 @@ to every task; the others, each of them rare, are looked up by a join.
 from __future__ import annotations
 
 import copy
+import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -100,8 +101,10 @@ def _learn_from_all(model: RecurrentModel, texts: DataFrame, number: dict[bytes,
         seen = mine.read_through(_blocks(frames, number))
         yield pd.DataFrame({"learned": [mine.as_sum(seen).tobytes()]})
 
-    copies = texts.select("text").mapInPandas(learn, "learned binary")
-    model.take_mean(copies.rdd.map(lambda row: np.frombuffer(row.learned)).treeReduce(np.add))
+    copies = texts.select("text").mapInPandas(learn, "learned binary").rdd.map(lambda row: np.frombuffer(row.learned))
+    # Enough levels that no task, nor the driver, adds up more than about eight copies.
+    levels = max(2, math.ceil(math.log(max(copies.getNumPartitions(), 1), 8)))
+    model.take_mean(copies.treeReduce(np.add, levels))
 
 
 def _score_batches(model: RecurrentModel, frequent: dict[bytes, int], numbers: np.ndarray, logs: np.ndarray, other_total: float):
