@@ -95,3 +95,22 @@ def test_stored_rows_of_a_file_are_read_alone(spark, scratch):
         assert sorted(r.cells for r in own.select("cells").collect()) == sorted(r.cells for r in expected.collect())
         plan = own._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(file" in plan
+
+
+def test_small_uploads_are_fitted_in_one_partition(spark, scratch, monkeypatch):
+    from pricecast.operators import model as ml
+    from pricecast.plans import uploads as jobs
+
+    fit, parts = ml.fit_forest, []
+
+    def counted(df, *args, **settings):
+        parts.append(df.rdd.getNumPartitions())
+        return fit(df, *args, **settings)
+
+    monkeypatch.setattr(ml, "fit_forest", counted)
+    monkeypatch.setattr(jobs, "FOREST_TREES", 2)
+    texts = ["size,price", *[f"{i},{3 * i}" for i in range(60)]]
+    rows = [(name, i + 1, text) for name in ("a.csv", "b.csv") for i, text in enumerate(texts)]
+    runs = jobs.train_uploads(spark, spark.createDataFrame(rows, "file_name string, line_no int, line string"), scratch)
+    assert [(r.status, r.n_rows, r.n_train + r.n_test) for r in runs.collect()] == [("ok", 60, 60)] * 2
+    assert parts == [1, 1]
