@@ -81,8 +81,9 @@ def forest(
     )
 
 
-#: Training rows of one partition, and the least number of partitions.
-FIT_ROWS, FIT_PARTITIONS = 50_000, 8
+#: Training rows of one partition, and the least number of partitions.  Each partition adds
+#: up and sends figures for all nodes of all trees, so many small ones cost more than their rows.
+FIT_ROWS, FIT_PARTITIONS = 250_000, 8
 
 
 def deal_out(df: DataFrame, part_rows: int = FIT_ROWS, least: int = FIT_PARTITIONS) -> DataFrame:

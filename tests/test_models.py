@@ -99,3 +99,8 @@ def test_listing_quality_holds_on_a_larger_table(spark, data_root):
     normal = errors.filter(F.col("actual_price").between(50_000, 2_000_000))
     found = normal.agg(F.sum(F.col("error") ** 2).alias("sse"), (F.var_pop("actual_price") * F.count("*")).alias("sst")).first()
     assert 1 - found.sse / found.sst >= 0.9
+
+
+def test_parts_of_a_large_training_table_hold_many_rows(spark):
+    assert ml.deal_out(spark.range(1_000_000)).rdd.getNumPartitions() == 8
+    assert ml.deal_out(spark.range(2_500_000)).rdd.getNumPartitions() == 10
