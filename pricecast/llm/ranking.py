@@ -15,8 +15,8 @@ from pricecast.session import reliable_checkpoint
 CHUNK = 500_000
 
 
-def _follow(ids: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Follow links as long as they stay among ``ids``.
+def _follow(ids: np.ndarray, following: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Follow links, each of so many steps, as long as they stay among ``ids``.
 
     Returns for every id where the chain leads out (-1 at the list's end), the
     number of steps until then, and whether no other id here leads to it.
@@ -24,14 +24,13 @@ def _follow(ids: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndar
     order = np.argsort(ids)
     place = order[np.minimum(np.searchsorted(ids, following, sorter=order), len(ids) - 1)]
     inside = ids[place] == following
-    to, steps = np.where(inside, place, np.arange(len(ids))), inside.astype(np.int64)
+    to, steps = np.where(inside, place, np.arange(len(ids))), np.where(inside, lengths, 0)
     while (to[to] != to).any():
         steps += steps[to]
         to = to[to]
     first = np.ones(len(ids), bool)
     first[place[inside]] = False
-    out = following[to]
-    return out, steps + (out >= 0), first
+    return following[to], steps + lengths[to], first
 
 
 def _follow_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -39,7 +38,7 @@ def _follow_frames(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def follow() -> pd.DataFrame:
         links = pd.concat(held)
-        out, steps, first = _follow(links["id"].to_numpy(), links["next"].to_numpy())
+        out, steps, first = _follow(*(links[c].to_numpy() for c in ("id", "next", "steps")))
         return pd.DataFrame({"id": links["id"], "next": out, "steps": steps, "is_first": first})
 
     for frame in frames:
@@ -59,15 +58,19 @@ def links_to_end(links: DataFrame, near: list[str]) -> DataFrame:
     Sorting by the ``near`` columns should bring links together that follow each
     other: tasks first follow the chains among their own links.  What remains, one
     link for each chain, is ranked by pointer jumping: in every round each link
-    learns where the one ahead of it leads, so its reach doubles.
+    learns where the one ahead of it leads, so its reach doubles.  Where no more chains
+    remain than one task follows at a time, one does that instead of many rounds.
     """
+    followed = "id bigint, next bigint, steps bigint, is_first boolean"
     chains = reliable_checkpoint(
         links.repartitionByRange(*near)
         .sortWithinPartitions(*near)
-        .select("id", "next")
-        .mapInPandas(_follow_frames, "id bigint, next bigint, steps bigint, is_first boolean")
+        .select("id", "next", (F.col("next") >= 0).cast("bigint").alias("steps"))
+        .mapInPandas(_follow_frames, followed)
     )
     known = chains.filter("is_first").drop("is_first")
+    if known.count() <= CHUNK:
+        known = reliable_checkpoint(known.repartition(1).mapInPandas(_follow_frames, followed).drop("is_first"))
     while not known.filter("next >= 0").isEmpty():
         ahead = known.toDF("next", "onward", "more")
         moved = known.filter("next >= 0").join(ahead, "next").select(

@@ -18,14 +18,14 @@ def with_running_totals(
     Rows are sorted into ranges by group and order, nulls first, so a group that holds
     most rows is spread like any other.  Only a range's first group can have begun in an
     earlier range: what it starts with is a table of one row per range at most, which is
-    broadcast.  Columns in ``drop`` serve the order only and are left out before
-    anything is stored.
+    broadcast.  The number of ranges is left to Spark, so that a small table isn't cut
+    into many.  Columns in ``drop`` serve the order only and are left out before anything
+    is stored.
     """
     by, keys = list(by), [F.col(c).asc_nulls_first() for c in (*by, *order_by)]
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (
         rows.select("*", *[value.alias(name) for name, value in totals.items()])
-        .repartitionByRange(ranges, *keys)
+        .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .drop(*drop)
         .withColumn("_range", F.spark_partition_id())

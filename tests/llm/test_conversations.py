@@ -4,9 +4,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pricecast.llm import ranking
+from pricecast.llm import ranking, running
 from pricecast.llm.conversations import prefix_tree
+from pricecast.operators import ordering
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string, depth string"
 
@@ -83,3 +85,21 @@ def test_list_ranking_of_a_scattered_list(spark):
     links = spark.createDataFrame(list(zip(order, [*order[1:], -1])), "id bigint, next bigint")
     left = {r["id"]: r["left"] for r in ranking.links_to_end(links, ["id"]).collect()}
     assert left == {v: len(order) - 1 - i for i, v in enumerate(order)}
+
+
+def test_few_rows_in_order_stay_in_few_ranges(spark, monkeypatch):
+    stored = []
+    for module in (running, ordering):
+        real = module.reliable_checkpoint
+        monkeypatch.setattr(module, "reliable_checkpoint", lambda rows, real=real: stored.append(real(rows)) or stored[-1])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        rows = spark.range(200).select("id", (F.col("id") % 3).alias("part"))
+        summed = running.with_running_totals(rows, ["id"], {"total": F.col("id")}, by=["part"]).collect()
+        numbered = ordering.with_sequence(rows, ["id"]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.id: r.total for r in summed} == {i: sum(range(i % 3, i + 1, 3)) for i in range(200)}
+    assert {r.id: r.seq for r in numbered} == {i: i + 1 for i in range(200)}
+    assert [table.rdd.getNumPartitions() < 10 for table in stored] == [True, True]
