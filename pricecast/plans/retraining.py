@@ -26,8 +26,11 @@ _METRICS = ("rmse", "mae", "r2")
 def labelled_feedback(messages: DataFrame) -> DataFrame:
     """``timestamp``, inputs and label of the first complete request of every id.
 
-    An id counts once, so that no request is both learned from and judged.
+    An id counts once, so that no request is both learned from and judged.  Messages are
+    dealt out by their positions first: a topic may be stored in a few large blocks, each
+    of which a single task would decode.
     """
+    messages = messages.repartition("partition", "offset")
     carried = [("id", "bigint"), ("actual_price", "double")]
     decoded = decode_requests(messages, list(CENSUS_FEATURES), carried, key_name="district", dedupe=False)
     labelled = decoded.filter(complete(list(CENSUS_FEATURES)) & F.col("id").isNotNull() & F.col("actual_price").isNotNull())

@@ -9,6 +9,7 @@ from pricecast.operators.metrics import regression_metrics
 from pricecast.operators.ranges import load_range, measure_range, with_range
 from pricecast.operators.registry import ModelRegistry
 from pricecast.plans import quotes, retraining, streams
+from pricecast.plans.catalog import CENSUS_FEATURES
 from pricecast.plans.models import listing_model, listing_model_path, listing_sets
 from pricecast.sources.tables import read_table
 
@@ -57,3 +58,25 @@ def test_the_current_model_stays_when_nothing_can_be_judged(spark, sf0001):
     rows = {r.model: r for r in retraining.retrain_census_model(spark, sf0001, until=late).collect()}
     assert rows["current"].is_kept and not rows["challenger"].is_kept
     assert rows["challenger"].n_judged == 0 and rows["challenger"].rmse is None
+
+
+def test_messages_stored_in_one_block_are_decoded_by_several_tasks(spark):
+    # Requests made up for the test, with a long note so that there is enough to deal out.
+    note = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{i}")), 512) for i in range(8)])
+    inputs = ", ".join(f'"{name}": 1.5' for name in CENSUS_FEATURES)
+    value = F.format_string(f'{{"id": %d, {inputs}, "actual_price": 2.0, "note": "%s"}}', "id", note)
+    messages = spark.range(0, 12_000, 1, 1).select(
+        F.lit("d-01").cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.lit("2026-05-01").cast("timestamp").alias("timestamp"),
+    )
+    tasks, decode = [], retraining.decode_requests
+
+    def counted(*args, **options):
+        found = decode(*args, **options)
+        tasks.append(found.select(F.spark_partition_id().alias("task")).distinct().count())
+        return found
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(retraining, "decode_requests", counted)
+        assert retraining.labelled_feedback(messages).count() == 12_000
+    assert tasks[0] > 1
