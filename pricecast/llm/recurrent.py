@@ -2,7 +2,8 @@
 
 One layer of gated recurrent units reads token numbers.  The output softmax is factored:
 first the class of the next token, then the token within its class, so that a step
-costs about two square roots of the vocabulary.  Training is truncated backpropagation
+costs about two square roots of the vocabulary.  The first two tokens, which are by far
+the most frequent, are a class of their own and cost little more than its choice.  Training is truncated backpropagation
 through time; the state runs on from window to window, in training and in scoring, and
 starts anew with every document.
 """
@@ -16,18 +17,24 @@ import numpy as np
 
 #: Number of the token that ends every document.
 END = 0
+#: Tokens of the first class, the most frequent ones.
+FIRST_CLASS = 2
+#: Sizes of an exponent that single precision sums up safely.
+_SAFE_EXPONENT = 60.0
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _chosen_log_softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _chosen_log_softmax(x: np.ndarray, chosen: np.ndarray, is_safe: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The log-probability of the chosen row in each column; ``x`` becomes the unscaled probabilities, with their sums.
 
-    Choices lie along the first axis, so that sums run over whole rows at a time.
+    Choices lie along the first axis, so that sums run over whole rows at a time.  Values
+    that are not ``is_safe`` to exponentiate are lowered by their largest first.
     """
-    x -= x.max(axis=0)
+    if not is_safe:
+        x -= x.max(axis=0)
     found = x[chosen, np.arange(x.shape[1])]
     np.exp(x, out=x)
     total = x.sum(axis=0)
@@ -35,29 +42,43 @@ def _chosen_log_softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray,
 
 
 def _softmax_error(x: np.ndarray, total: np.ndarray, chosen: np.ndarray, n: int) -> np.ndarray:
-    x /= total
-    x[chosen, np.arange(x.shape[1])] -= 1
-    x /= n
+    x *= 1 / (total * n)
+    x[chosen, np.arange(x.shape[1])] -= 1 / n
     return x
 
 
+def _is_safe(weights: np.ndarray, bias: np.ndarray) -> bool:
+    """Whether no state, whose values lie between -1 and 1, gives a large exponent."""
+    return float((np.abs(weights).sum(axis=-2) + np.abs(bias)).max()) < _SAFE_EXPONENT
+
+
 class _Adam:
     """Steps against the gradient, scaled by its running mean and size."""
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
         self.square = {k: np.zeros_like(v) for k, v in weights.items()}
+        self.scratch = {k: np.empty_like(v) for k, v in weights.items()}
         self.steps = 0
 
     def move(self, weights: dict[str, np.ndarray], gradients: dict[str, np.ndarray], rate: float) -> None:
         self.steps += 1
-        norm = math.sqrt(sum(float((g * g).sum()) for g in gradients.values()))
+        norm = math.sqrt(sum(float(np.vdot(g, g)) for g in gradients.values()))
         scale = rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        part = 1 / max(1.0, norm)
         for k, g in gradients.items():
-            g = g / max(1.0, norm)
-            self.mean[k] += np.float32(0.1) * (g - self.mean[k])
-            self.square[k] += np.float32(0.01) * (g * g - self.square[k])
-            weights[k] -= np.float32(scale) * self.mean[k] / (np.sqrt(self.square[k]) + np.float32(1e-8))
+            mean, square, x = self.mean[k], self.square[k], self.scratch[k]
+            mean *= np.float32(0.9)
+            mean += np.multiply(g, np.float32(0.1 * part), out=x)
+            square *= np.float32(0.99)
+            np.multiply(g, g, out=x)
+            x *= np.float32(0.01 * part * part)
+            square += x
+            np.sqrt(square, out=x)
+            x += np.float32(1e-8)
+            np.divide(mean, x, out=x)
+            x *= np.float32(scale)
+            weights[k] -= x
 
 
 class RecurrentModel:
@@ -66,25 +87,29 @@ class RecurrentModel:
     def __init__(self, vocabulary: int, hidden: int = 32, seed: int = 1):
         rng = np.random.default_rng(seed)
         self.hidden = hidden
+        self.vocabulary = vocabulary
         self.per_class = math.isqrt(max(vocabulary - 1, 0)) + 1
-        self.classes = -(-vocabulary // self.per_class)
-        size = self.classes * self.per_class
+        rest = max(vocabulary - FIRST_CLASS, 0)
+        self.classes = 1 + -(-rest // self.per_class)
+        # The number of tokens in each class; weights past it are never used.
+        self.members = [min(vocabulary, FIRST_CLASS), *(min(self.per_class, rest - i) for i in range(0, rest, self.per_class))]
 
         def start(*shape: int) -> np.ndarray:
             return rng.normal(0, 1 / math.sqrt(hidden), shape).astype(np.float32)
 
-        # Numbers past the vocabulary fill up the last class and are ruled out by their bias.
-        within = np.zeros((self.classes, self.per_class), np.float32)
-        within.reshape(-1)[vocabulary:] = -1e4
         self.weights = {
-            "input": start(size, 3 * hidden),
+            "input": start(vocabulary, 3 * hidden),
             "state": start(hidden, 3 * hidden),
             "class": start(hidden, self.classes) * np.float32(0.1),
             "class_bias": np.zeros(self.classes, np.float32),
             "word": start(self.classes, hidden, self.per_class) * np.float32(0.1),
-            "word_bias": within,
+            "word_bias": np.zeros((self.classes, self.per_class), np.float32),
         }
 
+    def _places(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The class of each token and its place there."""
+        return np.divmod(np.where(tokens < FIRST_CLASS, tokens, tokens + (self.per_class - FIRST_CLASS)), self.per_class)
+
     def _step(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         k = self.hidden
         read, kept = self.weights["input"][tokens], state @ self.weights["state"]
@@ -96,10 +121,12 @@ class RecurrentModel:
     def _log_probability(self, states: np.ndarray, tokens: np.ndarray, gradients: dict | None = None):
         """Natural log-probability of each token after each state; adds gradients of the mean if asked."""
         w = self.weights
-        of_class, place = np.divmod(tokens, self.per_class)
-        found, x, total = _chosen_log_softmax(w["class"].T @ states.T + w["class_bias"][:, None], of_class)
+        of_class, place = self._places(tokens)
+        x = w["class"].T @ states.T
+        x += w["class_bias"][:, None]
+        found, x, total = _chosen_log_softmax(x, of_class, _is_safe(w["class"], w["class_bias"]))
         # Tokens of one class lie together from here on.
-        order = np.argsort(of_class, kind="stable")
+        order = np.argsort(of_class.astype(np.min_scalar_type(self.classes)), kind="stable")
         ordered, place, of_class_ordered = states[order], place[order], of_class[order]
         out, back = found.astype(np.float64)[order], None
         if gradients is not None:
@@ -107,31 +134,45 @@ class RecurrentModel:
             gradients["class"], gradients["class_bias"] = (error @ states).T, error.sum(axis=1)
             gradients["word"], gradients["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
             back = (error.T @ w["class"].T)[order]
+        is_safe = _is_safe(w["word"], w["word_bias"])
         starts = np.flatnonzero(np.diff(of_class_ordered, prepend=-1)).tolist()
         for a, b in zip(starts, [*starts[1:], len(order)]):
             c, own, chosen = of_class_ordered[a], ordered[a:b], place[a:b]
-            found, x, total = _chosen_log_softmax(w["word"][c].T @ own.T + w["word_bias"][c][:, None], chosen)
+            n = self.members[c]
+            weights = w["word"][c, :, :n]
+            x = weights.T @ own.T
+            x += w["word_bias"][c, :n, None]
+            found, x, total = _chosen_log_softmax(x, chosen, is_safe)
             out[a:b] += found
             if gradients is not None:
                 error = _softmax_error(x, total, chosen, len(tokens))
-                gradients["word"][c], gradients["word_bias"][c] = (error @ own).T, error.sum(axis=1)
-                back[a:b] += error.T @ w["word"][c].T
-        as_given = np.argsort(order)
+                gradients["word"][c, :, :n], gradients["word_bias"][c, :n] = (error @ own).T, error.sum(axis=1)
+                back[a:b] += error.T @ weights.T
+        as_given = np.empty_like(order)
+        as_given[order] = np.arange(len(order))
         return out[as_given], None if back is None else back[as_given]
 
-    def score(self, documents: list[np.ndarray], window: int = 16) -> np.ndarray:
+    def score(self, documents: list[np.ndarray], window: int = 16, together: int = 1024) -> np.ndarray:
         """Natural log-probability of each token sequence as a whole.
 
-        All documents advance together, the longest first, so that those
-        that end leave the batch at its tail.
+        Documents of similar length advance ``together``, few enough for the processor's
+        cache to hold what they need.
         """
         order = np.argsort([-len(d) for d in documents], kind="stable")
-        lengths = np.array([len(documents[i]) for i in order], dtype=int)
+        out = np.empty(len(order))
+        for first in range(0, len(order), together):
+            group = order[first : first + together]
+            out[group] = self._score_group([documents[i] for i in group], window)
+        return out
+
+    def _score_group(self, documents: list[np.ndarray], window: int) -> np.ndarray:
+        """Scores of documents given longest first, so that those that end leave the batch at its tail."""
+        lengths = np.array([len(d) for d in documents], dtype=int)
         starts = np.cumsum(lengths) - lengths
-        flat = np.concatenate([documents[i] for i in order]) if len(order) else np.zeros(0, int)
-        total = np.zeros(len(order))
+        flat = np.concatenate(documents)
+        total = np.zeros(len(documents))
         state = np.zeros((int((lengths > 0).sum()), self.hidden), np.float32)
-        for first in range(0, int(lengths[0]) if len(lengths) else 0, window):
+        for first in range(0, int(lengths[0]), window):
             states, tokens, active = [], [], []
             for t in range(first, min(first + window, int(lengths[0]))):
                 n = int(np.searchsorted(-lengths, -t, side="left"))
@@ -144,9 +185,7 @@ class RecurrentModel:
             found, _ = self._log_probability(np.concatenate(states), np.concatenate(tokens))
             for n, part in zip(active, np.split(found, np.cumsum(active)[:-1])):
                 total[:n] += part
-        out = np.empty(len(order))
-        out[order] = total
-        return out
+        return total
 
     def train(self, documents: list[np.ndarray], steps: int, streams: int = 64, window: int = 16,
               rate: float = 4e-3, seed: int = 1) -> None:
@@ -167,7 +206,7 @@ class RecurrentModel:
 
         A block is cut into running texts of equal length, fewer of them if it is short.
         """
-        seen = np.zeros(self.classes * self.per_class)
+        seen = np.zeros(self.vocabulary)
         adam = _Adam(self.weights)
         for block in blocks:
             seen += np.bincount(block, minlength=len(seen))
@@ -182,7 +221,7 @@ class RecurrentModel:
 
     def _taught_by(self, seen: np.ndarray) -> dict[str, np.ndarray]:
         """For each weight, the number of tokens that it learns from."""
-        of_class = seen.reshape(self.classes, self.per_class).sum(axis=1)
+        of_class = np.bincount(self._places(np.arange(self.vocabulary))[0], seen, self.classes)
         part = {"input": seen[:, None], "word": of_class[:, None, None], "word_bias": of_class[:, None]}
         return {k: np.broadcast_to(part.get(k, seen.sum()), w.shape) for k, w in self.weights.items()}
 
@@ -197,7 +236,7 @@ class RecurrentModel:
         A copy counts for a weight by the tokens that taught it, so a word that few
         copies met keeps what they learnt.  Weights that no token taught stay.
         """
-        seen, rest = np.split(total, [self.classes * self.per_class])
+        seen, rest = np.split(total, [self.vocabulary])
         for k, taught in self._taught_by(seen).items():
             part, rest = np.split(rest, [taught.size])
             mean = part.reshape(taught.shape) / np.maximum(taught, 1)
@@ -231,7 +270,7 @@ class RecurrentModel:
         gradients["state"] = np.concatenate(before).T @ through.reshape(-1, 3 * k)
         through[:, :, 2 * k :] = of_new
         read = tokens.T.reshape(-1)
-        order = np.argsort(read, kind="stable")
+        order = np.argsort(read.astype(np.min_scalar_type(self.vocabulary)), kind="stable")
         ordered = read[order]
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
         gradients["input"] = np.zeros_like(self.weights["input"])

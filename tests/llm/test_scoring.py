@@ -40,6 +40,16 @@ def test_next_token_probabilities_sum_to_one_and_state_is_carried():
     assert model.score(documents, window=4) == pytest.approx([model.score([d])[0] for d in documents], rel=1e-5)
 
 
+def test_scores_do_not_depend_on_groups_and_large_weights_do_not_overflow():
+    model, rng = RecurrentModel(30, 5), np.random.default_rng(0)
+    documents = [rng.integers(0, 30, n) for n in (9, 0, 40, 1, 17)]
+    assert model.score(documents, together=2) == pytest.approx(model.score(documents), rel=1e-5)
+    for name in ("class", "word"):
+        model.weights[name] *= np.float32(3_000)
+    following = np.exp([model.score([np.array([3, t])])[0] - model.score([np.array([3])])[0] for t in range(30)])
+    assert following.sum() == pytest.approx(1, rel=1e-2)
+
+
 def test_scores_of_all_documents(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
     odd = spark.createDataFrame([(-5, None), (-10, ""), (-6, "the THE the qqqq " * 40), (-7, "x")], "doc_id bigint, text string")
