@@ -1,11 +1,11 @@
 """A gated recurrent language model in numpy.
 
-One layer of gated recurrent units reads token numbers.  The output softmax is factored:
-first the class of the next token, then the token within its class, so that a step
-costs about two square roots of the vocabulary.  The first two tokens, which are by far
-the most frequent, are a class of their own and cost little more than its choice.  Training is truncated backpropagation
-through time; the state runs on from window to window, in training and in scoring, and
-starts anew with every document.
+One layer of gated recurrent units reads token numbers, the most frequent tokens first.
+The output softmax is factored: first the class of the next token, then the token within
+its class.  The first tokens are classes by themselves, and classes grow with the number
+of their tokens, so the more frequent a token is, the fewer others it is weighed against.
+Training is truncated backpropagation through time; the state runs on from window to
+window, in training and in scoring, and starts anew with every document.
 """
 
 from __future__ import annotations
@@ -17,16 +17,12 @@ import numpy as np
 
 #: Number of the token that ends every document.
 END = 0
-#: Tokens of the first class, the most frequent ones.
-FIRST_CLASS = 2
+#: Tokens that are a class by themselves, the most frequent ones.
+SINGLE = 8
 #: Sizes of an exponent that single precision sums up safely.
 _SAFE_EXPONENT = 60.0
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
-
-
 def _chosen_log_softmax(x: np.ndarray, chosen: np.ndarray, is_safe: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The log-probability of the chosen row in each column; ``x`` becomes the unscaled probabilities, with their sums.
 
@@ -49,36 +45,70 @@ def _softmax_error(x: np.ndarray, total: np.ndarray, chosen: np.ndarray, n: int)
 
 def _is_safe(weights: np.ndarray, bias: np.ndarray) -> bool:
     """Whether no state, whose values lie between -1 and 1, gives a large exponent."""
-    return float((np.abs(weights).sum(axis=-2) + np.abs(bias)).max()) < _SAFE_EXPONENT
+    return float((np.abs(weights).sum(axis=1) + np.abs(bias)).max(initial=0)) < _SAFE_EXPONENT
+
+
+def _class_starts(vocabulary: int) -> np.ndarray:
+    """The first token of each class, and the end of the last one."""
+    starts = list(range(min(vocabulary, SINGLE) + 1))
+    while starts[-1] < vocabulary:
+        starts.append(min(vocabulary, starts[-1] + math.isqrt(36 * starts[-1])))
+    return np.array(starts)
+
+
+def _sums_by_token(rows: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Sums of the rows between ``starts`` once they are in ``order``."""
+    rows = rows.reshape(-1, rows.shape[-1]).take(order, axis=0)
+    # Two neighbouring numbers are added at once as the parts of a complex one.
+    pairs = rows.view(np.result_type(rows, np.complex64)) if rows.shape[1] % 2 == 0 else rows
+    return np.add.reduceat(pairs, starts).view(rows.dtype)
 
 
 class _Adam:
-    """Steps against the gradient, scaled by its running mean and size."""
+    """Steps against the gradient, scaled by its running mean and size.
+
+    Input weights move only for the tokens that were read.
+    """
+
+    #: Weights that move at once, few enough for the processor's cache.
+    PART = 16_384
 
     def __init__(self, weights: dict[str, np.ndarray]):
+        # Ten times the mean and a hundred times the square, which saves scaling each gradient.
         self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
         self.square = {k: np.zeros_like(v) for k, v in weights.items()}
-        self.scratch = {k: np.empty_like(v) for k, v in weights.items()}
         self.steps = 0
 
-    def move(self, weights: dict[str, np.ndarray], gradients: dict[str, np.ndarray], rate: float) -> None:
+    def move(self, weights: dict[str, np.ndarray], gradients: dict[str, np.ndarray], rate: float, tokens: np.ndarray) -> None:
         self.steps += 1
+        read = np.flatnonzero(np.bincount(tokens.reshape(-1)))
+        gradients = gradients | {"input": gradients["input"][read]}
         norm = math.sqrt(sum(float(np.vdot(g, g)) for g in gradients.values()))
-        scale = rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        part = 1 / max(1.0, norm)
-        for k, g in gradients.items():
-            mean, square, x = self.mean[k], self.square[k], self.scratch[k]
-            mean *= np.float32(0.9)
-            mean += np.multiply(g, np.float32(0.1 * part), out=x)
-            square *= np.float32(0.99)
-            np.multiply(g, g, out=x)
-            x *= np.float32(0.01 * part * part)
-            square += x
-            np.sqrt(square, out=x)
-            x += np.float32(1e-8)
-            np.divide(mean, x, out=x)
-            x *= np.float32(scale)
-            weights[k] -= x
+        part = np.float32(1 / max(1.0, norm))
+        scale = np.float32(rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps))
+        for k, gradient in gradients.items():
+            here = read if k == "input" else slice(None)
+            held = [x[k][here] for x in (weights, self.mean, self.square)]
+            flat = [x.reshape(-1) for x in (*held, gradient)]
+            for first in range(0, gradient.size, self.PART):
+                self._move_part(*(x[first : first + self.PART] for x in flat), part, scale)
+            if k == "input":
+                weights[k][read], self.mean[k][read], self.square[k][read] = held
+
+    @staticmethod
+    def _move_part(weights, mean, square, gradient, part, scale) -> None:
+        if part < 1:
+            gradient = gradient * part
+        mean *= np.float32(0.9)
+        mean += gradient
+        square *= np.float32(0.99)
+        x = gradient * gradient
+        square += x
+        np.sqrt(square, out=x)
+        x += np.float32(1e-7)
+        np.divide(mean, x, out=x)
+        x *= scale
+        weights -= x
 
 
 class RecurrentModel:
@@ -88,11 +118,10 @@ class RecurrentModel:
         rng = np.random.default_rng(seed)
         self.hidden = hidden
         self.vocabulary = vocabulary
-        self.per_class = math.isqrt(max(vocabulary - 1, 0)) + 1
-        rest = max(vocabulary - FIRST_CLASS, 0)
-        self.classes = 1 + -(-rest // self.per_class)
-        # The number of tokens in each class; weights past it are never used.
-        self.members = [min(vocabulary, FIRST_CLASS), *(min(self.per_class, rest - i) for i in range(0, rest, self.per_class))]
+        self.starts = _class_starts(vocabulary)
+        self.classes = len(self.starts) - 1
+        self.class_of = np.repeat(np.arange(self.classes), np.diff(self.starts))
+        grouped = max(vocabulary - SINGLE, 0)
 
         def start(*shape: int) -> np.ndarray:
             return rng.normal(0, 1 / math.sqrt(hidden), shape).astype(np.float32)
@@ -100,57 +129,80 @@ class RecurrentModel:
         self.weights = {
             "input": start(vocabulary, 3 * hidden),
             "state": start(hidden, 3 * hidden),
-            "class": start(hidden, self.classes) * np.float32(0.1),
+            "class": start(self.classes, hidden) * np.float32(0.1),
             "class_bias": np.zeros(self.classes, np.float32),
-            "word": start(self.classes, hidden, self.per_class) * np.float32(0.1),
-            "word_bias": np.zeros((self.classes, self.per_class), np.float32),
+            "word": start(grouped, hidden) * np.float32(0.1),
+            "word_bias": np.zeros(grouped, np.float32),
         }
 
-    def _places(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class of each token and its place there."""
-        return np.divmod(np.where(tokens < FIRST_CLASS, tokens, tokens + (self.per_class - FIRST_CLASS)), self.per_class)
-
-    def _step(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        k = self.hidden
-        read, kept = self.weights["input"][tokens], state @ self.weights["state"]
-        gates = _sigmoid(read[:, : 2 * k] + kept[:, : 2 * k])
-        update, reset = gates[:, :k], gates[:, k:]
-        new = np.tanh(read[:, 2 * k :] + reset * kept[:, 2 * k :])
-        return new + update * (state - new), update, reset, new, kept[:, 2 * k :]
-
-    def _log_probability(self, states: np.ndarray, tokens: np.ndarray, gradients: dict | None = None):
+    def _by_gate(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of inputs and states with each gate's numbers side by side, for :meth:`_step`."""
+        parts = [self.weights[k].reshape(-1, 3, self.hidden).transpose(1, 0, 2).copy() for k in ("input", "state")]
+        return parts[0], parts[1]
+
+    def _step(self, tokens: np.ndarray, state: np.ndarray, by_gate: tuple | None = None) -> tuple[np.ndarray, ...]:
+        of_input, of_state = by_gate or self._by_gate()
+        read, kept = of_input.take(tokens, axis=1), np.matmul(state, of_state)
+        gates = read[:2]
+        gates += kept[:2]
+        # The logistic function by way of the hyperbolic tangent.
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        (update, reset), new = gates, read[2]
+        new += reset * kept[2]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= update
+        after += new
+        return after, update, reset, new, kept[2]
+
+    def _are_safe(self) -> tuple[bool, bool]:
+        """Whether values for classes, and for words within them, are safe to exponentiate."""
+        return tuple(_is_safe(self.weights[k], self.weights[f"{k}_bias"]) for k in ("class", "word"))
+
+    def _log_probability(
+        self, states: np.ndarray, tokens: np.ndarray, gradients: dict | None = None,
+        are_safe: tuple[bool, bool] | None = None,
+    ):
         """Natural log-probability of each token after each state; adds gradients of the mean if asked."""
         w = self.weights
-        of_class, place = self._places(tokens)
-        x = w["class"].T @ states.T
+        is_class_safe, is_word_safe = are_safe or self._are_safe()
+        of_class = self.class_of[tokens]
+        x = w["class"] @ states.T
         x += w["class_bias"][:, None]
-        found, x, total = _chosen_log_softmax(x, of_class, _is_safe(w["class"], w["class_bias"]))
-        # Tokens of one class lie together from here on.
-        order = np.argsort(of_class.astype(np.min_scalar_type(self.classes)), kind="stable")
-        ordered, place, of_class_ordered = states[order], place[order], of_class[order]
-        out, back = found.astype(np.float64)[order], None
+        found, x, total = _chosen_log_softmax(x, of_class, is_class_safe)
+        out, back = found.astype(np.float64), None
         if gradients is not None:
             error = _softmax_error(x, total, of_class, len(tokens))
-            gradients["class"], gradients["class_bias"] = (error @ states).T, error.sum(axis=1)
+            gradients["class"], gradients["class_bias"] = error @ states, error.sum(axis=1)
             gradients["word"], gradients["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-            back = (error.T @ w["class"].T)[order]
-        is_safe = _is_safe(w["word"], w["word_bias"])
-        starts = np.flatnonzero(np.diff(of_class_ordered, prepend=-1)).tolist()
-        for a, b in zip(starts, [*starts[1:], len(order)]):
-            c, own, chosen = of_class_ordered[a], ordered[a:b], place[a:b]
-            n = self.members[c]
-            weights = w["word"][c, :, :n]
-            x = weights.T @ own.T
-            x += w["word_bias"][c, :n, None]
-            found, x, total = _chosen_log_softmax(x, chosen, is_safe)
-            out[a:b] += found
+            back = error.T @ w["class"]
+        # Tokens of one class lie together from here on; those that are a class by themselves are done.
+        order = np.flatnonzero(tokens >= SINGLE)
+        order = order[np.argsort(of_class[order].astype(np.min_scalar_type(self.classes)), kind="stable")]
+        own_states, place = states.take(order, axis=0), tokens[order]
+        within, own_back = np.empty(len(order), found.dtype), np.empty_like(own_states)
+        ends = np.cumsum(np.bincount(of_class[order], minlength=self.classes)).tolist()
+        for c in range(SINGLE, self.classes):
+            a, b = ends[c - 1], ends[c]
+            if a == b:
+                continue
+            members = slice(self.starts[c] - SINGLE, self.starts[c + 1] - SINGLE)
+            own, chosen, weights = own_states[a:b], place[a:b] - self.starts[c], w["word"][members]
+            x = weights @ own.T
+            x += w["word_bias"][members, None]
+            within[a:b], x, total = _chosen_log_softmax(x, chosen, is_word_safe)
             if gradients is not None:
                 error = _softmax_error(x, total, chosen, len(tokens))
-                gradients["word"][c, :, :n], gradients["word_bias"][c, :n] = (error @ own).T, error.sum(axis=1)
-                back[a:b] += error.T @ weights.T
-        as_given = np.empty_like(order)
-        as_given[order] = np.arange(len(order))
-        return out[as_given], None if back is None else back[as_given]
+                np.matmul(error, own, out=gradients["word"][members])
+                error.sum(axis=1, out=gradients["word_bias"][members])
+                np.matmul(error.T, weights, out=own_back[a:b])
+        out[order] += within
+        if back is not None:
+            back[order] += own_back
+        return out, back
 
     def score(self, documents: list[np.ndarray], window: int = 16, together: int = 1024) -> np.ndarray:
         """Natural log-probability of each token sequence as a whole.
@@ -171,7 +223,8 @@ class RecurrentModel:
         starts = np.cumsum(lengths) - lengths
         flat = np.concatenate(documents)
         total = np.zeros(len(documents))
-        state = np.zeros((int((lengths > 0).sum()), self.hidden), np.float32)
+        state, by_gate = np.zeros((int((lengths > 0).sum()), self.hidden), np.float32), self._by_gate()
+        are_safe = self._are_safe()
         for first in range(0, int(lengths[0]), window):
             states, tokens, active = [], [], []
             for t in range(first, min(first + window, int(lengths[0]))):
@@ -181,8 +234,8 @@ class RecurrentModel:
                 states.append(state)
                 tokens.append(token)
                 active.append(n)
-                state = self._step(token, state)[0]
-            found, _ = self._log_probability(np.concatenate(states), np.concatenate(tokens))
+                state = self._step(token, state, by_gate)[0]
+            found, _ = self._log_probability(np.concatenate(states), np.concatenate(tokens), are_safe=are_safe)
             for n, part in zip(active, np.split(found, np.cumsum(active)[:-1])):
                 total[:n] += part
         return total
@@ -199,7 +252,7 @@ class RecurrentModel:
             tokens = flat[(at[:, None] + np.arange(window)) % len(flat)]
             at = (at + window) % len(flat)
             gradients, state = self._backpropagate(tokens, state)
-            adam.move(self.weights, gradients, rate * (1 - step / (steps + 1)))
+            adam.move(self.weights, gradients, rate * (1 - step / (steps + 1)), tokens)
 
     def read_through(self, blocks: Iterable[np.ndarray], streams: int = 256, window: int = 16, rate: float = 2e-3) -> np.ndarray:
         """Learn from every token of every block once; returns how often each token came.
@@ -216,13 +269,13 @@ class RecurrentModel:
             for first in range(0, -(-len(block) // n), window):
                 tokens = block[(at[:, None] + np.arange(first, first + window)) % len(block)]
                 gradients, state = self._backpropagate(tokens, state)
-                adam.move(self.weights, gradients, rate)
+                adam.move(self.weights, gradients, rate, tokens)
         return seen
 
     def _taught_by(self, seen: np.ndarray) -> dict[str, np.ndarray]:
         """For each weight, the number of tokens that it learns from."""
-        of_class = np.bincount(self._places(np.arange(self.vocabulary))[0], seen, self.classes)
-        part = {"input": seen[:, None], "word": of_class[:, None, None], "word_bias": of_class[:, None]}
+        of_class = np.bincount(self.class_of, seen, self.classes)[self.class_of[SINGLE:]]
+        part = {"input": seen[:, None], "word": of_class[:, None], "word_bias": of_class}
         return {k: np.broadcast_to(part.get(k, seen.sum()), w.shape) for k, w in self.weights.items()}
 
     def as_sum(self, seen: np.ndarray) -> np.ndarray:
@@ -243,36 +296,44 @@ class RecurrentModel:
             self.weights[k] = np.where(taught > 0, mean, self.weights[k]).astype(np.float32)
 
     def _backpropagate(self, tokens: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
-        k, before, seen = self.hidden, [], []
-        for column in tokens.T:
-            before.append(state)
-            state, *parts = self._step(column, state)
+        k, (n, window), by_gate = self.hidden, tokens.shape, self._by_gate()
+        before, seen = np.empty((window, n, k), state.dtype), []
+        read, ends = tokens.T.reshape(-1), (tokens == END).T
+        for t in range(window):
+            before[t] = state
+            state, *parts = self._step(tokens[:, t], state, by_gate)
             seen.append(parts)
-            state = np.where((column == END)[:, None], np.float32(0), state)
+            state[ends[t]] = 0
         gradients: dict[str, np.ndarray] = {}
-        _, back = self._log_probability(np.concatenate(before), tokens.T.reshape(-1), gradients)
-        back = back.reshape(len(before), len(tokens), k)
-        update, reset, new, kept = (np.stack(part) for part in zip(*seen))
-        # What a change of the next state does to each gate's input, for all steps at once.
-        by_new = (1 - update) * (1 - new * new)
-        by_update = (np.stack(before) - new) * update * (1 - update)
-        by_reset = kept * reset * (1 - reset)
-        through = np.empty((*new.shape[:2], 3 * k), new.dtype)
-        of_new = np.empty_like(new)
-        later, to_state = np.zeros_like(state), self.weights["state"].T
-        for t in range(len(before) - 1, -1, -1):
-            later[tokens[:, t] == END] = 0
-            np.multiply(later, by_new[t], out=of_new[t])
-            np.multiply(later, by_update[t], out=through[t, :, :k])
-            np.multiply(of_new[t], by_reset[t], out=through[t, :, k : 2 * k])
-            np.multiply(of_new[t], reset[t], out=through[t, :, 2 * k :])
-            later = later * update[t] + through[t] @ to_state + back[t]
-        gradients["state"] = np.concatenate(before).T @ through.reshape(-1, 3 * k)
-        through[:, :, 2 * k :] = of_new
-        read = tokens.T.reshape(-1)
+        _, back = self._log_probability(before.reshape(-1, k), read, gradients)
+        back = back.reshape(window, n, k)
+        # What reaches each gate's input from the state, and the new value's from the token.
+        through, of_new = np.empty((3, window, n, k), state.dtype), np.empty((window, n, k), state.dtype)
+        later, to_state = np.zeros_like(state), by_gate[1].transpose(0, 2, 1)
+        for t in range(window - 1, -1, -1):
+            update, reset, new, kept = seen[t]
+            later[ends[t]] = 0
+            passed = later * update
+            later -= passed
+            # The share of the new value, ``later * (1 - update)``, is left in ``later``.
+            by_update = before[t] - new
+            by_update *= update
+            np.multiply(later, by_update, out=through[0, t])
+            new *= new
+            np.subtract(1, new, out=new)
+            np.multiply(later, new, out=of_new[t])
+            np.multiply(of_new[t], reset, out=through[2, t])
+            np.subtract(1, reset, out=reset)
+            reset *= kept
+            np.multiply(through[2, t], reset, out=through[1, t])
+            later = np.matmul(through[:, t], to_state).sum(axis=0)
+            later += passed
+            later += back[t]
+        gradients["state"] = np.concatenate(np.matmul(before.transpose(0, 2, 1), through).sum(axis=1), axis=1)
         order = np.argsort(read.astype(np.min_scalar_type(self.vocabulary)), kind="stable")
         ordered = read[order]
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
         gradients["input"] = np.zeros_like(self.weights["input"])
-        gradients["input"][ordered[starts]] = np.add.reduceat(through.reshape(-1, 3 * k)[order], starts)
+        sums = [_sums_by_token(part, order, starts) for part in (through[0], through[1], of_new)]
+        gradients["input"][ordered[starts]] = np.concatenate(sums, axis=1)
         return gradients, state

@@ -16,17 +16,17 @@ from __future__ import annotations
 
 import copy
 import math
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm.recurrent import END, RecurrentModel
-from pricecast.llm.text import byte_words, fold, smallest_by_hash
+from pricecast.llm.text import fold, smallest_by_hash
 from pricecast.session import reliable_checkpoint
 from pricecast.sources.tables import read_table
 
@@ -45,18 +45,27 @@ BLOCK = 1_000_000
 _OTHER = 1
 
 
-def _count_batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        counts: Counter[bytes] = Counter()
-        for text in frame["text"]:
-            counts.update(byte_words(text))
-        counts[END_MARK.encode()] = len(frame)
-        yield pd.DataFrame({"word": [w.decode() for w in counts], "n": list(counts.values())})
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words and the end mark of one text after another, and how many each text has."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    found = lists.flatten()
+    # White space at either end of a text leaves an empty word there.
+    is_word = pc.not_equal(found, "").to_numpy(zero_copy_only=False)
+    of_text = np.repeat(np.arange(len(texts)), lists.value_lengths())
+    sizes = np.bincount(of_text[is_word], minlength=len(texts))
+    places = np.insert(np.flatnonzero(is_word), np.cumsum(sizes), len(found))
+    return pa.concat_arrays([found, pa.array([END_MARK], found.type)]).take(pa.array(places)), sizes + 1
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        word, n = pc.value_counts(_tokens(batch["text"])[0]).flatten()
+        yield pa.RecordBatch.from_arrays([word, n], ["word", "n"])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` and ``n``, its number in all texts; one end mark per text, null texts included."""
-    return texts.select("text").mapInPandas(_count_batches, "word string, n bigint").groupBy("word").agg(
+    return texts.select("text").mapInArrow(_count_batches, "word string, n bigint").groupBy("word").agg(
         F.sum("n").alias("n")
     )
 
@@ -73,19 +82,23 @@ def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
     return above.toPandas().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
 
 
-def _numbers(text: str | None, number: dict[bytes, int]) -> np.ndarray:
-    found = byte_words(text)
-    numbers = np.full(len(found) + 1, END)
-    numbers[:-1] = np.fromiter(map(number.get, found, repeat(_OTHER)), np.int64, len(found))
-    return numbers
+def _places(tokens: pa.Array, known: pa.Array, other: int) -> np.ndarray:
+    """Where each token stands in ``known``; ``other`` for those that don't."""
+    return pc.index_in(tokens, value_set=known.cast(tokens.type)).fill_null(other).to_numpy()
+
+
+def _sequences(texts: pa.Array, numbered: pa.Array) -> list[np.ndarray]:
+    """The token numbers of each text."""
+    tokens, sizes = _tokens(texts)
+    return np.split(_places(tokens, numbered, _OTHER), np.cumsum(sizes)[:-1]) if len(texts) else []
 
 
-def _blocks(frames: Iterator[pd.DataFrame], number: dict[bytes, int]) -> Iterator[np.ndarray]:
+def _blocks(batches: Iterator[pa.RecordBatch], numbered: pa.Array) -> Iterator[np.ndarray]:
     held, size = [], 0
-    for frame in frames:
-        for text in frame["text"]:
-            held.append(_numbers(text, number))
-            size += len(held[-1])
+    for batch in batches:
+        for sequence in _sequences(batch["text"], numbered):
+            held.append(sequence)
+            size += len(sequence)
             if size >= BLOCK:
                 yield np.concatenate(held)
                 held, size = [], 0
@@ -93,58 +106,56 @@ def _blocks(frames: Iterator[pd.DataFrame], number: dict[bytes, int]) -> Iterato
         yield np.concatenate(held)
 
 
-def _learn_from_all(model: RecurrentModel, texts: DataFrame, number: dict[bytes, int]) -> None:
+def _learn_from_all(model: RecurrentModel, texts: DataFrame, numbered: pa.Array) -> None:
     """Let a copy of the model read all texts of each partition, and take the mean of the copies."""
 
-    def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mine = copy.deepcopy(model)
-        seen = mine.read_through(_blocks(frames, number))
-        yield pd.DataFrame({"learned": [mine.as_sum(seen).tobytes()]})
+        seen = mine.read_through(_blocks(batches, numbered))
+        yield pa.RecordBatch.from_pydict({"learned": [mine.as_sum(seen).tobytes()]})
 
-    copies = texts.select("text").mapInPandas(learn, "learned binary").rdd.map(lambda row: np.frombuffer(row.learned))
+    copies = texts.select("text").mapInArrow(learn, "learned binary").rdd.map(lambda row: np.frombuffer(row.learned))
     # Enough levels that no task, nor the driver, adds up more than about eight copies.
     levels = max(2, math.ceil(math.log(max(copies.getNumPartitions(), 1), 8)))
     model.take_mean(copies.treeReduce(np.add, levels))
 
 
-def _score_batches(model: RecurrentModel, frequent: dict[bytes, int], numbers: np.ndarray, logs: np.ndarray, other_total: float):
+def _score_batches(model: RecurrentModel, frequent: pa.Array, numbers: np.ndarray, logs: np.ndarray, other_total: float):
     """Rows of partial sums per document: one for its known parts, one for each different rare word.
 
-    ``frequent`` gives a word's place in ``numbers`` and ``logs``, whose last entry is for all
-    rare words.  The first row's word starts with a space, so it meets no word in the join.
+    A word's place in ``frequent`` is also its place in ``numbers`` and ``logs``, whose last entry
+    is for all rare words.  The first row's word starts with a space, so it meets no word in the join.
     """
-    end = frequent.get(END_MARK.encode(), -1)
-
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sequences, first, rare_words, rare_counts, rare_rows = [], [], [], [], []
-            for row, text in zip(frame["row"], frame["text"]):
-                found = [*byte_words(text), END_MARK.encode()]
-                places = np.fromiter(map(frequent.get, found, repeat(-1)), np.int64, len(found))
-                places[-1] = end
-                rare = Counter([found[i] for i in np.flatnonzero(places < 0).tolist()])
-                sequence, log = numbers[places], logs[places]
-                others = sequence == _OTHER
-                sequences.append(sequence)
-                first.append((len(found), len(found) - rare.total(), log.sum(), log[others].sum() - others.sum() * other_total))
-                rare_words += rare
-                rare_counts += rare.values()
-                rare_rows += [row] * len(rare)
-            n_tokens, n_known, base, score = np.array(first, dtype=float).reshape(-1, 4).T
-            yield pd.DataFrame(
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            tokens, sizes = _tokens(batch["text"])
+            places = _places(tokens, frequent, len(frequent))
+            sequence, log, is_rare = numbers[places], logs[places], places == len(frequent)
+            ends = np.cumsum(sizes)
+            starts = ends - sizes
+            within = np.where(sequence == _OTHER, log - other_total, 0.0)
+            of_text = np.repeat(np.arange(len(sizes)), sizes)
+            rare = pa.table({"text": of_text[is_rare], "word": tokens.filter(pa.array(is_rare))})
+            rare = rare.group_by(["text", "word"], use_threads=False).aggregate([([], "count_all")])
+            yield pa.RecordBatch.from_pydict(
                 {
-                    "row": frame["row"], "word": " " + frame["row"].astype(str), "n_here": 0,
-                    "doc_id": frame["doc_id"].astype("Int64"),
-                    "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64), "base": base,
-                    "score": score + model.score(sequences) / np.log(10),
+                    "row": batch["row"], "word": pa.array([f" {row}" for row in batch["row"].to_pylist()], tokens.type),
+                    "n_here": np.zeros(len(sizes), np.int64), "doc_id": batch["doc_id"], "n_tokens": sizes.astype(np.int64),
+                    "n_known": np.add.reduceat(~is_rare, starts, dtype=np.int64), "base": np.add.reduceat(log, starts),
+                    "score": np.add.reduceat(within, starts) + model.score(np.split(sequence, ends[:-1])) / np.log(10),
                 }
             )
-            for at in range(0, len(rare_rows), 100_000):
-                here = slice(at, at + 100_000)
-                part = pd.DataFrame(
-                    {"row": rare_rows[here], "word": [w.decode() for w in rare_words[here]], "n_here": rare_counts[here]}
-                )
-                yield part.assign(doc_id=pd.array([None] * len(part), "Int64"), n_tokens=0, n_known=0, base=0.0, score=0.0)
+            none = np.zeros(len(rare), np.int64)
+            yield from pa.table(
+                {
+                    "row": batch["row"].take(rare["text"].combine_chunks()), "word": rare["word"], "n_here": rare["count_all"],
+                    "doc_id": pa.nulls(len(rare), pa.int64()), "n_tokens": none, "n_known": none,
+                    "base": none.astype(float), "score": none.astype(float),
+                }
+            ).to_batches(max_chunksize=100_000)
 
     return score
 
@@ -171,11 +182,11 @@ def score_texts(
     top["log"] = np.log10(top["n"] + 0.5)
     predicted = [w for w in top["word"].head(vocabulary + 1) if w != END_MARK][:vocabulary]
     number = {w: i + 2 for i, w in enumerate(predicted)} | {END_MARK: END}
-    frequent = {w.encode(): place for place, w in enumerate(top["word"])}
+    # No word holds the space that stands for any other word.
+    numbered = pa.array([END_MARK, " ", *predicted], pa.string())
     numbers = np.array([*(number.get(w, _OTHER) for w in top["word"]), _OTHER])
     logs = np.append(top["log"].to_numpy(dtype=float), 0.0)
     inside = top[top["word"].isin(list(number))]
-    number = {w.encode(): i for w, i in number.items()}
     other_total = float(np.log10(tokens - inside["n"].sum() + 0.5 * (different - len(inside) + 1)))
     base_total = float(np.log10(tokens + 0.5 * (different + 1)))
 
@@ -183,15 +194,15 @@ def score_texts(
     chosen = smallest_by_hash(learned.select("doc_id").filter("doc_id IS NOT NULL"), "doc_id", TRAINING_ROWS)
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - PASSAGE, F.lit(0)) + 1).cast("int") + 1
     sample = learned.join(F.broadcast(chosen), "doc_id").select("doc_id", F.substring("text", start, F.lit(PASSAGE)).alias("text"))
-    texts = sample.orderBy("doc_id", "text").toPandas()["text"]
+    texts = sample.orderBy("doc_id", "text").toArrow()["text"].combine_chunks()
     if len(texts):
-        model.train([_numbers(t, number) for t in texts], steps)
+        model.train(_sequences(texts, numbered), steps)
     if tokens:
-        _learn_from_all(model, learned, number)
+        _learn_from_all(model, learned, numbered)
 
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    parts = rows.mapInPandas(
-        _score_batches(model, frequent, numbers, logs, other_total),
+    parts = rows.mapInArrow(
+        _score_batches(model, pa.array(top["word"], pa.string()), numbers, logs, other_total),
         "row bigint, word string, n_here bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double",
     )
     rare = counts.join(F.broadcast(counts.sparkSession.createDataFrame(top[["word"]])), "word", "left_anti") if len(top) else counts

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +96,29 @@ def test_word_order_is_learnt_from_texts_outside_the_first_sample(spark):
     documents = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
     for row in scoring.score_texts(documents, F.lit(True), steps=0).collect():
         assert row.score > 0.5 * row.base_score
+
+
+def test_only_tokens_that_are_read_move_their_input_weights():
+    first, second = np.array([3, 4, 0] * 60), np.array([5, 6, 0] * 60)
+    short, long = RecurrentModel(30, 5), RecurrentModel(30, 5)
+    short.read_through([first])
+    long.read_through([first, second])
+    assert (short.weights["input"][[3, 4, 17]] == long.weights["input"][[3, 4, 17]]).all()
+    assert (short.weights["input"][5] != long.weights["input"][5]).any()
+
+
+def test_frequent_tokens_are_weighed_against_few_others():
+    model = RecurrentModel(3_002)
+    sizes = np.diff(model.starts)
+    assert sizes.sum() == 3_002 and sizes[0] == 1 and model.classes < 40
+    assert (np.diff(sizes[:-1]) >= 0).all()
+
+
+def test_tokens_are_the_words_of_every_text_and_its_end_mark():
+    # Made up for the test: white space of all kinds, and characters that only look like it.
+    texts = ["  The\t\nEND\x0b\x0c\rx ", "", None, " ", "a\x1cb c d İ ÄA", "z"]
+    tokens, sizes = scoring._tokens(pa.array(texts))
+    expected = [[*words(t), "\n"] for t in texts]
+    assert tokens.to_pylist() == sum(expected, []) and sizes.tolist() == [len(e) for e in expected]
+    tokens, sizes = scoring._tokens(pa.array([], pa.string()))
+    assert len(sizes) == 0 and tokens.to_pylist() == []
